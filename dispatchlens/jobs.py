@@ -12,12 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlens.operators.checks import expect_row_count
+from dispatchlens.operators.filters import excluded_filter
+from dispatchlens.plans import categories as cat
+from dispatchlens.plans import ingest as ing
+from dispatchlens.plans import marts as mt
 from dispatchlens.plans import master as m
+from dispatchlens.plans import phases as ph
+from dispatchlens.plans import profiling as pr
+from dispatchlens.plans import report as rp
+from dispatchlens.plans import reviews as rv
 from dispatchlens.plans import states as st
 from dispatchlens.session import output_root
 from dispatchlens.sources.geo import explode_features
 from dispatchlens.sources.raw import Sources
-from dispatchlens.sources.sinks import write_table
+from dispatchlens.sources.schemas import RAW_SCHEMAS
+from dispatchlens import streaming as sm
+from dispatchlens.operators.dedup import earliest_review
+from dispatchlens.sources.sinks import path_exists, table_complete, write_table
+from dispatchlens.streaming.queries import current_earliest_reviews
 
 
 def _store(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
@@ -81,8 +93,6 @@ def build_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    from dispatchlens.operators.filters import excluded_filter
-
     master = master_of(Sources.load(spark, data_dir))
     return excluded_filter(master).select(
         "order_id", "order_status", "order_purchase_timestamp",
@@ -142,3 +152,311 @@ def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_late_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.monthly_late_trend(delivered_of(Sources.load(spark, data_dir)))
+
+
+# --- reviews ----------------------------------------------------------------------
+
+
+def review_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir)))
+
+
+def overall_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.overall_review(delivered_of(Sources.load(spark, data_dir)))
+
+
+def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.score_distribution(delivered_of(Sources.load(spark, data_dir)))
+
+
+def review_by_delay_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir)), rv.NOTEBOOK_BINS)
+
+
+def review_by_delay_bin_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir)), rv.DASHBOARD_BINS)
+
+
+def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.review_trend(delivered_of(Sources.load(spark, data_dir)), rv.NOTEBOOK_BINS)
+
+
+def review_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.review_trend(delivered_of(Sources.load(spark, data_dir)), rv.DASHBOARD_BINS)
+
+
+def review_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.review_gap(rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir))))
+
+
+def review_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.review_box_stats(delivered_of(Sources.load(spark, data_dir)))
+
+
+def delay_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.delay_score_correlation(delivered_of(Sources.load(spark, data_dir)))
+
+
+def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.delay_summary(delivered_of(Sources.load(spark, data_dir)))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.approx_delay_quantiles(delivered_of(Sources.load(spark, data_dir)))
+
+
+def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rv.delay_histogram(delivered_of(Sources.load(spark, data_dir)))
+
+
+# --- categories -------------------------------------------------------------------
+
+
+def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    return cat.translation_coverage(src.products, src.category_names)
+
+
+def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    return cat.untranslated_categories(src.products, src.category_names)
+
+
+def translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.translation_pairs(Sources.load(spark, data_dir).category_names)
+
+
+def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.category_coverage(delivered_cat_of(Sources.load(spark, data_dir)))
+
+
+def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.category_scorecard(delivered_cat_of(Sources.load(spark, data_dir)))
+
+
+def top_categories(spark: SparkSession, data_dir: str, n: int = 20, min_orders: int = 50) -> DataFrame:
+    stats = cat.category_scorecard(delivered_cat_of(Sources.load(spark, data_dir)))
+    return cat.top_categories(stats, n, min_orders)
+
+
+def state_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cat.state_category_scorecard(delivered_cat_of(Sources.load(spark, data_dir)))
+
+
+# --- phases -------------------------------------------------------------------------
+
+
+def phase_means(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
+    return ph.phase_means(spark, phases_of(Sources.load(spark, data_dir), keep_seconds=True), digits)
+
+
+def phase_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ph.phase_long(phase_means(spark, data_dir))
+
+
+def phase_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ph.phase_deltas(phase_means(spark, data_dir, 2), 2)
+
+
+def dominant_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ph.dominant_phase(ph.phase_deltas(phase_means(spark, data_dir, 2), 2))
+
+
+def dominant_phase_two(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ph.dominant_phase_two(phase_means(spark, data_dir, 1))
+
+
+def phase_means_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ph.phase_means_by_state(phases_of(Sources.load(spark, data_dir), keep_seconds=True))
+
+
+def negative_phase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.negative_phases(delivered_of(Sources.load(spark, data_dir)))
+
+
+# --- profiling and data quality -------------------------------------------------------
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    return pr.table_shapes({name: src.table(name) for name in RAW_SCHEMAS})
+
+
+def reviews_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.reviews_per_order(Sources.load(spark, data_dir).order_reviews)
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.null_profile(master_of(Sources.load(spark, data_dir)))
+
+
+def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    return pr.distinct_counts(delivered_of(src), src.products, delivered_cat_of(src))
+
+
+def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.order_status_counts(Sources.load(spark, data_dir).shop_orders)
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    delivered = delivered_of(src)
+    return pr.cleaning_funnel(
+        src.order_reviews,
+        master_of(src),
+        delivered,
+        m.drop_incomplete(delivered, m.PHASE_TIMESTAMPS),
+        m.build_phases(delivered),
+    )
+
+
+def distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.distinct_states(delivered_of(Sources.load(spark, data_dir)))
+
+
+def delivery_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.delivery_status_counts(spark, delivered_of(Sources.load(spark, data_dir)))
+
+
+def duplicate_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.duplicate_review_ids(Sources.load(spark, data_dir).order_reviews)
+
+
+def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    return pr.orphan_reviews(src.order_reviews, src.shop_orders)
+
+
+def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    return pr.orphan_order_lines(src.order_lines, src.shop_orders)
+
+
+def orders_without_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = Sources.load(spark, data_dir)
+    return pr.orders_without_buyer(src.shop_orders, src.buyers)
+
+
+QUARANTINED_TABLES = ("shop_orders", "order_reviews", "order_lines")
+
+
+def invalid_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List invalid timestamp texts and copy the offending raw rows to quarantine."""
+    src = Sources.load(spark, data_dir)
+    root = output_root(spark, data_dir)
+    for name in QUARANTINED_TABLES:
+        write_table(
+            pr.rows_with_invalid_timestamps(name, src.table(name)).distinct(),
+            f"{root}/quarantine/timestamps/{name}",
+        )
+    return pr.invalid_timestamps({name: src.table(name) for name in QUARANTINED_TABLES})
+
+
+def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pr.approx_distinct_buyers_by_state(Sources.load(spark, data_dir).buyers)
+
+
+# --- ingestion, marts and the dashboard report ----------------------------------------
+
+
+def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write typed, deduplicated tables and quarantined raw rows; report the counts."""
+    src = Sources.load(spark, data_dir)
+    root = f"{output_root(spark, data_dir)}/ingest"
+    summary = None
+    for name in RAW_SCHEMAS:
+        raw = src.table(name)
+        typed_path = f"{root}/typed/{name}"
+        bad_path = f"{root}/quarantine/{name}"
+        write_table(ing.typed_table(name, raw), typed_path)
+        write_table(ing.quarantine_rows(name, raw), bad_path)
+        part = ing.ingest_summary(name, raw, spark.read.parquet(typed_path), spark.read.parquet(bad_path))
+        summary = part if summary is None else summary.unionByName(part)
+    return summary
+
+
+def mart_dir(spark: SparkSession, data_dir: str) -> str:
+    return f"{output_root(spark, data_dir)}/marts"
+
+
+def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four dashboard marts and return their row counts as read back."""
+    return mt.export_marts(spark, Sources.load(spark, data_dir), mart_dir(spark, data_dir))
+
+
+def load_or_rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-level category mart: stored if all marts exist, else rebuilt."""
+    return mt.load_marts(spark, mart_dir(spark, data_dir), Sources.load(spark, data_dir)).orders_cat
+
+
+def slice_report(
+    spark: SparkSession,
+    data_dir: str,
+    states=None,
+    statuses=st.DELIVERY_STATUSES,
+    min_orders: int = 50,
+    top_n: int = 20,
+) -> DataFrame:
+    """Every dashboard section for one selection, as (section, key, metric, value)."""
+    marts = mt.load_marts(spark, mart_dir(spark, data_dir), Sources.load(spark, data_dir))
+    return rp.slice_report(spark, marts.orders_cat, marts.phases, states, statuses, min_orders, top_n)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{output_root(spark, data_dir)}/streams/{name}"
+
+
+def _read_result(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    if table_complete(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], empty_schema)
+
+
+def streaming_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the status-count stream over the orders table until caught up."""
+    root = _stream_dir(spark, data_dir, "status_counts")
+    orders = sm.read_table_stream(spark, f"{data_dir}/shop_orders.parquet", "shop_orders")
+    sm.status_counts_stream(orders, f"{root}/checkpoint", f"{root}/result").awaitTermination()
+    return _read_result(spark, f"{root}/result", "order_status string, n_orders bigint")
+
+
+def streaming_state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the state-scorecard stream over the orders table until caught up.
+
+    The earliest review per order and the buyers are written once as
+    reference tables, so micro-batches join against stored tables instead of
+    recomputing them.
+    """
+    src = Sources.load(spark, data_dir)
+    root = _stream_dir(spark, data_dir, "state_scorecard")
+    write_table(earliest_review(src.order_reviews).select("order_id", "review_score"), f"{root}/ref/first_reviews")
+    write_table(m.distinct_buyers(src.buyers), f"{root}/ref/buyers")
+    orders = sm.read_table_stream(spark, f"{data_dir}/shop_orders.parquet", "shop_orders")
+    sm.state_scorecard_stream(
+        orders,
+        spark.read.parquet(f"{root}/ref/first_reviews"),
+        spark.read.parquet(f"{root}/ref/buyers"),
+        f"{root}/checkpoint",
+        f"{root}/result",
+    ).awaitTermination()
+    return _read_result(
+        spark, f"{root}/result",
+        "customer_state string, total_orders bigint, late_orders bigint, avg_delay_days double, "
+        "avg_review double, pct_late double",
+    )
+
+
+def streaming_earliest_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the earliest-review stream over the reviews table until caught up."""
+    root = _stream_dir(spark, data_dir, "earliest_review")
+    reviews = sm.read_table_stream(spark, f"{data_dir}/order_reviews.parquet", "order_reviews")
+    sm.earliest_review_stream(reviews, f"{root}/checkpoint", f"{root}/changes").awaitTermination()
+    if not path_exists(spark, f"{root}/changes"):
+        return spark.createDataFrame(
+            [], "order_id string, review_id string, review_score int, review_creation_date timestamp_ntz"
+        )
+    return current_earliest_reviews(spark, f"{root}/changes")

@@ -20,7 +20,8 @@ def exact_quantiles(value: Column | str, qs: Sequence[float], frequency: Column
     pct = F.array(*[F.lit(float(q)) for q in qs])
     if frequency is None:
         return F.percentile(v.cast("double"), pct)
-    return F.percentile(v.cast("double"), pct, frequency)
+    f = F.col(frequency) if isinstance(frequency, str) else frequency
+    return F.percentile(v.cast("double"), pct, f)
 
 
 def describe_column(df: DataFrame, col: str) -> DataFrame:
