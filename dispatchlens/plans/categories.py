@@ -10,6 +10,8 @@ from dispatchlens.functions.labels import UNKNOWN_CATEGORY
 from dispatchlens.functions.numeric import percentage, round_half_even
 from dispatchlens.operators.filters import known_category_filter, min_volume_filter
 from dispatchlens.operators.joins import bounded_broadcast
+from dispatchlens.plans.master import DELIVERED_CAT_CTES as _DELIVERED_CAT
+from dispatchlens.plans.states import sql_pct, sql_round
 
 LABEL = "product_category_name_english"
 
@@ -120,3 +122,64 @@ def state_category_scorecard(delivered_cat: DataFrame) -> DataFrame:
             percentage("late", "total").alias("pct_late"), "avg_review",
         )
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+TRANSLATION_COVERAGE_SQL = """
+SELECT count(*) FILTER (WHERE product_category_name IN (SELECT product_category_name FROM category_names))
+         AS translated_products,
+       count(*) AS total_products,
+       CASE WHEN count(*) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE product_category_name IN
+                        (SELECT product_category_name FROM category_names)) AS DOUBLE) / count(*) * 100 END
+         AS pct_translated
+FROM products"""
+
+UNTRANSLATED_CATEGORIES_SQL = """
+SELECT product_category_name, count(*) AS n_products
+FROM products
+WHERE product_category_name IS NOT NULL
+  AND product_category_name NOT IN (SELECT product_category_name FROM category_names
+                                    WHERE product_category_name IS NOT NULL)
+GROUP BY product_category_name"""
+
+TRANSLATION_PAIRS_SQL = """
+SELECT DISTINCT product_category_name, product_category_name_english FROM category_names
+WHERE product_category_name IS NOT NULL AND product_category_name_english IS NOT NULL"""
+
+CATEGORY_COVERAGE_SQL = f"""WITH {_DELIVERED_CAT}
+SELECT count(*) AS n_orders,
+       count(*) FILTER (WHERE product_category_name_english <> 'Unknown') AS n_known,
+       count(DISTINCT product_category_name_english) AS n_labels
+FROM delivered_cat"""
+
+_CATEGORY_CARD = f"""
+cat_agg AS (
+  SELECT product_category_name_english, count(*) AS total,
+         count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late')) AS late,
+         avg(review_score) AS mean_review
+  FROM delivered_cat WHERE product_category_name_english NOT IN ('Unknown', 'unknown')
+  GROUP BY product_category_name_english),
+cat_card AS (
+  SELECT product_category_name_english, total, late,
+         {sql_round('mean_review', 2)} AS avg_review,
+         {sql_round(sql_pct('late', 'total'), 1)} AS pct_late
+  FROM cat_agg)
+"""
+
+CATEGORY_SCORECARD_SQL = f"WITH {_DELIVERED_CAT}, {_CATEGORY_CARD} SELECT * FROM cat_card"
+
+TOP_CATEGORIES_SQL = f"""WITH {_DELIVERED_CAT}, {_CATEGORY_CARD}, ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY pct_late DESC, product_category_name_english ASC) AS INTEGER) AS rank, *
+  FROM cat_card WHERE total >= 50)
+SELECT rank, product_category_name_english, total, late, avg_review, pct_late FROM ranked WHERE rank <= 20"""
+
+STATE_CATEGORY_SCORECARD_SQL = f"""WITH {_DELIVERED_CAT}
+SELECT customer_state, product_category_name_english, count(*) AS total,
+       count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late')) AS late,
+       {sql_pct("count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late'))", 'count(*)')} AS pct_late,
+       avg(review_score) AS avg_review
+FROM delivered_cat
+WHERE customer_state IS NOT NULL AND product_category_name_english <> 'Unknown'
+GROUP BY customer_state, product_category_name_english"""

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.labels import PHASE_COLUMNS
 from dispatchlens.plans import master as m
+from dispatchlens.plans.master import DELIVERED_CAT_CTES as _DELIVERED_CAT_CTES
+from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED_CTES
+from dispatchlens.plans.master import PHASES_CTES as _PHASES_CTES
+from dispatchlens.plans.states import _STATE_AGG as _STATE_TAIL
 from dispatchlens.plans.states import state_scorecard
 from dispatchlens.sources.raw import Sources
 from dispatchlens.sources.sinks import table_complete, write_table
@@ -100,3 +104,18 @@ def load_marts(spark: SparkSession, mart_dir: str, src: Sources) -> Marts:
         phases=built["mart_phases"],
         rebuilt=True,
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+# The category and state CTEs added on top of the delivered/phase CTEs.
+_DELIVERED_CAT_TAIL = _DELIVERED_CAT_CTES[len(_DELIVERED_CTES):].strip().lstrip(",")
+
+EXPORT_MARTS_SQL = f"""WITH {_PHASES_CTES.rstrip()}, {_DELIVERED_CAT_TAIL}, {_STATE_TAIL}
+SELECT 'mart_orders' AS mart_name, (SELECT count(*) FROM delivered) AS row_count
+UNION ALL SELECT 'mart_orders_cat', (SELECT count(*) FROM delivered_cat)
+UNION ALL SELECT 'mart_phases', (SELECT count(*) FROM phases)
+UNION ALL SELECT 'mart_states', (SELECT count(*) FROM state_card)"""
+
+LOAD_OR_REBUILD_MARTS_SQL = f"""WITH {_DELIVERED_CAT_CTES}
+SELECT {", ".join(MART_CAT_COLUMNS)} FROM delivered_cat"""

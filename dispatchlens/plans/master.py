@@ -195,3 +195,129 @@ def negative_phases(delivered: DataFrame) -> DataFrame:
     for c in SECONDS_COLUMNS:
         backwards = backwards | (F.col(c) < 0)
     return with_phase_days(secs.where(backwards)).select("order_id", *PHASE_COLUMNS)
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+# The same tables stated independently in SQL over the raw tables registered
+# as views under their own names; the tests compare each job with it.
+
+
+def sql_timestamp(col: str) -> str:
+    """DuckDB expression parsing timestamp text as the jobs do (null when invalid)."""
+    return (
+        f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+        f" AND substr({col}, 1, 4) <> '0000' THEN try_strptime({col}, '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+def sql_seconds(start: str, end: str) -> str:
+    """DuckDB whole seconds from ``start`` to ``end``."""
+    return f"((epoch_us({end}) - epoch_us({start})) // 1000000)"
+
+
+def sql_category_label(col: str) -> str:
+    """DuckDB form of the category label cleaning."""
+    runs = f"regexp_extract_all(replace({col}, '_', ' '), '(\\p{{L}}+|\\P{{L}}+)')"
+    fix = "lambda x: CASE WHEN regexp_matches(x, '^\\p{L}') THEN upper(x[1]) || lower(x[2:]) ELSE x END"
+    return f"CASE WHEN {col} IS NULL THEN 'Unknown' ELSE array_to_string(list_transform({runs}, {fix}), '') END"
+
+
+MASTER_CTES = f"""
+raw_orders AS (SELECT DISTINCT * FROM shop_orders),
+typed_orders AS (
+  SELECT order_id, customer_id, order_status,
+         {sql_timestamp('order_purchase_timestamp')} AS order_purchase_timestamp,
+         {sql_timestamp('order_approved_at')} AS order_approved_at,
+         {sql_timestamp('order_delivered_carrier_date')} AS order_delivered_carrier_date,
+         {sql_timestamp('order_delivered_customer_date')} AS order_delivered_customer_date,
+         {sql_timestamp('order_estimated_delivery_date')} AS order_estimated_delivery_date
+  FROM raw_orders),
+review_rank AS (
+  SELECT order_id, review_score,
+         row_number() OVER (PARTITION BY order_id
+                            ORDER BY {sql_timestamp('review_creation_date')} ASC NULLS LAST, review_id ASC) AS rn
+  FROM order_reviews),
+first_review AS (SELECT order_id, review_score FROM review_rank WHERE rn = 1),
+buyer AS (SELECT DISTINCT customer_id, customer_state, customer_city FROM buyers),
+master AS (
+  SELECT o.order_id, o.customer_id, o.order_status, o.order_purchase_timestamp, o.order_approved_at,
+         o.order_delivered_carrier_date, o.order_delivered_customer_date, o.order_estimated_delivery_date,
+         CAST(r.review_score AS INTEGER) AS review_score, b.customer_state, b.customer_city
+  FROM typed_orders o
+  LEFT JOIN first_review r ON r.order_id = o.order_id
+  LEFT JOIN buyer b ON b.customer_id = o.customer_id)
+"""
+
+DELIVERED_CTES = MASTER_CTES + f""",
+delivered_days AS (
+  SELECT *,
+         CAST(floor({sql_seconds('order_estimated_delivery_date', 'order_delivered_customer_date')} / 86400.0)
+              AS BIGINT) AS delivery_delay_days
+  FROM master
+  WHERE order_delivered_customer_date IS NOT NULL
+    AND (order_status IS NULL OR order_status NOT IN ('canceled', 'unavailable'))),
+delivered AS (
+  SELECT *, CASE WHEN delivery_delay_days <= 0 THEN 'On Time'
+                 WHEN delivery_delay_days <= 5 THEN 'Late'
+                 ELSE 'Super Late' END AS delivery_status
+  FROM delivered_days)
+"""
+
+DELIVERED_CAT_CTES = DELIVERED_CTES + f""",
+line_rank AS (
+  SELECT order_id, product_id, row_number() OVER (PARTITION BY order_id ORDER BY order_item_id) AS rn
+  FROM (SELECT DISTINCT order_id, order_item_id, product_id FROM order_lines)),
+first_line AS (SELECT order_id, product_id FROM line_rank WHERE rn = 1),
+names AS (SELECT DISTINCT product_category_name, product_category_name_english FROM category_names),
+product_en AS (
+  SELECT p.product_id, n.product_category_name_english AS en
+  FROM products p LEFT JOIN names n ON n.product_category_name = p.product_category_name),
+delivered_cat AS (
+  SELECT d.*, l.product_id, {sql_category_label('pe.en')} AS product_category_name_english
+  FROM delivered d
+  LEFT JOIN first_line l ON l.order_id = d.order_id
+  LEFT JOIN product_en pe ON pe.product_id = l.product_id)
+"""
+
+PHASES_CTES = DELIVERED_CTES + f""",
+phase_secs AS (
+  SELECT *,
+         {sql_seconds('order_purchase_timestamp', 'order_approved_at')} AS processing_seconds,
+         {sql_seconds('order_approved_at', 'order_delivered_carrier_date')} AS warehouse_seconds,
+         {sql_seconds('order_delivered_carrier_date', 'order_delivered_customer_date')} AS transit_seconds
+  FROM delivered
+  WHERE order_purchase_timestamp IS NOT NULL AND order_approved_at IS NOT NULL
+    AND order_delivered_carrier_date IS NOT NULL AND order_delivered_customer_date IS NOT NULL),
+phases AS (
+  SELECT *,
+         CAST(processing_seconds AS DOUBLE) / 86400.0 AS processing_days,
+         CAST(warehouse_seconds AS DOUBLE) / 86400.0 AS warehouse_days,
+         CAST(transit_seconds AS DOUBLE) / 86400.0 AS transit_days
+  FROM phase_secs
+  WHERE processing_seconds >= 0 AND warehouse_seconds >= 0 AND transit_seconds >= 0)
+"""
+
+BUILD_MASTER_SQL = f"WITH {MASTER_CTES} SELECT * FROM master"
+
+BUILD_DELIVERED_SQL = f"WITH {DELIVERED_CTES} SELECT * FROM delivered"
+
+BUILD_DELIVERED_CAT_SQL = f"WITH {DELIVERED_CAT_CTES} SELECT * FROM delivered_cat"
+
+BUILD_PHASES_SQL = f"""WITH {PHASES_CTES}
+SELECT order_id, customer_state, customer_city, order_purchase_timestamp, order_delivered_customer_date,
+       order_estimated_delivery_date, delivery_status, delivery_delay_days, review_score,
+       processing_days, warehouse_days, transit_days
+FROM phases"""
+
+NEGATIVE_PHASE_ORDERS_SQL = f"""WITH {PHASES_CTES}
+SELECT order_id,
+       CAST(processing_seconds AS DOUBLE) / 86400.0 AS processing_days,
+       CAST(warehouse_seconds AS DOUBLE) / 86400.0 AS warehouse_days,
+       CAST(transit_seconds AS DOUBLE) / 86400.0 AS transit_days
+FROM phase_secs
+WHERE processing_seconds < 0 OR warehouse_seconds < 0 OR transit_seconds < 0"""
+
+EXCLUDED_ORDERS_SQL = f"""WITH {MASTER_CTES}
+SELECT order_id, order_status, order_purchase_timestamp, order_delivered_customer_date, customer_state
+FROM master
+WHERE order_status IN ('canceled', 'unavailable') OR order_delivered_customer_date IS NULL"""

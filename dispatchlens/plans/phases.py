@@ -16,7 +16,9 @@ from dispatchlens.functions.delivery import DELIVERY_STATUSES, SECONDS_PER_DAY
 from dispatchlens.functions.labels import PHASE_COLUMNS, PHASE_LABELS, recommended_action
 from dispatchlens.functions.numeric import round_half_even
 from dispatchlens.operators.joins import complete_statuses
+from dispatchlens.plans.master import PHASES_CTES as _PHASES
 from dispatchlens.plans.master import SECONDS_COLUMNS
+from dispatchlens.plans.states import sql_round
 
 
 def _mean_days(seconds_col: str) -> Column:
@@ -118,3 +120,80 @@ def phase_means_by_state(phases: DataFrame) -> DataFrame:
             *[_mean_days(s).alias(d) for s, d in zip(SECONDS_COLUMNS, PHASE_COLUMNS)],
         )
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+
+def _means_sql(digits: int) -> str:
+    return f"""
+phase_agg AS (
+  SELECT delivery_status, count(*) AS n,
+         {sql_round('CAST(sum(processing_seconds) AS DOUBLE) / count(*) / 86400.0', digits)} AS processing_days,
+         {sql_round('CAST(sum(warehouse_seconds) AS DOUBLE) / count(*) / 86400.0', digits)} AS warehouse_days,
+         {sql_round('CAST(sum(transit_seconds) AS DOUBLE) / count(*) / 86400.0', digits)} AS transit_days
+  FROM phases GROUP BY delivery_status),
+means AS (
+  SELECT st.delivery_status, st.status_rank, coalesce(a.n, 0) AS n_orders,
+         a.processing_days, a.warehouse_days, a.transit_days
+  FROM (VALUES ('On Time', 1), ('Late', 2), ('Super Late', 3)) AS st(delivery_status, status_rank)
+  LEFT JOIN phase_agg a ON a.delivery_status = st.delivery_status)
+"""
+
+
+PHASE_MEANS_SQL = f"""WITH {_PHASES}, {_means_sql(2)}
+SELECT delivery_status, n_orders, processing_days, warehouse_days, transit_days FROM means"""
+
+PHASE_LONG_SQL = f"""WITH {_PHASES}, {_means_sql(2)}
+SELECT delivery_status, 'Payment Processing' AS phase, processing_days AS days FROM means
+UNION ALL SELECT delivery_status, 'Warehouse → Carrier', warehouse_days FROM means
+UNION ALL SELECT delivery_status, 'Carrier → Customer (Transit)', transit_days FROM means"""
+
+_DELTAS = f"""
+wide AS (
+  SELECT max(processing_days) FILTER (WHERE delivery_status = 'Super Late')
+           - max(processing_days) FILTER (WHERE delivery_status = 'On Time') AS p,
+         max(warehouse_days) FILTER (WHERE delivery_status = 'Super Late')
+           - max(warehouse_days) FILTER (WHERE delivery_status = 'On Time') AS w,
+         max(transit_days) FILTER (WHERE delivery_status = 'Super Late')
+           - max(transit_days) FILTER (WHERE delivery_status = 'On Time') AS t
+  FROM means),
+deltas AS (
+  SELECT 'Payment Processing' AS phase, 1 AS phase_rank, {sql_round('p', 2)} AS delta_days FROM wide
+  UNION ALL SELECT 'Warehouse → Carrier', 2, {sql_round('w', 2)} FROM wide
+  UNION ALL SELECT 'Carrier → Customer (Transit)', 3, {sql_round('t', 2)} FROM wide)
+"""
+
+PHASE_DELTAS_SQL = f"""WITH {_PHASES}, {_means_sql(2)}, {_DELTAS}
+SELECT phase, CAST(phase_rank AS INTEGER) AS phase_rank, delta_days FROM deltas"""
+
+DOMINANT_PHASE_SQL = f"""WITH {_PHASES}, {_means_sql(2)}, {_DELTAS},
+best AS (
+  SELECT phase, delta_days FROM deltas WHERE delta_days IS NOT NULL
+  ORDER BY delta_days DESC, phase_rank ASC LIMIT 1)
+SELECT b.phase, b.delta_days,
+       CASE b.phase WHEN 'Payment Processing' THEN 'check_payment_approval'
+                    WHEN 'Warehouse → Carrier' THEN 'audit_fulfilment'
+                    WHEN 'Carrier → Customer (Transit)' THEN 'review_carrier_terms' END AS action
+FROM (SELECT 1 AS one) o LEFT JOIN best b ON TRUE"""
+
+DOMINANT_PHASE_TWO_SQL = f"""WITH {_PHASES}, {_means_sql(1)},
+wt AS (
+  SELECT max(warehouse_days) FILTER (WHERE delivery_status = 'Super Late')
+           - max(warehouse_days) FILTER (WHERE delivery_status = 'On Time') AS w,
+         max(transit_days) FILTER (WHERE delivery_status = 'Super Late')
+           - max(transit_days) FILTER (WHERE delivery_status = 'On Time') AS t
+  FROM means)
+SELECT CASE WHEN w IS NULL OR t IS NULL THEN NULL
+            WHEN t > w THEN 'Carrier → Customer (Transit)' ELSE 'Warehouse → Carrier' END AS phase,
+       CASE WHEN w IS NULL OR t IS NULL THEN NULL ELSE {sql_round('greatest(t, w)', 1)} END AS delta_days,
+       CASE WHEN w IS NULL OR t IS NULL THEN NULL
+            WHEN t > w THEN 'review_carrier_terms' ELSE 'audit_fulfilment' END AS action
+FROM wt"""
+
+PHASE_MEANS_BY_STATE_SQL = f"""WITH {_PHASES}
+SELECT customer_state, delivery_status, count(*) AS n_orders,
+       CAST(sum(processing_seconds) AS DOUBLE) / count(*) / 86400.0 AS processing_days,
+       CAST(sum(warehouse_seconds) AS DOUBLE) / count(*) / 86400.0 AS warehouse_days,
+       CAST(sum(transit_seconds) AS DOUBLE) / count(*) / 86400.0 AS transit_days
+FROM phases WHERE customer_state IS NOT NULL GROUP BY customer_state, delivery_status"""

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.timestamps import is_invalid_timestamp
 from dispatchlens.functions.numeric import percentage
 from dispatchlens.operators.joins import complete_statuses
-from dispatchlens.plans.master import distinct_orders
+from dispatchlens.plans.master import DELIVERED_CAT_CTES as _DELIVERED_CAT
+from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
+from dispatchlens.plans.master import MASTER_COLUMNS as _MASTER_COLUMNS
+from dispatchlens.plans.master import MASTER_CTES as _MASTER
+from dispatchlens.plans.master import PHASES_CTES as _PHASES
+from dispatchlens.plans.master import distinct_orders, sql_timestamp
 from dispatchlens.sources.schemas import TIMESTAMP_COLUMNS
 
 
@@ -231,3 +236,83 @@ def approx_distinct_buyers_by_state(buyers: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {name})) AS INTEGER) AS column_count FROM {name}"
+    for name in ("shop_orders", "order_reviews", "buyers", "order_lines", "products", "category_names", "state_shapes")
+)
+
+REVIEWS_PER_ORDER_SQL = """
+SELECT n_reviews, count(*) AS n_orders
+FROM (SELECT order_id, count(DISTINCT review_id) AS n_reviews FROM order_reviews GROUP BY order_id)
+GROUP BY n_reviews"""
+
+NULL_PROFILE_SQL = f"WITH {_MASTER} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS missing_count, count({c}) AS present_count FROM master"
+    for c in _MASTER_COLUMNS
+)
+
+DISTINCT_COUNTS_SQL = f"""WITH {_DELIVERED_CAT}
+SELECT (SELECT count(DISTINCT customer_state) FROM delivered) AS n_states,
+       (SELECT count(DISTINCT product_category_name) FROM products) AS n_categories,
+       (SELECT count(DISTINCT product_category_name_english) FROM delivered_cat) AS n_labels"""
+
+ORDER_STATUS_COUNTS_SQL = """
+SELECT order_status, count(DISTINCT order_id) AS n_orders
+FROM shop_orders WHERE order_status IS NOT NULL GROUP BY order_status"""
+
+CLEANING_FUNNEL_SQL = f"""WITH {_PHASES}
+SELECT 'reviews_raw' AS step, (SELECT count(*) FROM order_reviews) AS row_count
+UNION ALL SELECT 'reviews_one_per_order', (SELECT count(DISTINCT order_id) FROM order_reviews)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM master)
+UNION ALL SELECT 'delivered', (SELECT count(*) FROM delivered)
+UNION ALL SELECT 'phases_complete', (SELECT count(*) FROM phase_secs)
+UNION ALL SELECT 'phases_valid', (SELECT count(*) FROM phases)"""
+
+DISTINCT_STATES_SQL = f"""WITH {_DELIVERED}
+SELECT DISTINCT customer_state FROM delivered WHERE customer_state IS NOT NULL"""
+
+DELIVERY_STATUS_COUNTS_SQL = f"""WITH {_DELIVERED}, c AS (
+  SELECT st.delivery_status, st.status_rank, count(d.order_id) AS n_orders
+  FROM (VALUES ('On Time', 1), ('Late', 2), ('Super Late', 3)) AS st(delivery_status, status_rank)
+  LEFT JOIN delivered d ON d.delivery_status = st.delivery_status
+  GROUP BY st.delivery_status, st.status_rank)
+SELECT delivery_status, CAST(status_rank AS INTEGER) AS status_rank, n_orders,
+       CASE WHEN (SELECT count(*) FROM delivered) = 0 THEN NULL
+            ELSE CAST(n_orders AS DOUBLE) / (SELECT count(*) FROM delivered) * 100 END AS pct_orders
+FROM c"""
+
+DUPLICATE_REVIEW_IDS_SQL = """
+SELECT review_id, count(DISTINCT order_id) AS n_orders
+FROM order_reviews GROUP BY review_id HAVING count(DISTINCT order_id) >= 2"""
+
+ORPHAN_REVIEWS_SQL = """
+SELECT DISTINCT review_id, order_id, review_score FROM order_reviews
+WHERE order_id NOT IN (SELECT order_id FROM shop_orders)"""
+
+ORPHAN_ORDER_LINES_SQL = """
+SELECT DISTINCT order_id, order_item_id, product_id, price FROM order_lines
+WHERE order_id NOT IN (SELECT order_id FROM shop_orders)"""
+
+ORDERS_WITHOUT_BUYER_SQL = """
+SELECT DISTINCT order_id, customer_id, order_status FROM shop_orders
+WHERE customer_id NOT IN (SELECT customer_id FROM buyers)"""
+
+
+def _invalid_sql(table: str, key: str, cols: Sequence[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, {key} AS record_key, '{c}' AS column_name, {c} AS raw_value "
+        f"FROM {table} WHERE {c} IS NOT NULL AND ({sql_timestamp(c)}) IS NULL"
+        for c in cols
+    )
+
+
+INVALID_TIMESTAMPS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join([
+    _invalid_sql("shop_orders", "order_id", TIMESTAMP_COLUMNS["shop_orders"]),
+    _invalid_sql("order_reviews", "review_id || '|' || order_id", TIMESTAMP_COLUMNS["order_reviews"]),
+    _invalid_sql("order_lines", "order_id || '|' || CAST(order_item_id AS VARCHAR)", TIMESTAMP_COLUMNS["order_lines"]),
+]) + ")"

@@ -18,6 +18,7 @@ from dispatchlens.functions.numeric import bin_midpoint, delay_bin
 from dispatchlens.operators.joins import complete_statuses
 from dispatchlens.operators.lowess import lowess_trend
 from dispatchlens.operators.stats import box_stats, describe_column, pearson
+from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 
 # Delay bins of the review chart: (lo, hi, width), bins closed on the right.
 NOTEBOOK_BINS = (-30, 78, 2)
@@ -163,3 +164,82 @@ def delay_histogram(delivered: DataFrame, max_bins: int = 80) -> DataFrame:
             "n_orders",
         )
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+_STATUSES = "(VALUES ('On Time', 1), ('Late', 2), ('Super Late', 3)) AS st(delivery_status, status_rank)"
+
+REVIEW_BY_STATUS_SQL = f"""WITH {_DELIVERED}, agg AS (
+  SELECT delivery_status, avg(review_score) AS avg_score,
+         quantile_cont(CAST(review_score AS DOUBLE), 0.5) AS median_score, count(*) AS n_orders
+  FROM delivered WHERE review_score IS NOT NULL GROUP BY delivery_status)
+SELECT st.delivery_status, a.avg_score, a.median_score, a.n_orders
+FROM {_STATUSES} LEFT JOIN agg a ON a.delivery_status = st.delivery_status"""
+
+OVERALL_REVIEW_SQL = f"""WITH {_DELIVERED}
+SELECT avg(review_score) AS avg_review, count(review_score) AS n_reviewed FROM delivered"""
+
+SCORE_DISTRIBUTION_SQL = f"""WITH {_DELIVERED}
+SELECT delivery_status, review_score, CAST(review_score AS VARCHAR) AS score_label, count(*) AS n_orders
+FROM delivered WHERE review_score IS NOT NULL GROUP BY delivery_status, review_score"""
+
+
+def _bins_sql(lo: int, hi: int, width: int) -> str:
+    return f"""WITH {_DELIVERED}, b AS (
+  SELECT CAST(ceil((delivery_delay_days - ({lo})) / {float(width)}) - 1 AS INTEGER) AS delay_bin, review_score
+  FROM delivered
+  WHERE review_score IS NOT NULL AND delivery_delay_days > {lo} AND delivery_delay_days <= {hi})
+SELECT delay_bin, delay_bin * {float(width)} + ({lo}) + {width / 2.0} AS delay_midpoint,
+       avg(review_score) AS avg_review, count(*) AS n_orders
+FROM b GROUP BY delay_bin"""
+
+
+REVIEW_BY_DELAY_BIN_SQL = _bins_sql(*NOTEBOOK_BINS)
+
+REVIEW_BY_DELAY_BIN_WIDE_SQL = _bins_sql(*DASHBOARD_BINS)
+
+REVIEW_GAP_SQL = f"""WITH {_DELIVERED}, a AS (
+  SELECT avg(review_score) FILTER (WHERE delivery_status = 'On Time') AS on_time_avg,
+         avg(review_score) FILTER (WHERE delivery_status = 'Super Late') AS super_late_avg
+  FROM delivered WHERE review_score IS NOT NULL)
+SELECT on_time_avg, super_late_avg, on_time_avg - super_late_avg AS gap FROM a"""
+
+REVIEW_BOX_STATS_SQL = f"""WITH {_DELIVERED}, s AS (
+  SELECT delivery_status, CAST(review_score AS DOUBLE) AS v FROM delivered WHERE review_score IS NOT NULL),
+q AS (
+  SELECT delivery_status, count(*) AS n_orders, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3
+  FROM s GROUP BY delivery_status),
+w AS (
+  SELECT q.*, q3 - q1 AS iqr,
+         least((SELECT min(v) FROM s WHERE s.delivery_status = q.delivery_status AND v >= q1 - 1.5 * (q3 - q1)), q1) AS whisker_low,
+         greatest((SELECT max(v) FROM s WHERE s.delivery_status = q.delivery_status AND v <= q3 + 1.5 * (q3 - q1)), q3) AS whisker_high
+  FROM q)
+SELECT delivery_status, n_orders, q1, median, q3, iqr, whisker_low, whisker_high,
+       (SELECT count(*) FROM s WHERE s.delivery_status = w.delivery_status
+          AND (v < w.whisker_low OR v > w.whisker_high)) AS n_outliers
+FROM w"""
+
+DELAY_SCORE_CORRELATION_SQL = f"""WITH {_DELIVERED}, p AS (
+  SELECT CAST(delivery_delay_days AS DOUBLE) AS x, CAST(review_score AS DOUBLE) AS y
+  FROM delivered WHERE delivery_delay_days IS NOT NULL AND review_score IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(*) < 2 OR var_pop(x) = 0 OR var_pop(y) = 0 THEN NULL ELSE corr(x, y) END AS pearson_r
+FROM p"""
+
+DELAY_SUMMARY_SQL = f"""WITH {_DELIVERED}, d AS (
+  SELECT CAST(delivery_delay_days AS DOUBLE) AS v FROM delivered WHERE delivery_delay_days IS NOT NULL)
+SELECT count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max
+FROM d"""
+
+DELAY_HISTOGRAM_SQL = f"""WITH {_DELIVERED}, k AS (
+  SELECT delivery_delay_days AS d, delivery_status FROM delivered WHERE delivery_delay_days IS NOT NULL),
+r AS (SELECT min(d) AS lo, CAST(ceil((max(d) - min(d) + 1) / 80.0) AS BIGINT) AS width FROM k),
+b AS (SELECT (SELECT lo FROM r) + CAST(floor((d - (SELECT lo FROM r)) / CAST((SELECT width FROM r) AS DOUBLE))
+                AS BIGINT) * (SELECT width FROM r) AS bin_start,
+             (SELECT width FROM r) AS width, delivery_status FROM k)
+SELECT bin_start, bin_start + width AS bin_end, delivery_status, count(*) AS n_orders
+FROM b GROUP BY bin_start, width, delivery_status"""

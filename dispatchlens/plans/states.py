@@ -17,6 +17,7 @@ from dispatchlens.functions.labels import severity_band
 from dispatchlens.functions.numeric import percentage, round_half_even
 from dispatchlens.operators.filters import slice_orders
 from dispatchlens.operators.joins import state_geo_join
+from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 
 # Remote northern states and core southern states compared by the cohort report.
 REMOTE_STATES = ("AM", "RR", "AC", "AP", "RO", "PA", "TO", "MA")
@@ -232,3 +233,109 @@ def monthly_late_trend(delivered: DataFrame) -> DataFrame:
         )
         .orderBy("purchase_month")
     )
+
+
+# --- Reference SQL (DuckDB) ------------------------------------------------------
+
+def sql_round(expr: str, digits: int) -> str:
+    """DuckDB half-to-even rounding on the scaled double, without -0.0."""
+    scale = 10 ** digits
+    return f"(round_even(CAST(({expr}) AS DOUBLE) * {scale}, 0) / {scale} + 0.0)"
+
+
+def sql_pct(part: str, total: str) -> str:
+    return f"(CASE WHEN ({total}) = 0 THEN NULL ELSE CAST(({part}) AS DOUBLE) / ({total}) * 100 END)"
+
+
+_STATE_AGG = f"""
+state_agg AS (
+  SELECT customer_state, count(*) AS total_orders,
+         count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late')) AS late_orders,
+         avg(delivery_delay_days) AS mean_delay, avg(review_score) AS mean_review
+  FROM delivered WHERE customer_state IS NOT NULL GROUP BY customer_state),
+state_card AS (
+  SELECT customer_state, total_orders, late_orders,
+         {sql_round('mean_delay', 1)} AS avg_delay_days,
+         {sql_round('mean_review', 2)} AS avg_review,
+         {sql_round(sql_pct('late_orders', 'total_orders'), 1)} AS pct_late
+  FROM state_agg)
+"""
+
+STATE_SCORECARD_SQL = f"WITH {_DELIVERED}, {_STATE_AGG} SELECT * FROM state_card"
+
+STATE_LATE_RANKING_SQL = f"""WITH {_DELIVERED}, {_STATE_AGG}
+SELECT CAST(row_number() OVER (ORDER BY pct_late DESC, customer_state ASC) AS INTEGER) AS rank,
+       customer_state, total_orders, late_orders, pct_late
+FROM state_card"""
+
+TOP_STATES_SQL = f"""WITH {_DELIVERED}, {_STATE_AGG}, ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY pct_late DESC, customer_state ASC) AS INTEGER) AS rank, *
+  FROM state_card)
+SELECT rank, customer_state, total_orders, late_orders, pct_late, avg_delay_days, avg_review
+FROM ranked WHERE rank <= 10"""
+
+WORST_LATE_RATE_SQL = f"WITH {_DELIVERED}, {_STATE_AGG} SELECT max(pct_late) AS max_pct_late FROM state_card"
+
+_COHORTS = f"""
+cohorts AS (
+  SELECT avg(pct_late) FILTER (WHERE customer_state IN ('AM','RR','AC','AP','RO','PA','TO','MA')) AS remote_pct_late,
+         avg(pct_late) FILTER (WHERE customer_state IN ('SP','RJ','MG','PR','RS','SC')) AS core_pct_late
+  FROM state_card)
+"""
+
+COHORT_COMPARISON_SQL = f"""WITH {_DELIVERED}, {_STATE_AGG}, {_COHORTS}
+SELECT remote_pct_late, core_pct_late,
+       CASE WHEN core_pct_late = 0 THEN NULL ELSE remote_pct_late / core_pct_late END AS ratio
+FROM cohorts"""
+
+COHORT_ROWS_SQL = f"""WITH {_DELIVERED}, {_STATE_AGG}, {_COHORTS}
+SELECT 'Remote/Northern' AS cohort, {sql_round('remote_pct_late', 1)} AS avg_pct_late FROM cohorts
+UNION ALL
+SELECT 'Core/Southern', {sql_round('core_pct_late', 1)} FROM cohorts"""
+
+_KPI_SELECT = f"""
+count(*) AS total_orders,
+{sql_pct("count(*) FILTER (WHERE delivery_status = 'On Time')", 'count(*)')} AS pct_on_time,
+{sql_pct("count(*) FILTER (WHERE delivery_status = 'Late')", 'count(*)')} AS pct_late_1_5d,
+{sql_pct("count(*) FILTER (WHERE delivery_status = 'Super Late')", 'count(*)')} AS pct_super_late,
+avg(review_score) AS avg_review,
+avg(delivery_delay_days) AS avg_delay_days
+"""
+
+DELIVERY_KPIS_SQL = f"WITH {_DELIVERED} SELECT {_KPI_SELECT} FROM delivered"
+
+DELIVERY_KPIS_BY_STATE_SQL = f"""WITH {_DELIVERED}
+SELECT customer_state, {_KPI_SELECT} FROM delivered WHERE customer_state IS NOT NULL GROUP BY customer_state"""
+
+STATE_MAP_DATA_SQL = f"""WITH {_DELIVERED}, {_STATE_AGG},
+features AS (SELECT unnest(features) AS f FROM state_shapes),
+keyed AS (
+  SELECT CASE WHEN map_contains(f.properties, 'sigla') THEN map_extract_value(f.properties, 'sigla')
+              WHEN map_contains(f.properties, 'uf') THEN map_extract_value(f.properties, 'uf')
+              ELSE '' END AS state_key,
+         f.id AS feature_id, f.geometry AS geometry
+  FROM features)
+SELECT s.customer_state, k.feature_id, k.geometry, s.pct_late,
+       CASE WHEN s.pct_late > 20 THEN 'high' WHEN s.pct_late > 10 THEN 'medium' ELSE 'low' END AS severity
+FROM state_card s JOIN keyed k ON k.state_key = s.customer_state"""
+
+STATE_STATUS_MATRIX_SQL = f"""WITH {_DELIVERED}
+SELECT customer_state, delivery_status, count(*) AS n_orders
+FROM delivered WHERE customer_state IS NOT NULL GROUP BY customer_state, delivery_status"""
+
+CITY_SCORECARD_SQL = f"""WITH {_DELIVERED}, c AS (
+  SELECT customer_state, lower(regexp_replace(customer_city, '^\\s+|\\s+$', '', 'g')) AS city,
+         delivery_status, review_score
+  FROM delivered WHERE customer_state IS NOT NULL AND customer_city IS NOT NULL)
+SELECT customer_state, city, count(*) AS total_orders,
+       count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late')) AS late_orders,
+       {sql_pct("count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late'))", 'count(*)')} AS pct_late,
+       avg(review_score) AS avg_review
+FROM c GROUP BY customer_state, city"""
+
+MONTHLY_LATE_TREND_SQL = f"""WITH {_DELIVERED}
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, count(*) AS total_orders,
+       count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late')) AS late_orders,
+       {sql_pct("count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late'))", 'count(*)')} AS pct_late,
+       avg(delivery_delay_days) AS avg_delay_days, avg(review_score) AS avg_review
+FROM delivered GROUP BY 1"""

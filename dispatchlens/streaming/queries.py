@@ -11,7 +11,8 @@ from dispatchlens.functions.numeric import percentage, round_half_even
 from dispatchlens.functions.timestamps import parse_timestamp
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_predicate
-from dispatchlens.plans.master import ORDER_TIMESTAMPS, add_delay, distinct_buyers
+from dispatchlens.plans.master import ORDER_TIMESTAMPS, add_delay, distinct_buyers, sql_timestamp
+from dispatchlens.plans.states import STATE_SCORECARD_SQL
 from dispatchlens.sources.schemas import RAW_SCHEMAS
 from dispatchlens.sources.sinks import write_table
 
@@ -152,3 +153,18 @@ def current_earliest_reviews(spark: SparkSession, output: str) -> DataFrame:
     return log.groupBy("order_id").agg(F.min(ranked).alias("r")).select(
         "order_id", "r.review_id", "r.review_score", "r.review_creation_date"
     )
+
+
+# --- Reference SQL (DuckDB): the batch answers each stream converges to ---------
+
+STREAMING_STATUS_COUNTS_SQL = """
+SELECT order_status, count(DISTINCT order_id) AS n_orders FROM shop_orders GROUP BY order_status"""
+
+STREAMING_STATE_SCORECARD_SQL = STATE_SCORECARD_SQL
+
+STREAMING_EARLIEST_REVIEW_SQL = f"""WITH ranked AS (
+  SELECT order_id, review_id, review_score, {sql_timestamp('review_creation_date')} AS review_creation_date,
+         row_number() OVER (PARTITION BY order_id
+                            ORDER BY {sql_timestamp('review_creation_date')} ASC NULLS LAST, review_id ASC) AS rn
+  FROM order_reviews)
+SELECT order_id, review_id, review_score, review_creation_date FROM ranked WHERE rn = 1"""
