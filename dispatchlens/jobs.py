@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.operators.checks import expect_row_count
+from dispatchlens.operators.checks import check_one_row_per_key
 from dispatchlens.operators.filters import excluded_filter
 from dispatchlens.plans import categories as cat
 from dispatchlens.plans import ingest as ing
@@ -68,8 +68,7 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order master and check it has one row per distinct order."""
     src = Sources.load(spark, data_dir)
     stored = _store(spark, master_of(src), data_dir, "master")
-    expected = src.shop_orders.select("order_id").distinct().count()
-    expect_row_count("order master", expected, stored.count())
+    check_one_row_per_key("order master", stored, src.shop_orders, "order_id")
     return stored
 
 
@@ -81,9 +80,14 @@ def build_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_delivered_cat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write delivered orders with category labels; check one row per delivered order."""
     src = Sources.load(spark, data_dir)
-    stored = _store(spark, delivered_cat_of(src), data_dir, "delivered_cat")
-    expected = delivered_of(src).count()
-    expect_row_count("delivered orders with category", expected, stored.count())
+    delivered = _store(spark, delivered_of(src), data_dir, "delivered")
+    stored = _store(
+        spark,
+        m.build_delivered_cat(delivered, src.order_lines, src.products, src.category_names),
+        data_dir,
+        "delivered_cat",
+    )
+    check_one_row_per_key("delivered orders with category", stored, delivered, "order_id")
     return stored
 
 

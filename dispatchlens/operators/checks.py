@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 
 class GrainError(AssertionError):
     """A join changed the number of rows it should have kept."""
@@ -11,3 +14,19 @@ def expect_row_count(what: str, expected: int, actual: int) -> None:
     """Fail when a table does not have the expected number of rows."""
     if expected != actual:
         raise GrainError(f"{what}: expected {expected} rows, found {actual}")
+
+
+def check_one_row_per_key(what: str, stored: DataFrame, source_keys: DataFrame, key: str) -> None:
+    """Fail unless ``stored`` has exactly one row per distinct key of ``source_keys``.
+
+    Rows, distinct keys of the stored table and distinct keys of the source
+    are counted in one job (the source count runs as a scalar subquery).
+    """
+    expected = source_keys.agg(F.count_distinct(key)).scalar()
+    row = stored.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(key).alias("keys"),
+        expected.alias("expected"),
+    ).first()
+    expect_row_count(what, row["expected"], row["rows"])
+    expect_row_count(f"{what} (distinct {key})", row["expected"], row["keys"])

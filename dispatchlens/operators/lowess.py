@@ -9,14 +9,20 @@ never by the data.  Each group is fitted in one pandas call through
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers may not have this package on their path: ship this module's
+# functions with the task instead of importing them by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _local_line(x: np.ndarray, y: np.ndarray, w: np.ndarray, at: float, fallback: float) -> float:
     sw = w.sum()

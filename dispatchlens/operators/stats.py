@@ -98,10 +98,18 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: n pairs with both values and their Pearson correlation.
 
     Null when fewer than two pairs or when either variable is constant.
+    Built from Spark's one-pass, shift-stable co-moment aggregates; the final
+    division is a ``try_divide`` so a zero variance gives null rather than an
+    error under ANSI arithmetic (where ``corr`` itself would raise).
     """
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    r = F.corr(F.col(x).cast("double"), F.col(y).cast("double"))
-    return both.agg(F.count(F.lit(1)).alias("n"), r.alias("_r")).select(
-        "n",
-        F.when((F.col("n") >= 2) & ~F.isnan("_r"), F.col("_r")).alias("pearson_r"),
+    xd, yd = F.col(x).cast("double"), F.col(y).cast("double")
+    stats = both.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_samp(xd, yd).alias("_cov"),
+        F.var_samp(xd).alias("_vx"),
+        F.var_samp(yd).alias("_vy"),
     )
+    denom = F.sqrt(F.col("_vx")) * F.sqrt(F.col("_vy"))
+    r = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.try_divide(F.col("_cov"), denom))
+    return stats.select("n", F.when(F.col("n") >= 2, r).alias("pearson_r"))

@@ -8,8 +8,6 @@ quotes intact and bound to the declared schema by column name.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +33,7 @@ def read_csv_table(
     path: str,
     schema: T.StructType,
     null_tokens: Iterable[str] = (),
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Read a headed CSV export and bind it to ``schema`` by column name.
 
@@ -44,11 +43,18 @@ def read_csv_table(
     Columns are then selected by header name and cast, so a file with extra
     or reordered columns still binds correctly; a declared column missing
     from the header reads as null.  Text equal to one of ``null_tokens``
-    (for example ``NA``) becomes null.  ``multiLine`` files are not
-    splittable, so large exports should be converted to Parquet once.
+    (for example ``NA``) becomes null; numbers that do not parse become null.
+    Pass ``line_sep='\r\n'`` for exports whose records end in CR LF: line
+    breaks inside quoted text are then kept exactly, where the default
+    separator detection would turn an embedded CR LF into LF.  ``multiLine``
+    files are not splittable, so large exports should be converted to
+    Parquet once.
     """
+    reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     raw = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -64,28 +70,60 @@ def read_csv_table(
             c = F.col(f"`{field.name}`")
             if tokens:
                 c = F.when(c.isin(*tokens), F.lit(None)).otherwise(c)
-            c = c.cast(field.dataType) if not isinstance(field.dataType, T.StringType) else c
+            c = c.try_cast(field.dataType) if not isinstance(field.dataType, T.StringType) else c
         else:
             c = F.lit(None).cast(field.dataType)
         cols.append(c.alias(field.name))
     return raw.select(*cols)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """Lazy handles on the seven raw tables of one data folder."""
+    """Lazy handles on the seven raw tables of one data folder.
+
+    A table is only resolved (its files listed) when a job first touches it,
+    so a job that needs three tables never lists the other four.
+    """
 
-    shop_orders: DataFrame
-    order_reviews: DataFrame
-    buyers: DataFrame
-    order_lines: DataFrame
-    products: DataFrame
-    category_names: DataFrame
-    state_shapes: DataFrame
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "Sources":
-        return cls(**{name: read_raw_table(spark, data_dir, name) for name in RAW_SCHEMAS})
+        return cls(spark, data_dir)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in RAW_SCHEMAS:
+            raise KeyError(name)
+        if name not in self._tables:
+            self._tables[name] = read_raw_table(self._spark, self._data_dir, name)
+        return self._tables[name]
+
+    @property
+    def shop_orders(self) -> DataFrame:
+        return self.table("shop_orders")
+
+    @property
+    def order_reviews(self) -> DataFrame:
+        return self.table("order_reviews")
+
+    @property
+    def buyers(self) -> DataFrame:
+        return self.table("buyers")
+
+    @property
+    def order_lines(self) -> DataFrame:
+        return self.table("order_lines")
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table("products")
+
+    @property
+    def category_names(self) -> DataFrame:
+        return self.table("category_names")
+
+    @property
+    def state_shapes(self) -> DataFrame:
+        return self.table("state_shapes")
