@@ -45,16 +45,29 @@ def master_of(src: Sources) -> DataFrame:
     return m.build_master(src.shop_orders, src.order_reviews, src.buyers)
 
 
-def delivered_of(src: Sources) -> DataFrame:
-    return m.build_delivered(master_of(src))
+def delivered_of(src: Sources, located: bool = True) -> DataFrame:
+    """Delivered orders; without ``located`` the buyer join (and its shuffle) is skipped.
+
+    Reports that never read ``customer_state`` or ``customer_city`` use the
+    unlocated form: same rows, one shuffle join fewer.
+    """
+    if located:
+        return m.build_delivered(master_of(src))
+    return m.build_delivered(m.orders_with_review(src.shop_orders, src.order_reviews))
 
 
-def delivered_cat_of(src: Sources) -> DataFrame:
-    return m.build_delivered_cat(delivered_of(src), src.order_lines, src.products, src.category_names)
+def delivered_cat_of(src: Sources, located: bool = True) -> DataFrame:
+    if located:
+        return m.delivered_cat_from_sources(
+            src.shop_orders, src.order_reviews, src.buyers, src.order_lines, src.products, src.category_names
+        )
+    return m.attach_categories(
+        delivered_of(src, located=False), src.order_lines, src.products, src.category_names
+    )
 
 
-def phases_of(src: Sources, keep_seconds: bool = False) -> DataFrame:
-    return m.build_phases(delivered_of(src), keep_seconds=keep_seconds)
+def phases_of(src: Sources, keep_seconds: bool = False, located: bool = True) -> DataFrame:
+    return m.build_phases(delivered_of(src, located), keep_seconds=keep_seconds)
 
 
 def state_stats_of(src: Sources) -> DataFrame:
@@ -78,7 +91,12 @@ def build_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_delivered_cat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write delivered orders with category labels; check one row per delivered order."""
+    """Write delivered orders with category labels; check one row per delivered order.
+
+    The delivered table is stored first and the labels are attached to the
+    stored copy, so the grain check compares two stored tables instead of
+    recomputing the delivered orders from the raw tables.
+    """
     src = Sources.load(spark, data_dir)
     delivered = _store(spark, delivered_of(src), data_dir, "delivered")
     stored = _store(
@@ -155,62 +173,62 @@ def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_late_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.monthly_late_trend(delivered_of(Sources.load(spark, data_dir)))
+    return st.monthly_late_trend(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 # --- reviews ----------------------------------------------------------------------
 
 
 def review_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir)))
+    return rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def overall_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.overall_review(delivered_of(Sources.load(spark, data_dir)))
+    return rv.overall_review(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.score_distribution(delivered_of(Sources.load(spark, data_dir)))
+    return rv.score_distribution(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def review_by_delay_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir)), rv.NOTEBOOK_BINS)
+    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.NOTEBOOK_BINS)
 
 
 def review_by_delay_bin_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir)), rv.DASHBOARD_BINS)
+    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.DASHBOARD_BINS)
 
 
 def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.review_trend(delivered_of(Sources.load(spark, data_dir)), rv.NOTEBOOK_BINS)
+    return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.NOTEBOOK_BINS)
 
 
 def review_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.review_trend(delivered_of(Sources.load(spark, data_dir)), rv.DASHBOARD_BINS)
+    return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.DASHBOARD_BINS)
 
 
 def review_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.review_gap(rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir))))
+    return rv.review_gap(rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir), located=False)))
 
 
 def review_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.review_box_stats(delivered_of(Sources.load(spark, data_dir)))
+    return rv.review_box_stats(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def delay_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.delay_score_correlation(delivered_of(Sources.load(spark, data_dir)))
+    return rv.delay_score_correlation(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.delay_summary(delivered_of(Sources.load(spark, data_dir)))
+    return rv.delay_summary(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.approx_delay_quantiles(delivered_of(Sources.load(spark, data_dir)))
+    return rv.approx_delay_quantiles(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rv.delay_histogram(delivered_of(Sources.load(spark, data_dir)))
+    return rv.delay_histogram(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 # --- categories -------------------------------------------------------------------
@@ -231,7 +249,7 @@ def translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.category_coverage(delivered_cat_of(Sources.load(spark, data_dir)))
+    return cat.category_coverage(delivered_cat_of(Sources.load(spark, data_dir), located=False))
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +257,7 @@ def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, data_dir: str, n: int = 20, min_orders: int = 50) -> DataFrame:
-    stats = cat.category_scorecard(delivered_cat_of(Sources.load(spark, data_dir)))
+    stats = cat.category_scorecard(delivered_cat_of(Sources.load(spark, data_dir), located=False))
     return cat.top_categories(stats, n, min_orders)
 
 
@@ -251,7 +269,8 @@ def state_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phase_means(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
-    return ph.phase_means(spark, phases_of(Sources.load(spark, data_dir), keep_seconds=True), digits)
+    phases = phases_of(Sources.load(spark, data_dir), keep_seconds=True, located=False)
+    return ph.phase_means(spark, phases, digits)
 
 
 def phase_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +294,7 @@ def phase_means_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_phase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.negative_phases(delivered_of(Sources.load(spark, data_dir)))
+    return m.negative_phases(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 # --- profiling and data quality -------------------------------------------------------
@@ -305,10 +324,10 @@ def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Sources.load(spark, data_dir)
-    delivered = delivered_of(src)
+    delivered = delivered_of(src, located=False)
     return pr.cleaning_funnel(
         src.order_reviews,
-        master_of(src),
+        m.orders_with_review(src.shop_orders, src.order_reviews),
         delivered,
         m.drop_incomplete(delivered, m.PHASE_TIMESTAMPS),
         m.build_phases(delivered),
@@ -320,7 +339,7 @@ def distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.delivery_status_counts(spark, delivered_of(Sources.load(spark, data_dir)))
+    return pr.delivery_status_counts(spark, delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def duplicate_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:

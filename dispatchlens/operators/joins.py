@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dispatchlens.functions.delivery import DELIVERY_STATUSES
 
@@ -26,24 +25,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def status_dimension(spark: SparkSession) -> DataFrame:
-    """The three delivery classes with their display rank (1 to 3)."""
-    schema = T.StructType([
-        T.StructField("delivery_status", T.StringType(), False),
-        T.StructField("status_rank", T.IntegerType(), False),
+    """The three delivery classes with their display rank (1 to 3), as a literal table."""
+    rows = F.array(*[
+        F.struct(F.lit(s).alias("delivery_status"), F.lit(i + 1).alias("status_rank"))
+        for i, s in enumerate(DELIVERY_STATUSES)
     ])
-    rows = [(s, i + 1) for i, s in enumerate(DELIVERY_STATUSES)]
-    return spark.createDataFrame(rows, schema)
+    return spark.range(1).select(F.inline(rows))
 
 
 def complete_statuses(spark: SparkSession, stats: DataFrame) -> DataFrame:
     """Always three class rows: an absent class gets null measures.
 
-    The three-row class table is broadcast (its size is fixed) and left-joined
-    to the per-class aggregate.
+    ``stats`` is an aggregate keyed by ``delivery_status``, a three-valued
+    column, so it has at most three rows and is broadcast into the join with
+    the literal class table.
     """
     return (
-        F.broadcast(status_dimension(spark))
-        .join(stats, "delivery_status", "left")
+        status_dimension(spark)
+        .join(F.broadcast(stats), "delivery_status", "left")
         .orderBy("status_rank")
     )
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.delivery import classify_delay, delay_days, seconds_to_days
 from dispatchlens.functions.labels import PHASE_COLUMNS, category_label
 from dispatchlens.functions.timestamps import elapsed_seconds, parse_timestamp
-from dispatchlens.operators.dedup import earliest_review, first_line
+from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_filter, drop_incomplete, valid_phase_filter
 from dispatchlens.operators.joins import translate_categories
 
@@ -93,17 +93,39 @@ def distinct_buyers(buyers: DataFrame) -> DataFrame:
     )
 
 
+def orders_with_review(shop_orders: DataFrame, order_reviews: DataFrame) -> DataFrame:
+    """Distinct orders with the score of their earliest review (null when none).
+
+    Both inputs are reduced per ``order_id`` before the join, so the result
+    stays hash-partitioned on ``order_id``: further order-level joins (such
+    as the order's category) add no exchange on this side.
+    """
+    reviews = earliest_review(order_reviews).select("order_id", "review_score")
+    return distinct_orders(shop_orders).join(reviews, "order_id", "left")
+
+
+def with_buyer_location(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Add the buyer's ``customer_state`` and ``customer_city`` (null without a buyer record)."""
+    return orders.join(distinct_buyers(buyers), "customer_id", "left")
+
+
 def build_master(shop_orders: DataFrame, order_reviews: DataFrame, buyers: DataFrame) -> DataFrame:
     """One row per distinct order with its first review's score and buyer location."""
-    orders = distinct_orders(shop_orders)
-    reviews = earliest_review(order_reviews).select("order_id", "review_score")
-    return (
-        orders.join(reviews, "order_id", "left")
-        .join(distinct_buyers(buyers), "customer_id", "left")
-        .select(*MASTER_COLUMNS)
+    return with_buyer_location(orders_with_review(shop_orders, order_reviews), buyers).select(
+        *MASTER_COLUMNS
     )
 
 
+def _present(df: DataFrame, cols) -> list[str]:
+    have = set(df.columns)
+    return [c for c in cols if c in have]
+
+
+def _present_after_delay(df: DataFrame) -> list[str]:
+    have = set(df.columns) | {"delivery_delay_days", "delivery_status"}
+    return [c for c in DELIVERED_COLUMNS if c in have]
+
+
 def add_delay(df: DataFrame) -> DataFrame:
     """Add ``delivery_delay_days`` and ``delivery_status``."""
     days = delay_days("order_delivered_customer_date", "order_estimated_delivery_date")
@@ -113,8 +135,12 @@ def add_delay(df: DataFrame) -> DataFrame:
 
 
 def build_delivered(master: DataFrame) -> DataFrame:
-    """Orders that reached the buyer, with delay in whole days and class."""
-    return add_delay(delivered_filter(master)).select(*DELIVERED_COLUMNS)
+    """Orders that reached the buyer, with delay in whole days and class.
+
+    Works on the full master and on order-level frames without the buyer
+    columns (reports that never read state or city skip the buyer join).
+    """
+    return add_delay(delivered_filter(master)).select(*_present_after_delay(master))
 
 
 def order_categories(order_lines: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
@@ -122,13 +148,35 @@ def order_categories(order_lines: DataFrame, products: DataFrame, category_names
 
     Columns ``order_id, product_id, product_category_name_english`` (the
     English name raw, null when the product, category or translation is
-    missing).  Only orders with at least one line appear.
+    missing).  Only orders with at least one line appear.  Lines are joined
+    to the translated catalogue first and then reduced to the first line per
+    order, so the result comes out partitioned on ``order_id``.
     """
-    lines = first_line(order_lines).select("order_id", "product_id")
     catalogue = translate_categories(
         products.select("product_id", "product_category_name"), category_names
     ).select("product_id", "product_category_name_english")
-    return lines.join(catalogue, "product_id", "left")
+    lines = order_lines.select("order_id", "order_item_id", "product_id")
+    first = F.min(F.struct("order_item_id", "product_id", "product_category_name_english"))
+    return (
+        lines.join(catalogue, "product_id", "left")
+        .groupBy("order_id")
+        .agg(first.alias("l"))
+        .select("order_id", "l.product_id", "l.product_category_name_english")
+    )
+
+
+def attach_categories(
+    orders: DataFrame, order_lines: DataFrame, products: DataFrame, category_names: DataFrame
+) -> DataFrame:
+    """Add ``product_id`` and the cleaned category label of each order's first line.
+
+    Lines naming unknown orders drop out in the left join; orders without a
+    line, product, category or translation are labelled 'Unknown'.
+    """
+    cats = order_categories(order_lines, products, category_names)
+    return orders.join(cats, "order_id", "left").withColumn(
+        "product_category_name_english", category_label("product_category_name_english")
+    )
 
 
 def build_delivered_cat(
@@ -137,17 +185,31 @@ def build_delivered_cat(
     products: DataFrame,
     category_names: DataFrame,
 ) -> DataFrame:
-    """Delivered orders with the cleaned category label of their first line.
+    """Delivered orders with the cleaned category label of their first line."""
+    return attach_categories(delivered, order_lines, products, category_names).select(
+        *DELIVERED_CAT_COLUMNS
+    )
 
-    Lines naming unknown orders drop out in the left join; orders without a
-    line, product, category or translation are labelled 'Unknown'.
+
+def delivered_cat_from_sources(
+    shop_orders: DataFrame,
+    order_reviews: DataFrame,
+    buyers: DataFrame,
+    order_lines: DataFrame,
+    products: DataFrame,
+    category_names: DataFrame,
+) -> DataFrame:
+    """``build_delivered_cat`` straight from the raw tables, with one shuffle fewer.
+
+    The category (an ``order_id`` join) is attached while the delivered
+    orders are still partitioned on ``order_id``; the buyer location (a
+    ``customer_id`` join) comes last.  Outer joins are never reordered by the
+    optimizer, so the order is chosen here.  Same rows as
+    ``build_delivered_cat(build_delivered(build_master(...)), ...)``.
     """
-    cats = order_categories(order_lines, products, category_names)
-    return (
-        delivered.join(cats, "order_id", "left")
-        .withColumn("product_category_name_english", category_label("product_category_name_english"))
-        .select(*DELIVERED_CAT_COLUMNS)
-    )
+    delivered = build_delivered(orders_with_review(shop_orders, order_reviews))
+    with_cat = attach_categories(delivered, order_lines, products, category_names)
+    return with_buyer_location(with_cat, buyers).select(*DELIVERED_CAT_COLUMNS)
 
 
 def phase_seconds(delivered: DataFrame) -> DataFrame:
@@ -184,7 +246,7 @@ def build_phases(delivered: DataFrame, keep_seconds: bool = False) -> DataFrame:
     """
     valid = valid_phase_filter(phase_seconds(delivered), SECONDS_COLUMNS)
     out = with_phase_days(valid)
-    cols = list(PHASES_OUTPUT) + (list(SECONDS_COLUMNS) if keep_seconds else [])
+    cols = _present(out, PHASES_OUTPUT) + (list(SECONDS_COLUMNS) if keep_seconds else [])
     return out.select(*cols)
 
 
