@@ -21,6 +21,7 @@ from dispatchlens.plans import phases as ph
 from dispatchlens.plans import profiling as pr
 from dispatchlens.plans import report as rp
 from dispatchlens.plans import reviews as rv
+from dispatchlens.plans import sellers as se
 from dispatchlens.plans import states as st
 from dispatchlens.session import output_root
 from dispatchlens.sources.geo import explode_features
@@ -33,6 +34,7 @@ from dispatchlens.streaming.queries import current_earliest_reviews
 
 
 def _store(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Overwrite a named table under the job output folder and read it back."""
     path = f"{output_root(spark, data_dir)}/tables/{name}"
     write_table(df, path)
     return spark.read.parquet(path)
@@ -42,6 +44,7 @@ def _store(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> Data
 
 
 def master_of(src: Sources) -> DataFrame:
+    """Lazy order master (one row per order, with review score and buyer location)."""
     return m.build_master(src.shop_orders, src.order_reviews, src.buyers)
 
 
@@ -57,6 +60,7 @@ def delivered_of(src: Sources, located: bool = True) -> DataFrame:
 
 
 def delivered_cat_of(src: Sources, located: bool = True) -> DataFrame:
+    """Delivered orders with category labels; without ``located`` the buyer join is skipped."""
     if located:
         return m.delivered_cat_from_sources(
             src.shop_orders, src.order_reviews, src.buyers, src.order_lines, src.products, src.category_names
@@ -67,10 +71,12 @@ def delivered_cat_of(src: Sources, located: bool = True) -> DataFrame:
 
 
 def phases_of(src: Sources, keep_seconds: bool = False, located: bool = True) -> DataFrame:
+    """Per-order phase durations of the delivered orders."""
     return m.build_phases(delivered_of(src, located), keep_seconds=keep_seconds)
 
 
 def state_stats_of(src: Sources) -> DataFrame:
+    """Lazy state scorecard over the delivered orders."""
     return st.state_scorecard(delivered_of(src))
 
 
@@ -115,6 +121,7 @@ def build_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def excluded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows left out of the delivery analysis: canceled/unavailable or never delivered."""
     master = master_of(Sources.load(spark, data_dir))
     return excluded_filter(master).select(
         "order_id", "order_status", "order_purchase_timestamp",
@@ -132,47 +139,58 @@ def state_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_late_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States ranked by late percentage, worst first (rank 1), ties by state code."""
     return st.state_late_ranking(state_stats_of(Sources.load(spark, data_dir)))
 
 
 def top_states(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` states with the highest late percentage, with their scorecard columns."""
     return st.top_states(state_stats_of(Sources.load(spark, data_dir)), n)
 
 
 def worst_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the highest state late percentage (top of the map's colour scale)."""
     return st.worst_late_rate(state_stats_of(Sources.load(spark, data_dir)))
 
 
 def cohort_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean late % of remote northern vs core southern states, and their ratio."""
     return st.cohort_comparison(state_stats_of(Sources.load(spark, data_dir)))
 
 
 def cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two cohort means as labelled rows for a bar chart, rounded to 1 decimal."""
     return st.cohort_rows(st.cohort_comparison(state_stats_of(Sources.load(spark, data_dir))))
 
 
 def delivery_kpis(spark: SparkSession, data_dir: str, states=None, statuses=st.DELIVERY_STATUSES) -> DataFrame:
+    """Headline figures for a selection of states and delivery classes (default: everything)."""
     return st.delivery_kpis(delivered_of(Sources.load(spark, data_dir)), states, statuses)
 
 
 def delivery_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures computed per customer state."""
     return st.delivery_kpis_by_state(delivered_of(Sources.load(spark, data_dir)))
 
 
 def state_map_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State late percentages matched to outline features, with a severity band."""
     src = Sources.load(spark, data_dir)
     return st.state_map_data(state_stats_of(src), explode_features(src.state_shapes))
 
 
 def state_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders per (state, delivery class) pair that occurs."""
     return st.state_status_matrix(delivered_of(Sources.load(spark, data_dir)))
 
 
 def city_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share and mean score per state and normalised city (trimmed, lower case)."""
     return st.city_scorecard(delivered_of(Sources.load(spark, data_dir)))
 
 
 def monthly_late_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share, mean delay and mean score per purchase month ('yyyy-MM')."""
     return st.monthly_late_trend(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
@@ -180,54 +198,67 @@ def monthly_late_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, exact median and count of review scores per delivery class (three rows)."""
     return rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def overall_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review score of delivered orders and how many scores there are."""
     return rv.overall_review(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders per (class, score) pair, with the score as text."""
     return rv.score_distribution(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def review_by_delay_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per 2-day delay bin in (-30, 78], with bin midpoints and sizes."""
     return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.NOTEBOOK_BINS)
 
 
 def review_by_delay_bin_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per 3-day delay bin in (-40, 98] (the dashboard's bins)."""
     return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.DASHBOARD_BINS)
 
 
 def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2-day bin means with a robust LOWESS trend through them."""
     return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.NOTEBOOK_BINS)
 
 
 def review_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 3-day bin means with a robust LOWESS trend through them."""
     return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.DASHBOARD_BINS)
 
 
 def review_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score points Super Late orders lose against On Time orders."""
     return rv.review_gap(rv.review_by_status(spark, delivered_of(Sources.load(spark, data_dir), located=False)))
 
 
 def review_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of scores per delivery class: quartiles, whiskers, outliers."""
     return rv.review_box_stats(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def delay_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of days late and review score."""
     return rv.delay_score_correlation(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of days late."""
     return rv.delay_summary(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay percentiles (1 % to 99 %) with rank error at most 0.01 % of n."""
     return rv.approx_delay_quantiles(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders per delay bin (at most 80 shared bins) and delivery class."""
     return rv.delay_histogram(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
@@ -235,33 +266,40 @@ def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products have a category with an English translation."""
     src = Sources.load(spark, data_dir)
     return cat.translation_coverage(src.products, src.category_names)
 
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories used by products that have no translation, with product counts."""
     src = Sources.load(spark, data_dir)
     return cat.untranslated_categories(src.products, src.category_names)
 
 
 def translation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (source, English) category name pairs available for labelling."""
     return cat.translation_pairs(Sources.load(spark, data_dir).category_names)
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, how many got a known category label, and the number of labels."""
     return cat.category_coverage(delivered_cat_of(Sources.load(spark, data_dir), located=False))
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known category label: orders, late orders, mean score (2 dp), late % (1 dp)."""
     return cat.category_scorecard(delivered_cat_of(Sources.load(spark, data_dir)))
 
 
 def top_categories(spark: SparkSession, data_dir: str, n: int = 20, min_orders: int = 50) -> DataFrame:
+    """The ``n`` latest categories among those with at least ``min_orders`` orders."""
     stats = cat.category_scorecard(delivered_cat_of(Sources.load(spark, data_dir), located=False))
     return cat.top_categories(stats, n, min_orders)
 
 
 def state_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share and mean score per (state, category label)."""
     return cat.state_category_scorecard(delivered_cat_of(Sources.load(spark, data_dir)))
 
 
@@ -269,31 +307,38 @@ def state_category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phase_means(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
+    """Mean days in processing, warehouse and transit per delivery class, rounded."""
     phases = phases_of(Sources.load(spark, data_dir), keep_seconds=True, located=False)
     return ph.phase_means(spark, phases, digits)
 
 
 def phase_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phase means as nine (class, phase, days) rows for the stacked chart."""
     return ph.phase_long(phase_means(spark, data_dir))
 
 
 def phase_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extra days each phase adds for Super Late orders over On Time orders."""
     return ph.phase_deltas(phase_means(spark, data_dir, 2), 2)
 
 
 def dominant_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phase adding the most time to Super Late orders, with its action."""
     return ph.dominant_phase(ph.phase_deltas(phase_means(spark, data_dir, 2), 2))
 
 
 def dominant_phase_two(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse or transit as the main delay driver, from 1-decimal means."""
     return ph.dominant_phase_two(phase_means(spark, data_dir, 1))
 
 
 def phase_means_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean phase days per (state, delivery class)."""
     return ph.phase_means_by_state(phases_of(Sources.load(spark, data_dir), keep_seconds=True))
 
 
 def negative_phase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders whose stage timestamps run backwards (dropped from phases)."""
     return m.negative_phases(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
@@ -301,28 +346,33 @@ def negative_phase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = Sources.load(spark, data_dir)
-    return pr.table_shapes({name: src.table(name) for name in RAW_SCHEMAS})
+    """Rows (repeats included) and top-level columns of each raw table as stored."""
+    return pr.table_shapes({name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in RAW_SCHEMAS})
 
 
 def reviews_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders have one, two, three ... distinct reviews."""
     return pr.reviews_per_order(Sources.load(spark, data_dir).order_reviews)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and present counts for every column of the order master."""
     return pr.null_profile(master_of(Sources.load(spark, data_dir)))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct states, raw categories and cleaned category labels."""
     src = Sources.load(spark, data_dir)
     return pr.distinct_counts(delivered_of(src), src.products, delivered_cat_of(src))
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per non-null raw order status."""
     return pr.order_status_counts(Sources.load(spark, data_dir).shop_orders)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts through the cleaning steps, from raw reviews to valid phase rows."""
     src = Sources.load(spark, data_dir)
     delivered = delivered_of(src, located=False)
     return pr.cleaning_funnel(
@@ -335,28 +385,34 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer states a dashboard user can pick."""
     return pr.distinct_states(delivered_of(Sources.load(spark, data_dir)))
 
 
 def delivery_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders per delivery class (0 when none) and each class's share."""
     return pr.delivery_status_counts(spark, delivered_of(Sources.load(spark, data_dir), located=False))
 
 
 def duplicate_review_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review ids attached to more than one order."""
     return pr.duplicate_review_ids(Sources.load(spark, data_dir).order_reviews)
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews naming an order that is not in the orders table."""
     src = Sources.load(spark, data_dir)
     return pr.orphan_reviews(src.order_reviews, src.shop_orders)
 
 
 def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines naming an order that is not in the orders table."""
     src = Sources.load(spark, data_dir)
     return pr.orphan_order_lines(src.order_lines, src.shop_orders)
 
 
 def orders_without_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose customer_id has no buyer record."""
     src = Sources.load(spark, data_dir)
     return pr.orders_without_buyer(src.shop_orders, src.buyers)
 
@@ -377,9 +433,24 @@ def invalid_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct persons per state (HyperLogLog++, 1 % relative error)."""
     return pr.approx_distinct_buyers_by_state(Sources.load(spark, data_dir).buyers)
 
 
+# --- sellers and promises ---------------------------------------------------------
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: delivered orders, late share, handovers after the shipping deadline, mean score."""
+    src = Sources.load(spark, data_dir)
+    return se.seller_scorecard(src.order_lines, delivered_of(src, located=False))
+
+
+def promise_window_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late share, mean delay and mean score per promised delivery window in weeks."""
+    return se.promise_window_scorecard(delivered_of(Sources.load(spark, data_dir), located=False))
+
+
 # --- ingestion, marts and the dashboard report ----------------------------------------
 
 
@@ -400,6 +471,7 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored dashboard marts for one data folder."""
     return f"{output_root(spark, data_dir)}/marts"
 
 
@@ -430,10 +502,12 @@ def slice_report(
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder holding one stream's checkpoint and results."""
     return f"{output_root(spark, data_dir)}/streams/{name}"
 
 
 def _read_result(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    """A stream's stored result, or an empty table before its first batch."""
     if table_complete(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], empty_schema)
