@@ -71,3 +71,32 @@ def state_geo_join(state_stats: DataFrame, features: DataFrame) -> DataFrame:
 
 def with_selected(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
+
+
+def split_hot_key_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "left",
+    max_hot_keys: int = 64,
+) -> DataFrame:
+    """Join where ``right`` has at most one row per key and ``left`` may be skewed.
+
+    Keys holding more than ``1 / max_hot_keys`` of the left rows are "hot":
+    there can be at most ``max_hot_keys`` of them, so the right rows of hot
+    keys (at most one per key) form a table of proven size, which is
+    broadcast.  Hot left rows join against that broadcast without a shuffle;
+    all other rows take the ordinary shuffle join.  No task ever receives a
+    hot key's rows through a shuffle, whatever the session's adaptive
+    settings.  The key frequencies are one partially aggregated pass over the
+    key column; the hot-key threshold is a scalar subquery.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError("split_hot_key_join supports 'left' and 'inner' joins")
+    freq = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = freq.agg(F.sum("_n")).scalar()
+    hot = freq.where(F.col("_n") * F.lit(max_hot_keys) > total).select(key)
+    hot_right = right.join(F.broadcast(hot), key, "left_semi")
+    hot_rows = left.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_right), key, how)
+    cold_rows = left.join(F.broadcast(hot), key, "left_anti").join(right, key, how)
+    return hot_rows.unionByName(cold_rows)

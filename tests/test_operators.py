@@ -207,3 +207,22 @@ def test_lowess_trend_per_group(spark):
     out = lowess_trend(df, "x", "y", by=["g"]).collect()
     assert len(out) == 16
     assert all(abs(r.trend - r.y) < 1e-9 for r in out)
+
+
+def test_split_hot_key_join_matches_plain_join(spark):
+    from dispatchlens.operators.joins import split_hot_key_join
+    from tests.compare import assert_frames_match
+
+    # One key holds most rows; another key has no match; one row has a null key.
+    left = spark.createDataFrame(
+        [(i, "hot") for i in range(300)] + [(1000 + i, f"k{i % 7}") for i in range(50)]
+        + [(2000, "missing"), (2001, None)],
+        "id long, key string",
+    )
+    right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(7)], "key string, v string")
+    for how in ("left", "inner"):
+        got = split_hot_key_join(left, right, "key", how, max_hot_keys=4).select("id", "key", "v")
+        want = left.join(right, "key", how).select("id", "key", "v")
+        assert_frames_match(got.toPandas(), want.toPandas())
+    plan = split_hot_key_join(left, right, "key", "left", 4)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
