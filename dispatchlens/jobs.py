@@ -99,12 +99,13 @@ def build_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_delivered_cat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write delivered orders with category labels; check one row per delivered order.
 
-    The delivered table is stored first and the labels are attached to the
-    stored copy, so the grain check compares two stored tables instead of
+    The delivered orders are stored first (under this job's own name, so no
+    other job's output is touched) and the labels are attached to the stored
+    copy; the grain check then compares two stored tables instead of
     recomputing the delivered orders from the raw tables.
     """
     src = Sources.load(spark, data_dir)
-    delivered = _store(spark, delivered_of(src), data_dir, "delivered")
+    delivered = _store(spark, delivered_of(src), data_dir, "delivered_cat_base")
     stored = _store(
         spark,
         m.build_delivered_cat(delivered, src.order_lines, src.products, src.category_names),
