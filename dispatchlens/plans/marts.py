@@ -53,14 +53,23 @@ class Marts:
     rebuilt: bool
 
 
+# Order-level marts are sorted by the dashboard's selection columns within
+# each file, so Parquet row-group statistics let a selection of states and
+# classes skip most of every file.  The sort is local to each task: no
+# shuffle, and no task holds a whole (possibly huge) state.
+SELECTION_ORDER = ("customer_state", "delivery_status")
+
+
 def marts_from_delivered(delivered: DataFrame, src: Sources) -> dict[str, DataFrame]:
     """The four marts, derived from one delivered-orders table."""
     return {
-        "mart_orders": delivered.select(*MART_ORDER_COLUMNS),
+        "mart_orders": delivered.select(*MART_ORDER_COLUMNS).sortWithinPartitions(*SELECTION_ORDER),
         "mart_orders_cat": m.build_delivered_cat(
             delivered, src.order_lines, src.products, src.category_names
-        ).select(*MART_CAT_COLUMNS),
-        "mart_phases": m.build_phases(delivered).select(*MART_PHASE_COLUMNS),
+        ).select(*MART_CAT_COLUMNS).sortWithinPartitions(*SELECTION_ORDER),
+        "mart_phases": m.build_phases(delivered).select(*MART_PHASE_COLUMNS).sortWithinPartitions(
+            *SELECTION_ORDER
+        ),
         "mart_states": state_scorecard(delivered),
     }
 

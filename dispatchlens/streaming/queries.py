@@ -17,13 +17,18 @@ from dispatchlens.sources.schemas import RAW_SCHEMAS
 from dispatchlens.sources.sinks import write_table
 
 
+# Files per micro-batch: a backlog is processed as a series of bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def read_table_stream(
-    spark: SparkSession, table_path: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, table_path: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Stream the Parquet files of one raw table in arrival order.
 
     ``table_path`` may be a single Parquet file or a folder of part files;
-    files that appear later are picked up as new micro-batches.
+    files that appear later are picked up as new micro-batches, at most
+    ``max_files_per_trigger`` files per batch.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
