@@ -502,9 +502,15 @@ def slice_report(
 # --- streaming ------------------------------------------------------------------------
 
 
+# Version of each stream's stateful plan.  A checkpoint can only be resumed by
+# the plan that wrote it, so a changed query gets a new folder instead of
+# failing on incompatible state.
+STREAM_VERSIONS = {"status_counts": 1, "state_scorecard": 1, "earliest_review": 1}
+
+
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     """Folder holding one stream's checkpoint and results."""
-    return f"{output_root(spark, data_dir)}/streams/{name}"
+    return f"{output_root(spark, data_dir)}/streams/{name}_v{STREAM_VERSIONS[name]}"
 
 
 def _read_result(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
