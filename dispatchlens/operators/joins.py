@@ -73,30 +73,42 @@ def with_selected(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
 
 
-def split_hot_key_join(
+def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
+    salt_columns: Sequence[str],
     how: str = "left",
     max_hot_keys: int = 64,
+    buckets: int = 32,
 ) -> DataFrame:
-    """Join where ``right`` has at most one row per key and ``left`` may be skewed.
-
-    Keys holding more than ``1 / max_hot_keys`` of the left rows are "hot":
-    there can be at most ``max_hot_keys`` of them, so the right rows of hot
-    keys (at most one per key) form a table of proven size, which is
-    broadcast.  Hot left rows join against that broadcast without a shuffle;
-    all other rows take the ordinary shuffle join.  No task ever receives a
-    hot key's rows through a shuffle, whatever the session's adaptive
-    settings.  The key frequencies are one partially aggregated pass over the
-    key column; the hot-key threshold is a scalar subquery.
+    """Equi-join where ``right`` has at most one row per key and ``left`` may be skewed.
+
+    The ``max_hot_keys`` most frequent left keys (a bounded top-k of a
+    partially aggregated key count) are spread over ``buckets`` salt values
+    taken from a hash of ``salt_columns``, so no single task receives all
+    rows of a hot key; the right rows of those keys (at most
+    ``max_hot_keys``) are replicated once per salt value.  Every other key
+    keeps salt 0.  The salt is a deterministic function of each row, so a
+    retried task reproduces the same shuffle output.  One shuffle join, and
+    the result is exactly the plain join.
     """
     if how not in ("left", "inner"):
-        raise ValueError("split_hot_key_join supports 'left' and 'inner' joins")
+        raise ValueError("salted_join supports 'left' and 'inner' joins")
     freq = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = freq.agg(F.sum("_n")).scalar()
-    hot = freq.where(F.col("_n") * F.lit(max_hot_keys) > total).select(key)
-    hot_right = right.join(F.broadcast(hot), key, "left_semi")
-    hot_rows = left.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_right), key, how)
-    cold_rows = left.join(F.broadcast(hot), key, "left_anti").join(right, key, how)
-    return hot_rows.unionByName(cold_rows)
+    hot = (
+        freq.orderBy(F.desc("_n"), F.asc(key))
+        .limit(max_hot_keys)
+        .select(key, F.lit(True).alias("_hot"))
+    )
+    salted_left = left.join(F.broadcast(hot), key, "left").select(
+        *[F.col(c) for c in left.columns],
+        F.when(F.col("_hot"), F.pmod(F.hash(*salt_columns), F.lit(buckets))).otherwise(F.lit(0)).alias("_salt"),
+    )
+    salted_right = right.join(F.broadcast(hot), key, "left").select(
+        *[F.col(c) for c in right.columns],
+        F.explode(
+            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("_salt"),
+    )
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

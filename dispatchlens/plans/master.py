@@ -27,7 +27,7 @@ from dispatchlens.functions.labels import PHASE_COLUMNS, category_label
 from dispatchlens.functions.timestamps import elapsed_seconds, parse_timestamp
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_filter, drop_incomplete, valid_phase_filter
-from dispatchlens.operators.joins import split_hot_key_join, translate_categories
+from dispatchlens.operators.joins import salted_join, translate_categories
 
 ORDER_TIMESTAMPS = (
     "order_purchase_timestamp",
@@ -157,10 +157,10 @@ def order_categories(order_lines: DataFrame, products: DataFrame, category_names
     ).select("product_id", "product_category_name_english")
     lines = order_lines.select("order_id", "order_item_id", "product_id")
     first = F.min(F.struct("order_item_id", "product_id", "product_category_name_english"))
-    # A single product can hold a large share of all lines: split hot products
-    # off into a broadcast join instead of sending them through one task.
+    # A single product can hold a large share of all lines: its lines are
+    # salted over several tasks instead of all landing in one.
     return (
-        split_hot_key_join(lines, catalogue, "product_id", "left")
+        salted_join(lines, catalogue, "product_id", ["order_id", "order_item_id"], "left")
         .groupBy("order_id")
         .agg(first.alias("l"))
         .select("order_id", "l.product_id", "l.product_category_name_english")

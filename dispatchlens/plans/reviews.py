@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.delivery import DELIVERY_STATUSES
@@ -142,24 +142,33 @@ def delay_histogram(delivered: DataFrame, max_bins: int = 80) -> DataFrame:
     """Orders per delay bin and class; all classes share the same bins.
 
     The bins start at the smallest delay and have width
-    ``ceil((max - min + 1) / max_bins)``, closed on the left.  The range is
-    read once through a scalar subquery, so no row leaves its partition
-    until the (bin, class) aggregate.
+    ``ceil((max - min + 1) / max_bins)``, closed on the left.  The orders are
+    first counted per (whole-day delay, class): at most three rows per day of
+    the delay range, however many orders there are.  The range and the bins
+    are then taken from that small table (the range through a window over
+    it), so the order pipeline runs once.
     """
-    known = delivered.where(F.col("delivery_delay_days").isNotNull())
-    rng = known.agg(
-        F.min("delivery_delay_days").alias("lo"), F.max("delivery_delay_days").alias("hi")
+    counts = (
+        delivered.where(F.col("delivery_delay_days").isNotNull())
+        .groupBy("delivery_delay_days", "delivery_status")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    everything = Window.partitionBy()
+    lo = F.min("delivery_delay_days").over(everything)
+    hi = F.max("delivery_delay_days").over(everything)
+    width = F.floor((hi - lo + F.lit(max_bins)) / F.lit(max_bins)).cast("bigint")
+    binned = counts.select(
+        "delivery_status",
+        "_n",
+        width.alias("_width"),
+        (lo + F.floor((F.col("delivery_delay_days") - lo) / width) * width).cast("bigint").alias("bin_start"),
     )
-    lo = rng.select("lo").scalar()
-    width = rng.select(F.expr(f"(hi - lo + {max_bins}) div {max_bins}")).scalar()
-    start = lo + F.floor((F.col("delivery_delay_days") - lo) / width) * width
     return (
-        known.withColumn("bin_start", start.cast("bigint"))
-        .groupBy("bin_start", "delivery_status")
-        .agg(F.count(F.lit(1)).alias("n_orders"))
+        binned.groupBy("bin_start", "_width", "delivery_status")
+        .agg(F.sum("_n").cast("bigint").alias("n_orders"))
         .select(
             "bin_start",
-            (F.col("bin_start") + width).cast("bigint").alias("bin_end"),
+            (F.col("bin_start") + F.col("_width")).cast("bigint").alias("bin_end"),
             "delivery_status",
             "n_orders",
         )

@@ -209,8 +209,8 @@ def test_lowess_trend_per_group(spark):
     assert all(abs(r.trend - r.y) < 1e-9 for r in out)
 
 
-def test_split_hot_key_join_matches_plain_join(spark):
-    from dispatchlens.operators.joins import split_hot_key_join
+def test_salted_join_matches_plain_join(spark):
+    from dispatchlens.operators.joins import salted_join
     from tests.compare import assert_frames_match
 
     # One key holds most rows; another key has no match; one row has a null key.
@@ -221,8 +221,8 @@ def test_split_hot_key_join_matches_plain_join(spark):
     )
     right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(7)], "key string, v string")
     for how in ("left", "inner"):
-        got = split_hot_key_join(left, right, "key", how, max_hot_keys=4).select("id", "key", "v")
+        got = salted_join(left, right, "key", ["id"], how, max_hot_keys=2, buckets=5).select("id", "key", "v")
         want = left.join(right, "key", how).select("id", "key", "v")
         assert_frames_match(got.toPandas(), want.toPandas())
-    plan = split_hot_key_join(left, right, "key", "left", 4)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    salted = salted_join(left, right, "key", ["id"], "left", max_hot_keys=2, buckets=5)
+    assert salted.columns == ["key", "id", "v"]
