@@ -452,6 +452,12 @@ def promise_window_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.promise_window_scorecard(delivered_of(Sources.load(spark, data_dir), located=False))
 
 
+def freight_by_delivery_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean freight and price per order, and the freight share of the total paid, per delivery class."""
+    src = Sources.load(spark, data_dir)
+    return se.freight_by_delivery_class(spark, src.order_lines, delivered_of(src, located=False))
+
+
 # --- ingestion, marts and the dashboard report ----------------------------------------
 
 

@@ -8,16 +8,20 @@ deadline was late on the seller's side, whatever happened in transit.
 ``promise_window_scorecard`` groups orders by how long the promised
 delivery window was, to show whether long promises are kept more often than
 short ones.
+
+``freight_by_delivery_class`` compares what buyers paid for shipping across
+the delivery classes, to show whether paid freight buys punctuality.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.delivery import SECONDS_PER_DAY, is_late
 from dispatchlens.functions.numeric import percentage
 from dispatchlens.functions.timestamps import elapsed_seconds, parse_timestamp
+from dispatchlens.operators.joins import complete_statuses
 from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 from dispatchlens.plans.master import sql_seconds, sql_timestamp
 from dispatchlens.plans.states import sql_pct
@@ -110,6 +114,48 @@ def promise_window_scorecard(delivered: DataFrame) -> DataFrame:
     )
 
 
+def order_payments(order_lines: DataFrame) -> DataFrame:
+    """Per order: number of distinct lines, total item price and total freight.
+
+    Identical repeated lines count once.  The lines are hash-partitioned on
+    ``order_id`` once; both reductions (per line, then per order) run on that
+    partitioning, and so does a following join on ``order_id``.
+    """
+    lines = order_lines.select("order_id", "order_item_id", "price", "freight_value").repartition("order_id")
+    per_line = lines.groupBy("order_id", "order_item_id").agg(
+        F.first("price").alias("price"), F.first("freight_value").alias("freight_value")
+    )
+    return per_line.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("price").alias("order_price"),
+        F.sum("freight_value").alias("order_freight"),
+    )
+
+
+def freight_by_delivery_class(spark: SparkSession, order_lines: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per delivery class: orders with lines, mean freight and price per order, freight share.
+
+    ``freight_share`` is total freight / (total price + total freight) * 100
+    over the class.  Always three rows; a class without orders has 0 orders
+    and null measures.  Unrounded.
+    """
+    paid = delivered.select("order_id", "delivery_status").join(order_payments(order_lines), "order_id", "inner")
+    stats = paid.groupBy("delivery_status").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.avg("order_freight").alias("avg_freight"),
+        F.avg("order_price").alias("avg_price"),
+        F.sum("order_freight").alias("_freight"),
+        F.sum("order_price").alias("_price"),
+    )
+    return complete_statuses(spark, stats).select(
+        "delivery_status",
+        F.coalesce("n_orders", F.lit(0).cast("bigint")).alias("n_orders"),
+        "avg_freight",
+        "avg_price",
+        percentage("_freight", F.col("_price") + F.col("_freight")).alias("freight_share"),
+    )
+
+
 # --- Reference SQL (DuckDB) ------------------------------------------------------
 
 SELLER_SCORECARD_SQL = f"""WITH {_DELIVERED},
@@ -138,3 +184,18 @@ SELECT promise_week, promise_week * 7 AS min_promised_days, count(*) AS total_or
        {sql_pct("count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late'))", 'count(*)')} AS pct_late,
        avg(delivery_delay_days) AS avg_delay_days, avg(review_score) AS avg_review
 FROM w WHERE promise_week IS NOT NULL GROUP BY promise_week"""
+
+FREIGHT_BY_DELIVERY_CLASS_SQL = f"""WITH {_DELIVERED},
+lines AS (SELECT DISTINCT order_id, order_item_id, price, freight_value FROM order_lines),
+paid AS (
+  SELECT d.delivery_status, sum(l.price) AS order_price, sum(l.freight_value) AS order_freight
+  FROM lines l JOIN delivered d ON d.order_id = l.order_id
+  GROUP BY d.order_id, d.delivery_status),
+agg AS (
+  SELECT delivery_status, count(*) AS n_orders, avg(order_freight) AS avg_freight, avg(order_price) AS avg_price,
+         sum(order_freight) AS f, sum(order_price) AS p
+  FROM paid GROUP BY delivery_status)
+SELECT st.delivery_status, coalesce(a.n_orders, 0) AS n_orders, a.avg_freight, a.avg_price,
+       {sql_pct('a.f', 'a.p + a.f')} AS freight_share
+FROM (VALUES ('On Time', 1), ('Late', 2), ('Super Late', 3)) AS st(delivery_status, status_rank)
+LEFT JOIN agg a ON a.delivery_status = st.delivery_status"""
