@@ -199,7 +199,7 @@ def _bins_sql(lo: int, hi: int, width: int) -> str:
   SELECT CAST(ceil((delivery_delay_days - ({lo})) / {float(width)}) - 1 AS INTEGER) AS delay_bin, review_score
   FROM delivered
   WHERE review_score IS NOT NULL AND delivery_delay_days > {lo} AND delivery_delay_days <= {hi})
-SELECT delay_bin, delay_bin * {float(width)} + ({lo}) + {width / 2.0} AS delay_midpoint,
+SELECT delay_bin, CAST(delay_bin AS DOUBLE) * {float(width)} + ({lo}) + {width / 2.0} AS delay_midpoint,
        avg(review_score) AS avg_review, count(*) AS n_orders
 FROM b GROUP BY delay_bin"""
 
