@@ -12,10 +12,10 @@ def round_half_even(x: Column | str, digits: int) -> Column:
     """Round a double to ``digits`` decimals, ties to even, never -0.0.
 
     Scales by 10^digits, rounds to the nearest integer with ties to even
-    (``rint``) and scales back, so 4.125 gives 4.12 and 0.545 gives 0.55 at two
-    decimals: the tie is decided on the scaled double, as the report's figures
-    have always been computed.  Spark's ``round``/``bround`` decide it on the
-    exact decimal instead and disagree on such values.
+    (``rint``) and scales back, so the tie is decided on the scaled double:
+    4.125 gives 4.12 and 0.545 gives 0.55 at two decimals (0.545 * 100 is
+    54.50000000000001).  Spark's ``round``/``bround`` decide it on the exact
+    decimal value instead and give different answers for such inputs.
     """
     scale = float(10 ** digits)
     r = F.rint(_col(x) * F.lit(scale)) / F.lit(scale)

@@ -215,22 +215,22 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_by_delay_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per 2-day delay bin in (-30, 78], with bin midpoints and sizes."""
-    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.NOTEBOOK_BINS)
+    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.TWO_DAY_BINS)
 
 
 def review_by_delay_bin_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score per 3-day delay bin in (-40, 98] (the dashboard's bins)."""
-    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.DASHBOARD_BINS)
+    return rv.review_by_delay_bin(delivered_of(Sources.load(spark, data_dir), located=False), rv.THREE_DAY_BINS)
 
 
 def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2-day bin means with a robust LOWESS trend through them."""
-    return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.NOTEBOOK_BINS)
+    return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.TWO_DAY_BINS)
 
 
 def review_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 3-day bin means with a robust LOWESS trend through them."""
-    return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.DASHBOARD_BINS)
+    return rv.review_trend(delivered_of(Sources.load(spark, data_dir), located=False), rv.THREE_DAY_BINS)
 
 
 def review_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def slice_report(
             F.concat_ws("|", "delivery_status", "score_label"), ["n_orders"],
         ),
         melt(
-            rv.review_trend(sel, rv.DASHBOARD_BINS), "delay_bins", F.col("delay_bin"),
+            rv.review_trend(sel, rv.THREE_DAY_BINS), "delay_bins", F.col("delay_bin"),
             ["delay_midpoint", "avg_review", "n_orders", "trend"],
         ),
         melt(

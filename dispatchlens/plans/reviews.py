@@ -20,9 +20,10 @@ from dispatchlens.operators.lowess import lowess_trend
 from dispatchlens.operators.stats import box_stats, describe_column, pearson
 from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 
-# Delay bins of the review chart: (lo, hi, width), bins closed on the right.
-NOTEBOOK_BINS = (-30, 78, 2)
-DASHBOARD_BINS = (-40, 98, 3)
+# Delay bins of the review charts: (lo, hi, width), bins closed on the right.
+# The standard chart uses 2-day bins, the dashboard 3-day bins.
+TWO_DAY_BINS = (-30, 78, 2)
+THREE_DAY_BINS = (-40, 98, 3)
 
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -68,7 +69,7 @@ def score_distribution(delivered: DataFrame) -> DataFrame:
     )
 
 
-def review_by_delay_bin(delivered: DataFrame, bins: Sequence[int] = NOTEBOOK_BINS) -> DataFrame:
+def review_by_delay_bin(delivered: DataFrame, bins: Sequence[int] = TWO_DAY_BINS) -> DataFrame:
     """Mean score and order count per non-empty delay bin, with the bin's midpoint."""
     lo, hi, width = bins
     return (
@@ -87,7 +88,7 @@ def review_by_delay_bin(delivered: DataFrame, bins: Sequence[int] = NOTEBOOK_BIN
     )
 
 
-def review_trend(delivered: DataFrame, bins: Sequence[int] = NOTEBOOK_BINS) -> DataFrame:
+def review_trend(delivered: DataFrame, bins: Sequence[int] = TWO_DAY_BINS) -> DataFrame:
     """The delay-bin means with a robust LOWESS trend through them."""
     points = review_by_delay_bin(delivered, bins)
     return lowess_trend(points, "delay_midpoint", "avg_review").select(
@@ -204,9 +205,9 @@ SELECT delay_bin, CAST(delay_bin AS DOUBLE) * {float(width)} + ({lo}) + {width /
 FROM b GROUP BY delay_bin"""
 
 
-REVIEW_BY_DELAY_BIN_SQL = _bins_sql(*NOTEBOOK_BINS)
+REVIEW_BY_DELAY_BIN_SQL = _bins_sql(*TWO_DAY_BINS)
 
-REVIEW_BY_DELAY_BIN_WIDE_SQL = _bins_sql(*DASHBOARD_BINS)
+REVIEW_BY_DELAY_BIN_WIDE_SQL = _bins_sql(*THREE_DAY_BINS)
 
 REVIEW_GAP_SQL = f"""WITH {_DELIVERED}, a AS (
   SELECT avg(review_score) FILTER (WHERE delivery_status = 'On Time') AS on_time_avg,
