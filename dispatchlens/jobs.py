@@ -477,19 +477,19 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
-def mart_dir(spark: SparkSession, data_dir: str) -> str:
+def _mart_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored dashboard marts for one data folder."""
     return f"{output_root(spark, data_dir)}/marts"
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four dashboard marts and return their row counts as read back."""
-    return mt.export_marts(spark, Sources.load(spark, data_dir), mart_dir(spark, data_dir))
+    return mt.export_marts(spark, Sources.load(spark, data_dir), _mart_dir(spark, data_dir))
 
 
 def load_or_rebuild_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-level category mart: stored if all marts exist, else rebuilt."""
-    return mt.load_marts(spark, mart_dir(spark, data_dir), Sources.load(spark, data_dir)).orders_cat
+    return mt.load_marts(spark, _mart_dir(spark, data_dir), Sources.load(spark, data_dir)).orders_cat
 
 
 def slice_report(
@@ -501,7 +501,7 @@ def slice_report(
     top_n: int = 20,
 ) -> DataFrame:
     """Every dashboard section for one selection, as (section, key, metric, value)."""
-    marts = mt.load_marts(spark, mart_dir(spark, data_dir), Sources.load(spark, data_dir))
+    marts = mt.load_marts(spark, _mart_dir(spark, data_dir), Sources.load(spark, data_dir))
     return rp.slice_report(spark, marts.orders_cat, marts.phases, states, statuses, min_orders, top_n)
 
 
