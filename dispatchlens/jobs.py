@@ -27,6 +27,7 @@ from dispatchlens.session import output_root
 from dispatchlens.sources.geo import explode_features
 from dispatchlens.sources.raw import Sources
 from dispatchlens.sources.schemas import RAW_SCHEMAS
+from dispatchlens import refresh
 from dispatchlens import streaming as sm
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.sources.sinks import path_exists, table_complete, write_table
@@ -505,6 +506,11 @@ def slice_report(
     return rp.slice_report(spark, marts.orders_cat, marts.phases, states, statuses, min_orders, top_n)
 
 
+def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every report in one batch run from shared stored base tables; return row counts."""
+    return refresh.refresh_reports(spark, data_dir, out_dir)
+
+
 # --- streaming ------------------------------------------------------------------------
 
 

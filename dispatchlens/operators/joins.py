@@ -69,10 +69,6 @@ def state_geo_join(state_stats: DataFrame, features: DataFrame) -> DataFrame:
     return state_stats.join(f, state_stats["customer_state"] == f["state_key"], "inner")
 
 
-def with_selected(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
 def salted_join(
     left: DataFrame,
     right: DataFrame,
