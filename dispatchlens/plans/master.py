@@ -155,7 +155,9 @@ def order_categories(order_lines: DataFrame, products: DataFrame, category_names
     catalogue = translate_categories(
         products.select("product_id", "product_category_name"), category_names
     ).select("product_id", "product_category_name_english")
-    lines = order_lines.select("order_id", "order_item_id", "product_id")
+    # Identical repeated lines are collapsed first (map-side, before any
+    # shuffle), so a large group of copies never reaches one task.
+    lines = order_lines.select("order_id", "order_item_id", "product_id").distinct()
     first = F.min(F.struct("order_item_id", "product_id", "product_category_name_english"))
     # A single product can hold a large share of all lines: its lines are
     # salted over several tasks instead of all landing in one.

@@ -154,20 +154,22 @@ def duplicate_review_ids(order_reviews: DataFrame) -> DataFrame:
 
 def orphan_reviews(order_reviews: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Distinct reviews whose order is not in the orders table."""
+    # Copies are collapsed (map-side) before the anti join shuffles the reviews.
     return (
         order_reviews.select("review_id", "order_id", "review_score")
-        .join(shop_orders.select("order_id"), "order_id", "left_anti")
         .dropDuplicates(["review_id", "order_id"])
+        .join(shop_orders.select("order_id").distinct(), "order_id", "left_anti")
         .select("review_id", "order_id", "review_score")
     )
 
 
 def orphan_order_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Distinct order lines whose order is not in the orders table."""
+    # Copies are collapsed (map-side) before the anti join shuffles the lines.
     return (
         order_lines.select("order_id", "order_item_id", "product_id", "price")
-        .join(shop_orders.select("order_id"), "order_id", "left_anti")
         .dropDuplicates(["order_id", "order_item_id"])
+        .join(shop_orders.select("order_id").distinct(), "order_id", "left_anti")
     )
 
 
@@ -176,7 +178,7 @@ def orders_without_buyer(shop_orders: DataFrame, buyers: DataFrame) -> DataFrame
     return (
         distinct_orders(shop_orders)
         .select("order_id", "customer_id", "order_status")
-        .join(buyers.select("customer_id"), "customer_id", "left_anti")
+        .join(buyers.select("customer_id").distinct(), "customer_id", "left_anti")
         .select("order_id", "customer_id", "order_status")
     )
 

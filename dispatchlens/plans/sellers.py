@@ -30,26 +30,21 @@ from dispatchlens.plans.states import sql_pct
 def seller_orders(order_lines: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per (seller, delivered order) with the seller's earliest deadline.
 
-    The lines are joined to the delivered orders on ``order_id`` first; the
-    per-(seller, order) reduction then runs on the join's ``order_id``
-    partitioning without another exchange.
+    The lines are first reduced per (order, seller) with a map-side partial
+    aggregate, so repeated copies of a line never travel together to one
+    task; the much smaller result is then joined to the delivered orders.
     """
-    lines = order_lines.select(
-        "order_id", "seller_id", parse_timestamp("shipping_limit_date").alias("deadline")
+    deadlines = (
+        order_lines.groupBy("order_id", "seller_id")
+        .agg(F.min(parse_timestamp("shipping_limit_date")).alias("deadline"))
     )
     orders = delivered.select(
-        "order_id", "order_delivered_carrier_date", "delivery_status", "review_score"
-    )
-    return (
-        lines.join(orders, "order_id", "inner")
-        .groupBy("seller_id", "order_id")
-        .agg(
-            F.min("deadline").alias("deadline"),
-            F.first("order_delivered_carrier_date").alias("handover"),
-            F.first("delivery_status").alias("delivery_status"),
-            F.first("review_score").alias("review_score"),
-        )
+        "order_id",
+        F.col("order_delivered_carrier_date").alias("handover"),
+        "delivery_status",
+        "review_score",
     )
+    return deadlines.join(orders, "order_id", "inner")
 
 
 def seller_scorecard(order_lines: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -117,12 +112,12 @@ def promise_window_scorecard(delivered: DataFrame) -> DataFrame:
 def order_payments(order_lines: DataFrame) -> DataFrame:
     """Per order: number of distinct lines, total item price and total freight.
 
-    Identical repeated lines count once.  The lines are hash-partitioned on
-    ``order_id`` once; both reductions (per line, then per order) run on that
-    partitioning, and so does a following join on ``order_id``.
+    Identical repeated lines count once.  Both steps are aggregates with a
+    map-side partial stage, so a large group of repeated lines is collapsed
+    before it is shuffled; the result comes out partitioned on ``order_id``
+    for the join with the delivered orders.
     """
-    lines = order_lines.select("order_id", "order_item_id", "price", "freight_value").repartition("order_id")
-    per_line = lines.groupBy("order_id", "order_item_id").agg(
+    per_line = order_lines.groupBy("order_id", "order_item_id").agg(
         F.first("price").alias("price"), F.first("freight_value").alias("freight_value")
     )
     return per_line.groupBy("order_id").agg(

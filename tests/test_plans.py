@@ -65,3 +65,40 @@ def test_order_level_builds_have_no_window(spark):
     plan = plan_of(cat)
     assert "Window" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+# Tables whose rows may repeat (identical copies, many rows per key).
+REPEATING = ("shop_orders", "order_reviews", "buyers", "order_lines")
+
+COPY_SAFE_JOBS = [
+    jobs.build_delivered, jobs.state_late_ranking, jobs.category_scorecard, jobs.state_category_scorecard,
+    jobs.seller_scorecard, jobs.freight_by_delivery_class, jobs.orphan_reviews, jobs.orphan_order_lines,
+    jobs.orders_without_buyer, jobs.reviews_per_order, jobs.duplicate_review_ids, jobs.order_status_counts,
+    jobs.phase_means, jobs.review_by_status,
+]
+
+
+def _ancestors(lines: list[str], i: int):
+    depth = len(lines[i]) - len(lines[i].lstrip(" :+-"))
+    for j in range(i - 1, -1, -1):
+        d = len(lines[j]) - len(lines[j].lstrip(" :+-"))
+        if d < depth:
+            depth = d
+            yield lines[j].lstrip(" :+-")
+
+
+@pytest.mark.parametrize("job", COPY_SAFE_JOBS, ids=[j.__name__ for j in COPY_SAFE_JOBS])
+def test_repeated_rows_are_collapsed_before_any_shuffle(spark, job):
+    """Every scan of a table with repeats reaches a partial aggregate before a hash shuffle."""
+    df = job(spark, table_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = df._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scans = [i for i, l in enumerate(lines) if "FileScan parquet" in l and any(f"/{t}.parquet" in l for t in REPEATING)]
+    for i in scans:
+        for node in _ancestors(lines, i):
+            if node.startswith(("HashAggregate", "SortAggregate", "ObjectHashAggregate", "BroadcastExchange")):
+                break
+            assert not node.startswith("Exchange hashpartitioning"), lines[i]
