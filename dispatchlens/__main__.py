@@ -11,8 +11,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
+if not __package__:
+    # Run as a script (spark-submit dispatchlens/__main__.py): make the package importable.
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from pyspark.sql import SparkSession
 
 from dispatchlens import jobs
