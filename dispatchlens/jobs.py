@@ -463,13 +463,18 @@ def freight_by_delivery_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write typed, deduplicated tables and quarantined raw rows; report the counts."""
+    """Write typed, deduplicated tables and quarantined raw rows; report the counts.
+
+    The typed tables are written as ``<table>.parquet`` folders under
+    ``ingest/typed``, so that folder is itself a data folder every job can
+    read (see :func:`typed_dir`).
+    """
     src = Sources.load(spark, data_dir)
     root = f"{output_root(spark, data_dir)}/ingest"
     summary = None
     for name in RAW_SCHEMAS:
         raw = src.table(name)
-        typed_path = f"{root}/typed/{name}"
+        typed_path = f"{root}/typed/{name}.parquet"
         bad_path = f"{root}/quarantine/{name}"
         write_table(ing.typed_table(name, raw), typed_path)
         write_table(ing.quarantine_rows(name, raw), bad_path)
@@ -478,6 +483,11 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def typed_dir(spark: SparkSession, data_dir: str) -> str:
+    """The folder of typed tables written by :func:`ingest_sources` for ``data_dir``."""
+    return f"{output_root(spark, data_dir)}/ingest/typed"
+
+
 def _mart_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored dashboard marts for one data folder."""
     return f"{output_root(spark, data_dir)}/marts"

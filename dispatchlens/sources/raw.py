@@ -12,20 +12,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dispatchlens.sources.schemas import RAW_SCHEMAS
+from dispatchlens.sources.schemas import RAW_SCHEMAS, timestamp_columns
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def bind_declared(stored: DataFrame, name: str) -> DataFrame:
+    """Bind a table as stored (batch or stream) to its declared schema by column name.
+
+    Columns are selected by name, so column order and extra columns in the
+    files do not matter and a missing column reads as null.  Timestamp
+    columns may be stored as text (the raw exports) or as timestamps (the
+    typed tables written by ingestion); stored timestamps are rendered as the
+    same ``yyyy-MM-dd HH:mm:ss`` wall-clock text through a plain string cast,
+    which for ``timestamp_ntz`` involves no time zone, so every job runs
+    unchanged on either.  Other columns stored with another type are cast,
+    and values that do not convert become null.
+    """
+    stored_types = {f.name: f.dataType for f in stored.schema.fields}
+    timestamps = set(timestamp_columns(RAW_SCHEMAS[name]))
+    cols = []
+    for field in RAW_SCHEMAS[name].fields:
+        kind = stored_types.get(field.name)
+        c = F.col(f"`{field.name}`")
+        if kind is None:
+            c = F.lit(None).cast(field.dataType)
+        elif kind == field.dataType:
+            pass
+        elif field.name in timestamps and isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
+            c = F.substring(c.cast("string"), 1, 19)
+        else:
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
+    return stored.select(*cols)
+
+
 def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema, bound by column name.
+    """Read one raw table, bound to its declared schema by column name.
 
-    Parquet resolves a supplied schema by name, so column order in the file
-    does not matter and only the declared columns are scanned.
+    Only the columns a plan uses are scanned.  See :func:`bind_declared` for
+    how stored types are reconciled with the declared ones.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return bind_declared(spark.read.parquet(table_path(data_dir, name)), name)
 
 
 def read_csv_table(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_predicate
 from dispatchlens.plans.master import ORDER_TIMESTAMPS, add_delay, distinct_buyers, sql_timestamp
 from dispatchlens.plans.states import STATE_SCORECARD_SQL
+from dispatchlens.sources.raw import bind_declared
 from dispatchlens.sources.schemas import RAW_SCHEMAS
 from dispatchlens.sources.sinks import write_table
 
@@ -24,16 +26,23 @@ MAX_FILES_PER_TRIGGER = 1000
 def read_table_stream(
     spark: SparkSession, table_path: str, name: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Stream the Parquet files of one raw table in arrival order.
+    """Stream the Parquet files of one table in arrival order, bound to its declared schema.
 
     ``table_path`` may be a single Parquet file or a folder of part files;
     files that appear later are picked up as new micro-batches, at most
-    ``max_files_per_trigger`` files per batch.
+    ``max_files_per_trigger`` files per batch.  The stream takes the schema
+    the files are stored with (raw text or typed timestamps), or the
+    declared raw schema while no file exists yet.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS[name])
+    pattern = table_path.rstrip("/") + "*"
+    try:
+        schema = spark.read.parquet(pattern).schema
+    except AnalysisException:
+        schema = RAW_SCHEMAS[name]
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path.rstrip("/") + "*")
+    return bind_declared(reader.parquet(pattern), name)
 
 
 def _overwrite_snapshot(path: str):
