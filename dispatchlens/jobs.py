@@ -419,6 +419,7 @@ def orders_without_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.orders_without_buyer(src.shop_orders, src.buyers)
 
 
+# Raw tables holding timestamp text.
 QUARANTINED_TABLES = ("shop_orders", "order_reviews", "order_lines")
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Order statuses that never count as delivered, whatever their dates say.
 EXCLUDED_STATUSES = ("canceled", "unavailable")
 
 

@@ -29,6 +29,7 @@ from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_filter, drop_incomplete, valid_phase_filter
 from dispatchlens.operators.joins import salted_join, translate_categories
 
+# The five stage timestamps of an order, in stage order.
 ORDER_TIMESTAMPS = (
     "order_purchase_timestamp",
     "order_approved_at",
@@ -51,6 +52,7 @@ DELIVERED_COLUMNS = (*MASTER_COLUMNS, "delivery_delay_days", "delivery_status")
 
 DELIVERED_CAT_COLUMNS = (*DELIVERED_COLUMNS, "product_id", "product_category_name_english")
 
+# Stage timestamps that bound the three fulfilment phases.
 PHASE_TIMESTAMPS = (
     "order_purchase_timestamp",
     "order_approved_at",
@@ -229,6 +231,7 @@ def phase_seconds(delivered: DataFrame) -> DataFrame:
     )
 
 
+# Whole-second phase lengths, in phase order.
 SECONDS_COLUMNS = ("processing_seconds", "warehouse_seconds", "transit_seconds")
 
 

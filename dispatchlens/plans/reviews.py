@@ -25,6 +25,7 @@ from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 TWO_DAY_BINS = (-30, 78, 2)
 THREE_DAY_BINS = (-40, 98, 3)
 
+# Percentiles reported by the approximate delay quantiles.
 QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 

@@ -23,6 +23,7 @@ from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 REMOTE_STATES = ("AM", "RR", "AC", "AP", "RO", "PA", "TO", "MA")
 CORE_STATES = ("SP", "RJ", "MG", "PR", "RS", "SC")
 
+# Output columns of the state scorecard.
 STATE_SCORECARD_COLUMNS = (
     "customer_state", "total_orders", "late_orders", "avg_delay_days", "avg_review", "pct_late",
 )
