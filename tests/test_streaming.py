@@ -50,10 +50,15 @@ def test_state_scorecard_stream_equals_batch(spark, tmp_path):
     orders = read_raw_table(spark, data, "shop_orders")
     reviews = read_raw_table(spark, data, "order_reviews")
     buyers = read_raw_table(spark, data, "buyers")
-    src = str(tmp_path / "orders")
-    split_into_files(spark, orders, src, 3)
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     first = earliest_review(reviews).select("order_id", "review_score")
+    # The first run sees the early half of the rows; after a stop the rest
+    # arrives (with copies of rows already counted) and a second run resumes.
+    src = str(tmp_path / "orders")
+    early = orders.limit(1500)
+    split_into_files(spark, early, src, 2)
+    state_scorecard_stream(read_table_stream(spark, src, "shop_orders", 1), first, buyers, ck, out).awaitTermination()
+    split_into_files(spark, orders, src, 2)
     state_scorecard_stream(read_table_stream(spark, src, "shop_orders", 1), first, buyers, ck, out).awaitTermination()
     expected = st.state_scorecard(m.build_delivered(m.build_master(orders, reviews, buyers)))
     assert_frames_match(spark.read.parquet(out).toPandas(), expected.toPandas())
