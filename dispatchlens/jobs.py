@@ -365,7 +365,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct states, raw categories and cleaned category labels."""
     src = Sources.load(spark, data_dir)
-    return pr.distinct_counts(delivered_of(src), src.products, delivered_cat_of(src))
+    return pr.distinct_counts(delivered_cat_of(src), src.products)
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,14 +376,7 @@ def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts through the cleaning steps, from raw reviews to valid phase rows."""
     src = Sources.load(spark, data_dir)
-    delivered = delivered_of(src, located=False)
-    return pr.cleaning_funnel(
-        src.order_reviews,
-        m.orders_with_review(src.shop_orders, src.order_reviews),
-        delivered,
-        m.drop_incomplete(delivered, m.PHASE_TIMESTAMPS),
-        m.build_phases(delivered),
-    )
+    return pr.cleaning_funnel(src.order_reviews, m.distinct_orders(src.shop_orders))
 
 
 def distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,46 +52,42 @@ def box_stats(df: DataFrame, group: str, value: str, whis: float = 1.5) -> DataF
 
     Quartiles are exact; whiskers are the furthest values within ``whis``
     IQR of the box and never inside it; outliers are values beyond the
-    whiskers.  The data is first reduced to a (group, value, count) frequency
-    table, so every later step works on a few rows per group.
+    whiskers.  The data is reduced once to a (group, value, count) frequency
+    table; quartiles, whiskers and outlier counts are window aggregates over
+    that table partitioned by group, so the input is read once and only the
+    frequency table is shuffled.  Meant for values with few distinct values
+    (review scores): the table has one row per distinct value of a group.
     """
     freq = (
         df.where(F.col(value).isNotNull())
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    quart = freq.groupBy(group).agg(
-        F.sum("_n").alias("n_orders"),
-        exact_quantiles(value, (0.25, 0.5, 0.75), "_n").alias("_q"),
+    per_group = Window.partitionBy(group)
+    v = F.col(value).cast("double")
+    quartiles = freq.select(
+        group, value, "_n",
+        F.sum("_n").over(per_group).alias("n_orders"),
+        exact_quantiles(value, (0.25, 0.5, 0.75), "_n").over(per_group).alias("_q"),
     ).select(
-        group, "n_orders",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        group, value, "_n", "n_orders",
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    v = F.col(value).cast("double")
     low_fence = F.col("q1") - F.lit(whis) * F.col("iqr")
     high_fence = F.col("q3") + F.lit(whis) * F.col("iqr")
-    whiskers = (
-        freq.join(quart, group)
-        .groupBy(group, "n_orders", "q1", "median", "q3", "iqr")
-        .agg(
-            F.min(F.when(v >= low_fence, v)).alias("_low"),
-            F.max(F.when(v <= high_fence, v)).alias("_high"),
-        )
-        .withColumn("whisker_low", F.least("_low", "q1"))
-        .withColumn("whisker_high", F.greatest("_high", "q3"))
-        .drop("_low", "_high")
+    whiskers = quartiles.select(
+        "*",
+        F.least(F.min(F.when(v >= low_fence, v)).over(per_group), F.col("q1")).alias("whisker_low"),
+        F.greatest(F.max(F.when(v <= high_fence, v)).over(per_group), F.col("q3")).alias("whisker_high"),
     )
     beyond = (v < F.col("whisker_low")) | (v > F.col("whisker_high"))
-    outliers = (
-        freq.join(whiskers.select(group, "whisker_low", "whisker_high"), group)
-        .groupBy(group)
-        .agg(F.sum(F.when(beyond, F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("n_outliers"))
-    )
-    return whiskers.join(outliers, group).select(
-        group, "n_orders", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers",
+    counted = whiskers.select(
+        "*", F.sum(F.when(beyond, F.col("_n")).otherwise(F.lit(0))).over(per_group).cast("bigint").alias("n_outliers")
     )
+    figures = ["n_orders", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high", "n_outliers"]
+    # Every row of a group carries the same figures; keep one (no new shuffle:
+    # the rows are already partitioned by group).
+    return counted.groupBy(group).agg(*[F.first(c).alias(c) for c in figures])
 
 
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -19,24 +19,26 @@ from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 from dispatchlens.plans.master import MASTER_COLUMNS as _MASTER_COLUMNS
 from dispatchlens.plans.master import MASTER_CTES as _MASTER
 from dispatchlens.plans.master import PHASES_CTES as _PHASES
-from dispatchlens.plans.master import distinct_orders, sql_timestamp
+from dispatchlens.functions.timestamps import elapsed_seconds
+from dispatchlens.operators.filters import delivered_predicate
+from dispatchlens.plans.master import PHASE_TIMESTAMPS, distinct_orders, sql_timestamp
 from dispatchlens.sources.schemas import TIMESTAMP_COLUMNS
 
 
-def one_row(parts: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Combine single-value aggregates into one row, one column per name.
+def one_row(parts: Sequence[DataFrame], order: Sequence[str]) -> DataFrame:
+    """Combine one-row aggregates into one row with the columns ``order``.
 
-    Each part is a one-row, one-column DataFrame.  They are stacked as
-    (name, value) rows and folded with conditional aggregates, which keeps
-    the plan free of cross joins.
+    Each part is a one-row DataFrame of bigint-compatible columns.  Their
+    columns are stacked as (name, value) rows and folded with conditional
+    aggregates, which keeps the plan free of cross joins and evaluates each
+    part once.
     """
     stacked = None
-    for name, df in parts:
-        row = df.select(F.lit(name).alias("name"), F.col(df.columns[0]).cast("bigint").alias("value"))
-        stacked = row if stacked is None else stacked.unionByName(row)
-    return stacked.agg(*[
-        F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name, _ in parts
-    ])
+    for df in parts:
+        pairs = ", ".join(f"'{c}', CAST(`{c}` AS BIGINT)" for c in df.columns)
+        rows = df.select(F.expr(f"stack({len(df.columns)}, {pairs}) AS (name, value)"))
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    return stacked.agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in order])
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,13 +80,19 @@ def null_profile(master: DataFrame) -> DataFrame:
     return long.select("column_name", "m.missing_count", "m.present_count")
 
 
-def distinct_counts(delivered: DataFrame, products: DataFrame, delivered_cat: DataFrame) -> DataFrame:
-    """Exact distinct states, raw categories and cleaned labels."""
-    return one_row([
-        ("n_states", delivered.agg(F.count_distinct("customer_state"))),
-        ("n_categories", products.agg(F.count_distinct("product_category_name"))),
-        ("n_labels", delivered_cat.agg(F.count_distinct("product_category_name_english"))),
-    ])
+def distinct_counts(delivered_cat: DataFrame, products: DataFrame) -> DataFrame:
+    """Exact distinct states, raw categories and cleaned labels.
+
+    States and labels come from one pass over the delivered orders with
+    their labels (same rows as the delivered orders); raw categories from the
+    products.
+    """
+    located = delivered_cat.agg(
+        F.count_distinct("customer_state").alias("n_states"),
+        F.count_distinct("product_category_name_english").alias("n_labels"),
+    )
+    categories = products.agg(F.count_distinct("product_category_name").alias("n_categories"))
+    return one_row([located, categories], ["n_states", "n_categories", "n_labels"])
 
 
 def order_status_counts(shop_orders: DataFrame) -> DataFrame:
@@ -97,29 +105,44 @@ def order_status_counts(shop_orders: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_funnel(
-    order_reviews: DataFrame,
-    master: DataFrame,
-    delivered: DataFrame,
-    complete: DataFrame,
-    phases: DataFrame,
-) -> DataFrame:
-    """Row counts through the cleaning steps, from raw reviews to valid phases."""
-    steps = [
-        ("reviews_raw", order_reviews),
-        ("reviews_one_per_order", order_reviews.select("order_id").distinct()),
-        ("orders", master),
-        ("delivered", delivered),
-        ("phases_complete", complete),
-        ("phases_valid", phases),
-    ]
-    out = None
-    for i, (name, df) in enumerate(steps):
-        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("step"), "row_count", F.lit(i).alias("_i")
-        )
-        out = part if out is None else out.unionByName(part)
-    return out.orderBy("_i").drop("_i")
+FUNNEL_STEPS = (
+    "reviews_raw", "reviews_one_per_order", "orders", "delivered", "phases_complete", "phases_valid",
+)
+
+
+def cleaning_funnel(order_reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Row counts through the cleaning steps, from raw reviews to valid phase rows.
+
+    ``orders`` holds one row per distinct order with its parsed timestamps.
+    The four order-level counts are conditional counts of one pass over it,
+    and the two review counts one pass over the reviews, so no step
+    recomputes the pipeline of another.
+    """
+    delivered = delivered_predicate()
+    complete = delivered
+    for c in PHASE_TIMESTAMPS:
+        complete = complete & F.col(c).isNotNull()
+    valid = complete
+    for start, end in zip(PHASE_TIMESTAMPS, PHASE_TIMESTAMPS[1:]):
+        valid = valid & (elapsed_seconds(start, end) >= 0)
+    order_counts = orders.agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(delivered).alias("delivered"),
+        F.count_if(complete).alias("phases_complete"),
+        F.count_if(valid).alias("phases_valid"),
+    )
+    review_counts = order_reviews.agg(
+        F.count(F.lit(1)).alias("reviews_raw"),
+        F.count_distinct("order_id").alias("reviews_one_per_order"),
+    )
+
+    def rows(df: DataFrame, steps: list[str]) -> DataFrame:
+        pairs = ", ".join(f"'{s}', `{s}`" for s in steps)
+        return df.select(F.expr(f"stack({len(steps)}, {pairs}) AS (step, row_count)"))
+
+    both = rows(review_counts, list(FUNNEL_STEPS[:2])).unionByName(rows(order_counts, list(FUNNEL_STEPS[2:])))
+    order = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STEPS]), F.col("step"))
+    return both.orderBy(order).select("step", "row_count")
 
 
 def distinct_states(delivered: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ def report_plans(
         "approx_delay_quantiles": lambda: rv.approx_delay_quantiles(delivered),
         "delay_histogram": lambda: rv.delay_histogram(delivered),
         "delivery_status_counts": lambda: pr.delivery_status_counts(spark, delivered),
+        "distinct_counts": lambda: pr.distinct_counts(delivered, src.products),
+        "cleaning_funnel": lambda: pr.cleaning_funnel(src.order_reviews, m.distinct_orders(src.shop_orders)),
         "distinct_states": lambda: pr.distinct_states(delivered),
         "category_coverage": lambda: cat.category_coverage(delivered),
         "category_scorecard": lambda: cat.category_scorecard(delivered),
