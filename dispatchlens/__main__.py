@@ -3,8 +3,9 @@
     spark-submit dispatchlens/__main__.py state_late_ranking /data/marketplace --show 30
     python -m dispatchlens category_scorecard /data/marketplace --write /out/category_scorecard
 
-``--write`` stores the result as Parquet (overwriting); without it the first
-``--show`` rows are printed.  ``--list`` prints the available reports.
+``--write`` stores the result as Parquet and refuses an existing path unless
+``--overwrite`` is given; without it the first ``--show`` rows are printed.
+``--list`` prints the available reports.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dispatchlens", description="Delivery-performance reports on Spark")
     parser.add_argument("report", nargs="?", help="report name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw tables as Parquet")
-    parser.add_argument("--write", metavar="PATH", help="store the result as Parquet at PATH (overwrite)")
+    parser.add_argument("--write", metavar="PATH", help="store the result as Parquet at PATH")
+    parser.add_argument("--overwrite", action="store_true", help="replace PATH if it exists")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
@@ -54,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"dispatchlens-{args.report}").getOrCreate()
     result = reports[args.report](spark, args.data_dir)
     if args.write:
-        result.write.mode("overwrite").parquet(args.write)
+        result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.write)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from dispatchlens.__main__ import available, main
 from tests.conftest import table_dir
 
@@ -20,3 +22,7 @@ def test_runs_a_report(spark, capsys, tmp_path):
     out = str(tmp_path / "ranking")
     assert main(["state_late_ranking", table_dir("sf0.001"), "--write", out]) == 0
     assert spark.read.parquet(out).count() > 0
+    # An existing path is only replaced when asked to.
+    with pytest.raises(Exception):
+        main(["state_late_ranking", table_dir("sf0.001"), "--write", out])
+    assert main(["state_late_ranking", table_dir("sf0.001"), "--write", out, "--overwrite"]) == 0
