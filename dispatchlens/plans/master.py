@@ -12,9 +12,13 @@
 
 Plan shape: orders are deduplicated on ``order_id`` and the earliest review
 is an aggregate on ``order_id``, so both sides of the review join arrive
-hash-partitioned on the same key and the join needs no further exchange.
-Buyers and products are joined with shuffle joins (they grow with the
-orders); adaptive execution splits a skewed key on the order side.
+hash-partitioned on the same key and the join needs no further exchange;
+the first-line category is attached on the same partitioning, and the buyer
+join on ``customer_id`` comes last.  Every raw table that may hold repeated
+rows passes a map-side partial aggregate before its first shuffle, so a
+large group of identical copies is collapsed where it is read.  Buyers and
+products grow with the orders and are joined with shuffle joins; products,
+where one key can hold a large share of the lines, through a salted join.
 """
 
 from __future__ import annotations
