@@ -100,20 +100,13 @@ def build_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_delivered_cat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write delivered orders with category labels; check one row per delivered order.
 
-    The delivered orders are stored first (under this job's own name, so no
-    other job's output is touched) and the labels are attached to the stored
-    copy; the grain check then compares two stored tables instead of
-    recomputing the delivered orders from the raw tables.
+    The check compares the stored table's rows and distinct orders with the
+    number of delivered orders counted independently; that count reads only
+    the orders (the optimizer drops the joins whose columns it does not use).
     """
     src = Sources.load(spark, data_dir)
-    delivered = _store(spark, delivered_of(src), data_dir, "delivered_cat_base")
-    stored = _store(
-        spark,
-        m.build_delivered_cat(delivered, src.order_lines, src.products, src.category_names),
-        data_dir,
-        "delivered_cat",
-    )
-    check_one_row_per_key("delivered orders with category", stored, delivered, "order_id")
+    stored = _store(spark, delivered_cat_of(src), data_dir, "delivered_cat")
+    check_one_row_per_key("delivered orders with category", stored, delivered_of(src, located=False), "order_id")
     return stored
 
 
