@@ -8,13 +8,15 @@ so a folder without it is an incomplete write and is treated as missing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, cols: Sequence[str] | None = None) -> None:
+    """Overwrite ``path`` with ``df`` (or only its columns ``cols``) as Parquet."""
+    (df.select(*cols) if cols else df).write.mode("overwrite").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -13,6 +13,7 @@ from dispatchlens.operators.dedup import earliest_review, first_line
 from dispatchlens.operators.filters import delivered_filter, excluded_filter, slice_orders
 from dispatchlens.operators.joins import salted_join
 from dispatchlens.operators.lowess import lowess_trend, lowess_values
+from dispatchlens.operators.shaping import preview_rows, project_columns, rename_columns
 from dispatchlens.operators.stats import box_stats, describe_column, pearson
 from dispatchlens.plans import phases, reviews, states
 from tests.compare import assert_frames_match
@@ -225,3 +226,13 @@ def test_salted_join_matches_plain_join(spark):
         assert_frames_match(got.toPandas(), want.toPandas())
     salted = salted_join(left, right, "key", ["id"], "left", max_hot_keys=2, buckets=5)
     assert salted.columns == ["key", "id", "v"]
+
+
+def test_projection_renaming_and_preview(spark):
+    df = spark.createDataFrame([(3, "c", 1.0), (1, "a", 2.0), (1, "b", 0.5), (2, "d", 9.0)], "k long, s string, v double")
+    assert project_columns(df, ["v", "k"]).columns == ["v", "k"]
+    assert rename_columns(df, {"s": "label"}).columns == ["k", "label", "v"]
+    assert rename_columns(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+    assert [tuple(r) for r in preview_rows(df, ["k"], 2).collect()] == [(1, "a", 2.0), (1, "b", 0.5)]
+    plan = preview_rows(df, ["k"], 2)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
