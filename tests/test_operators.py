@@ -13,7 +13,7 @@ from dispatchlens.operators.dedup import earliest_review, first_line
 from dispatchlens.operators.filters import delivered_filter, excluded_filter, slice_orders
 from dispatchlens.operators.joins import salted_join
 from dispatchlens.operators.lowess import lowess_trend, lowess_values
-from dispatchlens.operators.shaping import preview_rows, project_columns, rename_columns
+from dispatchlens.operators.shaping import parse_timestamps, preview_rows, project_columns, rename_columns
 from dispatchlens.operators.stats import box_stats, describe_column, pearson
 from dispatchlens.plans import phases, reviews, states
 from tests.compare import assert_frames_match
@@ -236,3 +236,12 @@ def test_projection_renaming_and_preview(spark):
     assert [tuple(r) for r in preview_rows(df, ["k"], 2).collect()] == [(1, "a", 2.0), (1, "b", 0.5)]
     plan = preview_rows(df, ["k"], 2)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_parse_timestamps_accepts_text_and_timestamps(spark):
+    df = spark.sql(
+        "SELECT '2017-10-15 00:00:00' AS a, timestamp_ntz'2018-01-10 23:59:59' AS b, 'N/A' AS c"
+    )
+    row = parse_timestamps(df, ["a", "b", "c"]).first()
+    assert (row.a, row.b, row.c) == (dt.datetime(2017, 10, 15), dt.datetime(2018, 1, 10, 23, 59, 59), None)
+    assert dict(parse_timestamps(df, ["a", "b"]).dtypes)["a"] == "timestamp_ntz"
