@@ -25,6 +25,7 @@ from dispatchlens.plans import reviews as rv
 from dispatchlens.plans import states as st
 from dispatchlens.plans.phases import dominant_phase_two
 from dispatchlens.functions.numeric import round_half_even
+from dispatchlens.session import shared_dir
 
 REPORT_COLUMNS = ("section", "key", "metric", "value")
 
@@ -64,8 +65,13 @@ def slice_report(
     phase mart.  ``states=None`` means every state (null states included);
     an empty list selects nothing.
     """
-    sel = slice_orders(orders_cat, states, statuses)
-    sel_phases = slice_orders(phases, states, statuses)
+    # Every section reads the same selected rows: materialize them once in the
+    # shared checkpoint folder (this also cuts the lineage when the marts were
+    # rebuilt lazily from the raw tables) instead of re-running the selection,
+    # or the whole order pipeline, once per section.
+    shared_dir(spark)
+    sel = slice_orders(orders_cat, states, statuses).checkpoint()
+    sel_phases = slice_orders(phases, states, statuses).checkpoint()
 
     kpis = st.delivery_kpis(sel)
     sections = [
