@@ -446,6 +446,12 @@ def freight_by_delivery_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.freight_by_delivery_class(spark, src.order_lines, delivered_of(src, located=False))
 
 
+def repeat_buyer_late_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat buyers, those let down by a late delivery, and their scores before, at and after it."""
+    src = Sources.load(spark, data_dir)
+    return se.repeat_buyer_late_exposure(delivered_of(src, located=False), src.buyers)
+
+
 # --- ingestion, marts and the dashboard report ----------------------------------------
 
 

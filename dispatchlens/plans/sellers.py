@@ -11,6 +11,10 @@ short ones.
 
 ``freight_by_delivery_class`` compares what buyers paid for shipping across
 the delivery classes, to show whether paid freight buys punctuality.
+
+``repeat_buyer_late_exposure`` follows persons with several delivered
+orders: how many were let down by a late delivery, and how their scores
+before, at and after the first late delivery compare.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.delivery import SECONDS_PER_DAY, is_late
 from dispatchlens.functions.numeric import percentage
 from dispatchlens.functions.timestamps import elapsed_seconds, parse_timestamp
-from dispatchlens.operators.joins import complete_statuses
+from dispatchlens.operators.joins import complete_statuses, salted_join
 from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 from dispatchlens.plans.master import sql_seconds, sql_timestamp
 from dispatchlens.plans.states import sql_pct
@@ -151,6 +155,45 @@ def freight_by_delivery_class(spark: SparkSession, order_lines: DataFrame, deliv
     )
 
 
+def repeat_buyer_late_exposure(delivered: DataFrame, buyers: DataFrame) -> DataFrame:
+    """One row: repeat buyers, those let down by a late delivery, and their scores around it.
+
+    A person is a ``customer_unique_id`` (orders without a buyer record are
+    left out); repeat buyers have at least two delivered orders.  For each
+    repeat buyer the first late delivery is the earliest purchase among their
+    Late or Super Late orders.  ``avg_score_before``, ``avg_score_at`` and
+    ``avg_score_after`` are the mean scores of the orders purchased before,
+    at and after that time, over all repeat buyers with a late delivery.
+
+    Per-person figures are aggregates (partial before the shuffle); they are
+    joined back to the orders with a salted join, so a person with a very
+    large number of orders is spread over several tasks.
+    """
+    persons = buyers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
+    orders = delivered.select(
+        "order_id", "customer_id", "order_purchase_timestamp", "delivery_status", "review_score"
+    ).join(persons, "customer_id", "inner")
+    late = is_late("delivery_status")
+    per_person = (
+        orders.groupBy("customer_unique_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(F.when(late, F.col("order_purchase_timestamp"))).alias("_first_late"),
+        )
+        .where(F.col("_n") >= 2)
+    )
+    repeat = salted_join(orders, per_person, "customer_unique_id", ["order_id"], "inner")
+    ts, first = F.col("order_purchase_timestamp"), F.col("_first_late")
+    score = F.col("review_score")
+    return repeat.agg(
+        F.count_distinct("customer_unique_id").alias("repeat_buyers"),
+        F.count_distinct(F.when(first.isNotNull(), F.col("customer_unique_id"))).alias("let_down_buyers"),
+        F.avg(F.when(ts < first, score)).alias("avg_score_before"),
+        F.avg(F.when(ts == first, score)).alias("avg_score_at"),
+        F.avg(F.when(ts > first, score)).alias("avg_score_after"),
+    )
+
+
 # --- Reference SQL (DuckDB) ------------------------------------------------------
 
 SELLER_SCORECARD_SQL = f"""WITH {_DELIVERED},
@@ -194,3 +237,20 @@ SELECT st.delivery_status, coalesce(a.n_orders, 0) AS n_orders, a.avg_freight, a
        {sql_pct('a.f', 'a.p + a.f')} AS freight_share
 FROM (VALUES ('On Time', 1), ('Late', 2), ('Super Late', 3)) AS st(delivery_status, status_rank)
 LEFT JOIN agg a ON a.delivery_status = st.delivery_status"""
+
+REPEAT_BUYER_LATE_EXPOSURE_SQL = f"""WITH {_DELIVERED},
+persons AS (SELECT DISTINCT customer_id, customer_unique_id FROM buyers),
+o AS (
+  SELECT d.order_id, p.customer_unique_id AS person, d.order_purchase_timestamp AS ts,
+         d.delivery_status IN ('Late', 'Super Late') AS late, d.review_score
+  FROM delivered d JOIN persons p ON p.customer_id = d.customer_id),
+pp AS (
+  SELECT person, min(ts) FILTER (WHERE late) AS first_late
+  FROM o GROUP BY person HAVING count(*) >= 2),
+r AS (SELECT o.*, pp.first_late FROM o JOIN pp ON pp.person = o.person)
+SELECT count(DISTINCT person) AS repeat_buyers,
+       count(DISTINCT person) FILTER (WHERE first_late IS NOT NULL) AS let_down_buyers,
+       avg(review_score) FILTER (WHERE ts < first_late) AS avg_score_before,
+       avg(review_score) FILTER (WHERE ts = first_late) AS avg_score_at,
+       avg(review_score) FILTER (WHERE ts > first_late) AS avg_score_after
+FROM r"""

@@ -83,6 +83,7 @@ def report_plans(
         "seller_scorecard": lambda: se.seller_scorecard(src.order_lines, delivered),
         "promise_window_scorecard": lambda: se.promise_window_scorecard(delivered),
         "freight_by_delivery_class": lambda: se.freight_by_delivery_class(spark, src.order_lines, delivered),
+        "repeat_buyer_late_exposure": lambda: se.repeat_buyer_late_exposure(delivered, src.buyers),
         "translation_coverage": lambda: cat.translation_coverage(src.products, src.category_names),
         "untranslated_categories": lambda: cat.untranslated_categories(src.products, src.category_names),
         "translation_pairs": lambda: cat.translation_pairs(src.category_names),

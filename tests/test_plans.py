@@ -19,7 +19,7 @@ LAZY_JOBS = [
     jobs.delay_histogram, jobs.delay_summary, jobs.approx_delay_quantiles, jobs.category_scorecard,
     jobs.top_categories, jobs.state_category_scorecard, jobs.phase_means, jobs.dominant_phase,
     jobs.phase_means_by_state, jobs.null_profile, jobs.cleaning_funnel, jobs.delivery_status_counts,
-    jobs.seller_scorecard, jobs.promise_window_scorecard,
+    jobs.seller_scorecard, jobs.promise_window_scorecard, jobs.repeat_buyer_late_exposure,
 ]
 
 
@@ -74,7 +74,7 @@ COPY_SAFE_JOBS = [
     jobs.build_delivered, jobs.state_late_ranking, jobs.category_scorecard, jobs.state_category_scorecard,
     jobs.seller_scorecard, jobs.freight_by_delivery_class, jobs.orphan_reviews, jobs.orphan_order_lines,
     jobs.orders_without_buyer, jobs.reviews_per_order, jobs.duplicate_review_ids, jobs.order_status_counts,
-    jobs.phase_means, jobs.review_by_status,
+    jobs.phase_means, jobs.review_by_status, jobs.repeat_buyer_late_exposure,
 ]
 
 

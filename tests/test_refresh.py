@@ -10,7 +10,8 @@ from tests.conftest import table_dir
 SAMPLED = [
     "state_scorecard", "top_states", "cohort_comparison", "review_box_stats", "delay_histogram",
     "category_scorecard", "top_categories", "phase_deltas", "dominant_phase_two", "seller_scorecard",
-    "freight_by_delivery_class", "review_trend_wide", "table_shapes",
+    "freight_by_delivery_class", "review_trend_wide", "table_shapes", "repeat_buyer_late_exposure",
+    "cleaning_funnel", "distinct_counts",
 ]
 
 
