@@ -19,6 +19,11 @@ Layout:
   ingestion and the dashboard marts.
 * ``streaming`` - Structured Streaming versions of the running counts.
 * ``jobs``      - one entry point per report, taking ``(spark, data_dir)``.
+* ``refresh``   - every report in one batch run from shared stored tables.
+* ``session``   - where stored tables and stream checkpoints are written.
+
+``python -m dispatchlens --list`` lists the reports; ``python -m dispatchlens
+<report> <data_dir>`` runs one.
 """
 
 __version__ = "0.1.0"
