@@ -7,12 +7,10 @@ from dispatchlens.refresh import refresh_reports
 from tests.compare import assert_frames_match
 from tests.conftest import table_dir
 
-SAMPLED = [
-    "state_scorecard", "top_states", "cohort_comparison", "review_box_stats", "delay_histogram",
-    "category_scorecard", "top_categories", "phase_deltas", "dominant_phase_two", "seller_scorecard",
-    "freight_by_delivery_class", "review_trend_wide", "table_shapes", "repeat_buyer_late_exposure",
-    "cleaning_funnel", "distinct_counts",
-]
+# Approximate percentiles may merge their sketches differently when the
+# input is partitioned differently; they are checked against exact answers
+# elsewhere.
+NOT_EXACT = {"approx_delay_quantiles"}
 
 
 def test_refresh_matches_the_jobs(spark, tmp_path):
@@ -20,8 +18,10 @@ def test_refresh_matches_the_jobs(spark, tmp_path):
     out = str(tmp_path / "reports")
     manifest = {r.report: r.row_count for r in refresh_reports(spark, data, out).collect()}
     assert len(manifest) >= 50
-    for name in SAMPLED:
+    for name, count in manifest.items():
         stored = spark.read.parquet(f"{out}/{name}")
+        assert count == stored.count(), name
+        if name in NOT_EXACT:
+            continue
         expected = getattr(jobs, name)(spark, data)
-        assert manifest[name] == stored.count()
         assert_frames_match(stored.toPandas(), expected.toPandas())
