@@ -131,3 +131,20 @@ def test_table_sizes_follow_the_promises(spark, tables):
     delivered = m.build_delivered(master)
     excluded = master.join(delivered.select("order_id"), "order_id", "left_anti")
     assert delivered.count() + excluded.count() == master.count()
+
+
+def test_interrupted_mart_write_counts_as_missing(spark, tmp_path):
+    src = Sources(spark, table_dir("sf0.001"))
+    out = str(tmp_path / "marts")
+    manifest = {r.mart_name: r.row_count for r in mt.export_marts(spark, src, out).collect()}
+    assert not mt.load_marts(spark, out, src).rebuilt
+    # Stand-in for a write stopped half way: a folder holding one data file and no commit marker.
+    partial = tmp_path / "marts" / "mart_phases_partial"
+    spark.range(1).write.parquet(str(partial))
+    (partial / "_SUCCESS").unlink()
+    assert not table_complete(spark, str(partial))
+    (tmp_path / "marts" / "mart_phases" / "_SUCCESS").unlink()
+    assert mt.load_marts(spark, out, src).rebuilt
+    again = {r.mart_name: r.row_count for r in mt.export_marts(spark, src, out).collect()}
+    assert again == manifest
+    assert not mt.load_marts(spark, out, src).rebuilt
