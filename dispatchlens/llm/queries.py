@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlens.llm.common import read_table
 from dispatchlens.llm.contamination import find_contamination
 from dispatchlens.llm.licenses import Template, scan_licenses
+from dispatchlens.llm.packing import pack_documents
 from dispatchlens.llm.quality import apply_quality_rules
+from dispatchlens.llm.toxicity import fit_toxicity, score_toxicity
 from dispatchlens.llm.urls import HostRule, filter_urls
 
 LICENSE_PHRASES = (
@@ -55,3 +59,23 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether it passes the quality rules."""
     return apply_quality_rules(read_table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def _in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of several folds by a checksum of its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 1024."""
+    return pack_documents(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document sounds; a third of them is held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _in_fold(F.col("doc_id"), 3, 1)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").filter(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
