@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.common import read_table
 from dispatchlens.llm.contamination import find_contamination
+from dispatchlens.llm.language_model import score_likelihood
 from dispatchlens.llm.licenses import Template, scan_licenses
 from dispatchlens.llm.packing import pack_documents
 from dispatchlens.llm.quality import apply_quality_rules
@@ -79,3 +80,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a language model that six sevenths of them train."""
+    held_out = _in_fold(F.col("doc_id"), 7, 2)
+    scored = score_likelihood(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
