@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.common import read_table
 from dispatchlens.llm.contamination import find_contamination
+from dispatchlens.llm.html_text import extract_text
 from dispatchlens.llm.language_model import score_likelihood
 from dispatchlens.llm.licenses import Template, scan_licenses
 from dispatchlens.llm.packing import pack_documents
@@ -89,3 +90,9 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without markup and everything around the article."""
+    texts = extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
