@@ -14,6 +14,7 @@ from dispatchlens.llm.language_model import score_likelihood
 from dispatchlens.llm.licenses import Template, scan_licenses
 from dispatchlens.llm.packing import pack_documents
 from dispatchlens.llm.quality import apply_quality_rules
+from dispatchlens.llm.repeats import remove_repeats
 from dispatchlens.llm.toxicity import fit_toxicity, score_toxicity
 from dispatchlens.llm.urls import HostRule, filter_urls
 
@@ -96,3 +97,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without markup and everything around the article."""
     texts = extract_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the 400-byte strings that occur twice or more."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
