@@ -10,6 +10,8 @@ a much copied document loses its copies but never all of its text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +112,7 @@ def apply_quality_rules(
     min_docs: int = 50,
     min_share: float = 0.01,
     min_left_percent: int = 30,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Judge every document; one row per input row.
 
@@ -118,9 +121,11 @@ def apply_quality_rules(
     ``base_failed`` (too few words or too many repeated ones), ``clean_text``
     (the text without its host's common lines), ``n_left`` (its words) and
     ``kept``.  A null text is empty and fails.  Documents with a null host
-    form one host.
+    form one host.  ``carry`` names input columns to return unchanged, in the
+    struct ``row``.
     """
-    docs = docs.select("doc_id", "text", F.col(host).alias("host"))
+    carried = [F.struct(*carry).alias("row")] if carry else []
+    docs = docs.select("doc_id", "text", F.col(host).alias("host"), *carried)
     common = stored(common_lines(docs, "host", min_docs, min_share), "common-lines")
     common = common.select(F.col("host").alias("of"), "lines")
     text = F.coalesce("text", F.lit(""))
@@ -134,14 +139,14 @@ def apply_quality_rules(
     here = F.array_intersect(F.transform(F.split(text, "\n"), line_key), foreign)
     judged = with_text_statistics(
         docs.join(common, F.col("host").eqNullSafe(F.col("of")), "left")
-        .select("doc_id", "text", F.when(F.col("lines").isNotNull(), here).alias("common"))
+        .select("doc_id", "text", F.when(F.col("lines").isNotNull(), here).alias("common"), *(["row"] if carry else []))
     ).withColumn("has_common", F.size("common") > 0).withColumn(
         "clean_text", F.when(F.col("has_common"), let(F.col("common"), without_common)).otherwise(text)
     )
     left = F.when(F.col("has_common"), F.size(split_words(F.col("clean_text"), SEPARATORS))).otherwise(F.col("n_words"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
-        judged.select("doc_id", *COUNTS, failed.alias("base_failed"), "clean_text", left.cast("long").alias("n_left"))
+        judged.select("doc_id", *COUNTS, failed.alias("base_failed"), "clean_text", left.cast("long").alias("n_left"), *(["row"] if carry else []))
         .withColumn(
             "kept",
             ~F.col("base_failed")

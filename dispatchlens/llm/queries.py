@@ -15,6 +15,7 @@ from dispatchlens.llm.licenses import Template, scan_licenses
 from dispatchlens.llm.packing import pack_documents
 from dispatchlens.llm.quality import apply_quality_rules
 from dispatchlens.llm.repeats import remove_repeats
+from dispatchlens.llm.similarity_join import join_similar
 from dispatchlens.llm.toxicity import fit_toxicity, score_toxicity
 from dispatchlens.llm.urls import HostRule, filter_urls
 
@@ -103,3 +104,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without the 400-byte strings that occur twice or more."""
     cut = remove_repeats(read_table(spark, data_dir, "documents"), length=400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which group of near-duplicates every document belongs to."""
+    return join_similar(read_table(spark, data_dir, "documents"), percent=80)

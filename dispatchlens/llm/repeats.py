@@ -11,7 +11,7 @@ contents' shards are merged, and suffixes whose common prefix reaches
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -159,7 +159,7 @@ def repeated_by_string(contents: DataFrame, length: int) -> DataFrame:
     return strings.join(again, "string").select("content", "first", F.lit(1).alias("count"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_contents: int = 5000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_contents: int = 5000, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte that a repeated ``length``-byte string covers.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A
@@ -168,8 +168,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_co
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed runs) and ``kept``, the bytes that remain.
     A null text is empty.  Repeated rows are copies of each other.
+    ``carry`` names input columns to return unchanged, in the struct ``row``.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("doc_id", "text"))
+    carried = [F.struct(*carry).alias("row")] if carry else []
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carried).withColumn("text_key", F.xxhash64("doc_id", "text"))
     runs = stored(find_runs(docs.filter(F.octet_length("text") >= length), length, anchor), "runs")
     contents = stored(
         runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "start", "starts")).alias("at")),
@@ -206,13 +208,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_co
                 rows.append((len(text), len(text) - len(kept), gone, kept))
             columns = list(zip(*rows, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True))],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [
+                    *(batch.column(c) for c in unchanged),
+                    *(pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True)),
+                ],
+                names=[*unchanged, "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    joined = docs.join(spans, "text_key", "left").select("doc_id", "text", "spans")
+    unchanged = ["doc_id", "row"] if carry else ["doc_id"]
+    joined = docs.join(spans, "text_key", "left").select(*unchanged, "text", "spans")
     no = F.lit(0).cast("long")
-    schema = joined.select("doc_id", no.alias("n_bytes"), no.alias("n_removed"), no.alias("n_spans"), F.lit(b"").alias("kept")).schema
+    schema = joined.select(*unchanged, no.alias("n_bytes"), no.alias("n_removed"), no.alias("n_spans"), F.lit(b"").alias("kept")).schema
     return joined.mapInArrow(cut, schema)
 
 
