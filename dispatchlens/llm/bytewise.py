@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in slices of about this many bytes (or one longer text), which bounds memory.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -50,27 +51,28 @@ def _byte_values() -> np.ndarray:
     return mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
 
-@lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
+_POWERS: dict[int, np.ndarray] = {}
 
 
-def _size(n: int) -> int:
-    return max(1 << 16, 1 << int(n).bit_length())
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``; the longest table asked for is kept."""
+    if len(_POWERS.get(base, ())) < size:
+        powers = np.full(max(1 << 16, 1 << int(size).bit_length()), base, dtype=np.uint64)
+        powers[0] = 1
+        _POWERS[base] = np.multiply.accumulate(powers)
+    return _POWERS[base][:size]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Sums from which :func:`span_hashes` reads the hash of any span of ``data``."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_values()[data] * _powers(_BASE, _size(len(data)))[:len(data)], out=sums[1:])
+    np.cumsum(_byte_values()[data] * _powers(_BASE, len(data)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each span ``[start, end)``: equal for equal bytes, wherever they stand."""
-    inverse = _powers(pow(_BASE, -1, 1 << 64), _size(len(sums) - 1))
+    inverse = _powers(_INVERSE, len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 

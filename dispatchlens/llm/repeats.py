@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from dispatchlens.llm.common import stored
 from dispatchlens.llm.transform_merge import repeat_groups
 
 #: Contents of this many bytes are ordered at once; an anchor's contents stay together.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 20
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
@@ -110,21 +111,20 @@ def repeated_in_order(contents: DataFrame, length: int) -> DataFrame:
         return _spans(rows.column("content").to_numpy(), owner[again], nth[again])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        size = 0
+        rows = None
         for batch in batches:
-            waiting.append(batch)
-            size += batch.column("bytes").nbytes
-            if size >= BATCH_BYTES:
-                rows = pa.Table.from_batches(waiting).combine_chunks()
-                anchors = rows.column("anchor").to_numpy()
-                whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
-                if whole:
-                    yield decide(rows.slice(0, whole))
-                waiting = rows.slice(whole).to_batches()
-                size = sum(b.slice(0).column("bytes").nbytes for b in waiting) if whole else size
-        if waiting:
-            yield decide(pa.Table.from_batches(waiting).combine_chunks())
+            rows = pa.Table.from_batches([*(rows.to_batches() if rows else []), batch]).combine_chunks()
+            anchors = rows.column("anchor").to_numpy()
+            first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])) if len(anchors) else [0]
+            held = np.cumsum([0, *pc.binary_length(rows.column("bytes")).to_pylist()])[first]
+            at = 0
+            while at < len(first) - 1:  # the last anchor may go on in the next batch
+                end = min(max(int(np.searchsorted(held, held[at] + BATCH_BYTES, side="right")) - 1, at + 1), len(first) - 1)
+                yield decide(rows.slice(first[at], first[end] - first[at]))
+                at = end
+            rows = rows.slice(first[-1])
+        if rows:
+            yield decide(rows)
 
     ordered = contents.repartition("anchor").sortWithinPartitions("anchor")
     return ordered.mapInArrow(run, "content long, first int, count int")

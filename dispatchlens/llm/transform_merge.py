@@ -88,7 +88,7 @@ def merge_shards(a: Shard, b: Shard, depth: int) -> Shard:
     return Shard(suffixes, before, group)
 
 
-def repeat_groups(data: np.ndarray, offsets: np.ndarray, length: int, shard_bytes: int = 1 << 21) -> np.ndarray:
+def repeat_groups(data: np.ndarray, offsets: np.ndarray, length: int, shard_bytes: int = 1 << 19) -> np.ndarray:
     """For every place of the strings, a number that it shares with the places that start the same ``length`` bytes.
 
     ``length`` is a multiple of ``WIDTH`` times a power of two.  Only places
