@@ -9,11 +9,13 @@ that follows the set's size; a set near the end of a size band also signs
 with the next band's partitions, to meet larger sets.
 
 Sets that share a signature are candidates.  Signatures that few sets share
-give pairs.  Sets with a signature that many share (a common passage, a
-large family of near copies) are compared in blocks of similar size instead,
-so no pairs of a large group are ever written.  In both, the number of
-partitions on which two sets agree rules most candidates out before the
-shingles themselves are compared.
+give pairs.  Signatures that many share (parts of a common passage) are only
+counted: a set with fewer of them than it must have in common with any
+partner meets every partner elsewhere.  What is left, the members of large
+families of near copies, is compared in blocks of similar size, so no pairs
+of a large group are ever written.  In both, the number of partitions on
+which two sets agree rules most candidates out before the shingles
+themselves are compared.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from dispatchlens.llm.components import connected_components
 SHINGLE = 5
 BUCKETS = 1024
 #: A signature of more sets than this gives no pairs.
-ROOM = 16
+ROOM = 32
 #: Shingles in one side of a block.
 BLOCK_SHINGLES = 2_000_000
 #: Bytes kept of each shingle hash when sets are compared.
@@ -64,8 +66,8 @@ class Threshold:
         return n * 100 // self.percent
 
     def level(self, n) -> np.ndarray:
-        """Partitions of a set of ``n`` shingles, as a power of two: always more than it can differ in."""
-        return np.ceil(np.log2(np.maximum(n, 1) * (2.1 * (100 - self.percent) / (100 + self.percent)) + 1)).astype(np.int64)
+        """Partitions of a set of ``n`` shingles, as a power of two: half as many again as it can differ in, or more."""
+        return np.ceil(np.log2(np.maximum(n, 1) * (3.15 * (100 - self.percent) / (100 + self.percent)) + 1)).astype(np.int64)
 
     def links(self, shared, a, b):
         return 100 * shared >= self.percent * (a + b - shared)
@@ -335,25 +337,30 @@ def join_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("filled").alias("filled")
     )
     crowded = found.filter("b is null").select(F.col("a").alias("set"), F.col("shared").alias("crowded"))
-    sizes = classes.join(crowded, "set", "left").select("set", "doc_id", "n", "filled", F.coalesce("crowded", F.lit(0)).alias("crowded"))
-    sizes = stored(sizes, "set-sizes")
+    differs = F.floor((F.col("n") + F.floor(F.col("n") * 100 / percent)) * (100 - percent) / (100 + percent))
+    sizes = stored(
+        classes.join(crowded, "set", "left").withColumn("crowded", F.coalesce("crowded", F.lit(0)))
+        .withColumn("in_crowd", (F.col("crowded") > 0) & (F.col("crowded") >= F.col("filled") - differs)),
+        "set-sizes",
+    )
 
     def side(name: str) -> DataFrame:
-        return sizes.select(F.col("set").alias(name), F.struct("n", "filled", "crowded").alias(f"of_{name}"))
+        return sizes.select(F.col("set").alias(name), F.struct("n", "filled", "crowded", "in_crowd").alias(f"of_{name}"))
 
     smaller, larger = F.array_sort(F.array("of_a", "of_b"))[0], F.array_sort(F.array("of_a", "of_b"))[1]
     differ = F.floor((smaller["n"] + larger["n"]) * (100 - percent) / (100 + percent))
     pairs = (
         found.filter("b is not null").join(side("a"), "a").join(side("b"), "b")
         .filter(100 * smaller["n"] >= percent * larger["n"])
-        .filter((smaller["crowded"] == 0) | (larger["crowded"] == 0))
-        .filter(F.col("shared") >= larger["filled"] - differ)
+        .filter(~(smaller["in_crowd"] & larger["in_crowd"]))
+        .filter(F.col("shared") + F.least(smaller["crowded"], larger["crowded"]) >= larger["filled"] - differ)
         .select("a", "b")
     )
     pairs = stored(pairs, "similar-candidates")
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(crowded.select("set")).distinct()
+    crowd = sizes.filter("in_crowd").select("set")
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).union(crowd).distinct()
     sets = stored(read_sets(docs, wanted.join(sizes, "set")), "candidate-sets")
-    links = verify_pairs(pairs, sets, threshold).union(compare_crowd(sets.join(crowded, "set", "left_semi"), threshold))
+    links = verify_pairs(pairs, sets, threshold).union(compare_crowd(sets.join(crowd, "set", "left_semi"), threshold))
     components = stored(connected_components(links), "components")
     named = sizes.select("set", "doc_id").join(components.withColumnRenamed("node", "set"), "set")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
