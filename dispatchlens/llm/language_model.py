@@ -95,9 +95,13 @@ def count_words(docs: DataFrame, flush: int = 1 << 20) -> DataFrame:
 
 
 def read_vocabulary(counts: DataFrame, frequent: int, own_classes: int, classes: int) -> Vocabulary:
-    """The ``frequent`` most frequent words and the classes; at most that many rows reach the driver."""
+    """The most frequent words, ``frequent`` at most, and the classes; no more rows than that reach the driver."""
+    step = F.floor(8 * F.log2("count")).alias("step")
+    steps = counts.groupBy(step).count().toPandas().sort_values("step", ascending=False)
+    within = steps["step"][steps["count"].cumsum() <= frequent]
     by_ending = counts.groupBy("ending").agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toPandas()
-    top = counts.orderBy(F.desc("count"), "hash").limit(frequent).toPandas()
+    top = counts.filter(step >= int(within.min()) if len(within) else F.lit(False)).toPandas()
+    top = top.sort_values(["count", "hash"], ascending=[False, True], ignore_index=True)
     if not (top["hash"] == int(END)).any():  # no text ends, as the table is empty, or ends are rarer than all these
         end = counts.filter(F.col("hash") == int(END)).toPandas()
         top.loc[len(top)] = [int(END), 0, int(end["count"].sum())]
