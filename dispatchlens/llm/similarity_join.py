@@ -171,7 +171,7 @@ def find_candidates(docs: DataFrame, threshold: Threshold) -> DataFrame:
         first = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]]))
         size = np.diff(np.append(first, len(signs)))
         yield crowded(prints[np.repeat(size > ROOM, size)])
-        pairs = []
+        pairs = [np.zeros((2, 0), dtype=np.uint64)]
         for k in range(2, ROOM + 1):
             room = prints[first[size == k][:, None] + np.arange(k)]
             a, b = np.triu_indices(k, 1)
