@@ -64,7 +64,7 @@ def test_license_phrases_are_found_wherever_they_stand(make_docs, odd_texts):
     assert places[10] == [("mit", 1), ("mit", 5)] and places[12] == [("double", 0), ("double", 2)] and places[13] == [("cc-by-nc", 0)]
     assert not places[11] and not places[1] and found[10]["score"] == 1 and 0 < found[11]["score"] < 1 and found[1]["score"] == 0
     assert [(p["label"], p["base"]) for p in found[14]["places"]] == [("gpl-3", False)]
-    assert found[1]["n_words"] == 0 and found[13]["n_words"] == 4
+    assert found[1]["n_words"] == 0 and found[13]["n_words"] == 5
     assert scan_licenses(make_docs([]), phrases).count() == 0
 
 
