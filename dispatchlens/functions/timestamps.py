@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted layout: four-digit year, two-digit month, day, hour,
-# minute and second, separated by '-', ' ' and ':'.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# minute and second, separated by '-', ' ' and ':'.  '\z' is the very end of
+# the text, where '$' would also match before a final line break.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,17 +22,19 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str) -> Column:
-    """Parse timestamp text to ``timestamp_ntz``; anything else becomes null.
+    """Parse timestamp text to ``timestamp_ntz``; any other text becomes null.
 
     A value is accepted only when it has exactly the layout above, names a
     real calendar time (no month 13, no 30 February) and a year from 0001.
     ``try_cast`` to ``timestamp_ntz`` validates the calendar without any
     time-zone conversion; the pattern keeps it from accepting looser forms
-    such as a bare date or a leading space.
+    such as a bare date or a leading space.  A column that already holds
+    ``timestamp_ntz`` values stays as it is, fractions of a second included.
     """
     t = _col(text)
-    well_formed = t.rlike(TIMESTAMP_PATTERN) & (F.substring(t, 1, 4) != F.lit("0000"))
-    return F.when(well_formed, t.try_cast("timestamp_ntz"))
+    written = t.cast("string")
+    well_formed = written.rlike(TIMESTAMP_PATTERN) & (F.substring(written, 1, 4) != F.lit("0000"))
+    return F.when((F.typeof(t) == "timestamp_ntz") | well_formed, t.try_cast("timestamp_ntz"))
 
 
 def is_invalid_timestamp(text: Column | str) -> Column:

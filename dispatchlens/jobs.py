@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlens.operators.checks import check_one_row_per_key
+from dispatchlens.operators.shaping import preview_rows as first_rows
 from dispatchlens.operators.filters import excluded_filter
 from dispatchlens.plans import categories as cat
 from dispatchlens.plans import ingest as ing
@@ -92,6 +93,11 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five orders of the order master, with all columns."""
+    return first_rows(master_of(Sources.load(spark, data_dir)), ["order_id"], 5)
+
+
 def build_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivered-orders table."""
     return _store(spark, delivered_of(Sources.load(spark, data_dir)), data_dir, "delivered")

@@ -9,21 +9,6 @@ from pyspark.sql import functions as F
 
 from dispatchlens.functions.delivery import DELIVERY_STATUSES
 
-# Largest dimension table (rows) that is ever broadcast explicitly.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the
-    DataFrame is returned unmarked, so the join falls back to a shuffle join
-    (and adaptive execution may still broadcast it if it turns out small).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def status_dimension(spark: SparkSession) -> DataFrame:
     """The three delivery classes with their display rank (1 to 3), as a literal table."""
     rows = F.array(*[
@@ -50,23 +35,17 @@ def complete_statuses(spark: SparkSession, stats: DataFrame) -> DataFrame:
 def translate_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Add ``product_category_name_english``; null when untranslated.
 
-    Repeated translation rows count once.  The translation table is small and
-    fixed, so it is broadcast after its size is checked.
+    Repeated translation rows count once.
     """
     names = category_names.select(
         "product_category_name", "product_category_name_english"
     ).dropDuplicates(["product_category_name"])
-    return products.join(bounded_broadcast(names), "product_category_name", "left")
+    return products.join(names, "product_category_name", "left")
 
 
 def state_geo_join(state_stats: DataFrame, features: DataFrame) -> DataFrame:
-    """Match state metrics to map features on the feature's state key.
-
-    Features come from one fixed outline collection; the table is broadcast
-    after its size is checked.
-    """
-    f = bounded_broadcast(features)
-    return state_stats.join(f, state_stats["customer_state"] == f["state_key"], "inner")
+    """Match state metrics to map features on the feature's state key."""
+    return state_stats.join(features, state_stats["customer_state"] == features["state_key"], "inner")
 
 
 def salted_join(

@@ -9,7 +9,6 @@ from dispatchlens.functions.delivery import is_late
 from dispatchlens.functions.labels import UNKNOWN_CATEGORY
 from dispatchlens.functions.numeric import percentage, round_half_even
 from dispatchlens.operators.filters import known_category_filter, min_volume_filter
-from dispatchlens.operators.joins import bounded_broadcast
 from dispatchlens.plans.master import DELIVERED_CAT_CTES as _DELIVERED_CAT
 from dispatchlens.plans.states import sql_pct, sql_round
 
@@ -27,7 +26,7 @@ def _translated_names(category_names: DataFrame) -> DataFrame:
 
 def translation_coverage(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Products whose category has a translation, all products, and the share."""
-    names = bounded_broadcast(_translated_names(category_names))
+    names = _translated_names(category_names)
     return (
         products.select("product_category_name")
         .join(names, "product_category_name", "left")
@@ -41,7 +40,7 @@ def translation_coverage(products: DataFrame, category_names: DataFrame) -> Data
 
 def untranslated_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """Categories used by products that have no translation, with product counts."""
-    names = bounded_broadcast(_translated_names(category_names))
+    names = _translated_names(category_names)
     return (
         products.where(F.col("product_category_name").isNotNull())
         .join(names, "product_category_name", "left_anti")

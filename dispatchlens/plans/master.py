@@ -31,7 +31,7 @@ from dispatchlens.functions.labels import PHASE_COLUMNS, category_label
 from dispatchlens.functions.timestamps import elapsed_seconds, parse_timestamp
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_filter, drop_incomplete, valid_phase_filter
-from dispatchlens.operators.joins import salted_join, translate_categories
+from dispatchlens.operators.joins import translate_categories
 
 # The five stage timestamps of an order, in stage order.
 ORDER_TIMESTAMPS = (
@@ -149,30 +149,13 @@ def build_delivered(master: DataFrame) -> DataFrame:
     return add_delay(delivered_filter(master)).select(*_present_after_delay(master))
 
 
-def order_categories(order_lines: DataFrame, products: DataFrame, category_names: DataFrame) -> DataFrame:
-    """Per order: the product of its first line and that product's English category.
+def first_products(order_lines: DataFrame) -> DataFrame:
+    """``order_id`` and the ``product_id`` of each order's first line.
 
-    Columns ``order_id, product_id, product_category_name_english`` (the
-    English name raw, null when the product, category or translation is
-    missing).  Only orders with at least one line appear.  Lines are joined
-    to the translated catalogue first and then reduced to the first line per
-    order, so the result comes out partitioned on ``order_id``.
+    A partial aggregate reduces the lines, copies included, before they move.
     """
-    catalogue = translate_categories(
-        products.select("product_id", "product_category_name"), category_names
-    ).select("product_id", "product_category_name_english")
-    # Identical repeated lines are collapsed first (map-side, before any
-    # shuffle), so a large group of copies never reaches one task.
-    lines = order_lines.select("order_id", "order_item_id", "product_id").distinct()
-    first = F.min(F.struct("order_item_id", "product_id", "product_category_name_english"))
-    # A single product can hold a large share of all lines: its lines are
-    # salted over several tasks instead of all landing in one.
-    return (
-        salted_join(lines, catalogue, "product_id", ["order_id", "order_item_id"], "left")
-        .groupBy("order_id")
-        .agg(first.alias("l"))
-        .select("order_id", "l.product_id", "l.product_category_name_english")
-    )
+    first = F.min(F.struct("order_item_id", "product_id"))
+    return order_lines.groupBy("order_id").agg(first["product_id"].alias("product_id"))
 
 
 def attach_categories(
@@ -180,12 +163,19 @@ def attach_categories(
 ) -> DataFrame:
     """Add ``product_id`` and the cleaned category label of each order's first line.
 
-    Lines naming unknown orders drop out in the left join; orders without a
-    line, product, category or translation are labelled 'Unknown'.
+    Lines are reduced to one per order and matched to the given orders before
+    any product is looked up, so lines of other orders never meet the
+    catalogue.  Adaptive execution splits a product that many orders share.
+    Orders without a line, product, category or translation are labelled
+    'Unknown'.
     """
-    cats = order_categories(order_lines, products, category_names)
-    return orders.join(cats, "order_id", "left").withColumn(
-        "product_category_name_english", category_label("product_category_name_english")
+    catalogue = translate_categories(
+        products.select("product_id", "product_category_name"), category_names
+    ).select("product_id", "product_category_name_english")
+    return (
+        orders.join(first_products(order_lines), "order_id", "left")
+        .join(catalogue, "product_id", "left")
+        .withColumn("product_category_name_english", category_label("product_category_name_english"))
     )
 
 

@@ -99,14 +99,15 @@ def dominant_phase_two(means_one_decimal: DataFrame) -> DataFrame:
     on_time, super_late = DELIVERY_STATUSES[0], DELIVERY_STATUSES[2]
     w = _status_value(super_late, "warehouse_days") - _status_value(on_time, "warehouse_days")
     t = _status_value(super_late, "transit_days") - _status_value(on_time, "transit_days")
-    deltas = means_one_decimal.agg(w.alias("w"), t.alias("t"))
+    # The difference of two 1-decimal means can miss its decimal by a rounding error.
+    deltas = means_one_decimal.agg(round_half_even(w, 1).alias("w"), round_half_even(t, 1).alias("t"))
     known = F.col("w").isNotNull() & F.col("t").isNotNull()
     transit = PHASE_LABELS["transit_days"]
     warehouse = PHASE_LABELS["warehouse_days"]
     phase = F.when(known, F.when(F.col("t") > F.col("w"), F.lit(transit)).otherwise(F.lit(warehouse)))
     return deltas.select(
         phase.alias("phase"),
-        F.when(known, round_half_even(F.greatest("t", "w"), 1)).alias("delta_days"),
+        F.when(known, F.greatest("t", "w")).alias("delta_days"),
     ).withColumn("action", recommended_action("phase"))
 
 

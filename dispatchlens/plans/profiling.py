@@ -221,11 +221,12 @@ def invalid_timestamp_values(name: str, table: DataFrame) -> DataFrame:
     """(table_name, record_key, column_name, raw_value) for each invalid timestamp text."""
     cols = TIMESTAMP_COLUMNS[name]
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in cols
+        F.struct(F.lit(c).alias("column_name"), F.when(is_invalid_timestamp(c), F.col(c).cast("string")).alias("raw_value"))
+        for c in cols
     ])
     return (
         table.select(record_key(name).alias("record_key"), F.explode(cells).alias("cell"))
-        .where(is_invalid_timestamp(F.col("cell.raw_value")))
+        .where(F.col("cell.raw_value").isNotNull())
         .select(
             F.lit(name).alias("table_name"),
             "record_key",

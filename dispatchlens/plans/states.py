@@ -191,9 +191,9 @@ def state_status_matrix(delivered: DataFrame) -> DataFrame:
 
 
 def normalise_city(city: Column | str) -> Column:
-    """City name without surrounding white space, lower-cased (accents kept)."""
+    """City name without surrounding white space of any kind, lower-cased (accents kept)."""
     c = F.col(city) if isinstance(city, str) else city
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def city_scorecard(delivered: DataFrame) -> DataFrame:
@@ -218,9 +218,13 @@ def purchase_month(ts: Column | str) -> Column:
 
 
 def monthly_late_trend(delivered: DataFrame) -> DataFrame:
-    """Late share, mean delay and mean score per purchase month; unrounded."""
+    """Late share, mean delay and mean score per purchase month; unrounded.
+
+    Orders without a valid purchase time belong to no month.
+    """
     return (
-        delivered.withColumn("purchase_month", purchase_month("order_purchase_timestamp"))
+        delivered.where(F.col("order_purchase_timestamp").isNotNull())
+        .withColumn("purchase_month", purchase_month("order_purchase_timestamp"))
         .groupBy("purchase_month")
         .agg(
             *_late_measures(),
@@ -339,4 +343,4 @@ SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, count(*) A
        count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late')) AS late_orders,
        {sql_pct("count(*) FILTER (WHERE delivery_status IN ('Late', 'Super Late'))", 'count(*)')} AS pct_late,
        avg(delivery_delay_days) AS avg_delay_days, avg(review_score) AS avg_review
-FROM delivered GROUP BY 1"""
+FROM delivered WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1"""

@@ -95,7 +95,7 @@ def report_plans(
         "orders_without_buyer": lambda: pr.orders_without_buyer(src.shop_orders, src.buyers),
         "approx_distinct_buyers_by_state": lambda: pr.approx_distinct_buyers_by_state(src.buyers),
         "table_shapes": lambda: pr.table_shapes(
-            {name: src.table(name) for name in RAW_SCHEMAS}
+            {name: src.stored_table(name) for name in RAW_SCHEMAS}
         ),
     }
 

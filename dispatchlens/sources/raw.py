@@ -25,10 +25,8 @@ def bind_declared(stored: DataFrame, name: str) -> DataFrame:
     Columns are selected by name, so column order and extra columns in the
     files do not matter and a missing column reads as null.  Timestamp
     columns may be stored as text (the raw exports) or as timestamps (the
-    typed tables written by ingestion); stored timestamps are rendered as the
-    same ``yyyy-MM-dd HH:mm:ss`` wall-clock text through a plain string cast,
-    which for ``timestamp_ntz`` involves no time zone, so every job runs
-    unchanged on either.  Other columns stored with another type are cast,
+    typed tables written by ingestion); stored timestamps stay timestamps, as
+    wall-clock times without a zone, and the parsing functions take either.  Other columns stored with another type are cast,
     and values that do not convert become null.
     """
     stored_types = {f.name: f.dataType for f in stored.schema.fields}
@@ -42,7 +40,7 @@ def bind_declared(stored: DataFrame, name: str) -> DataFrame:
         elif kind == field.dataType:
             pass
         elif field.name in timestamps and isinstance(kind, (T.TimestampNTZType, T.TimestampType)):
-            c = F.substring(c.cast("string"), 1, 19)
+            c = c.cast("timestamp_ntz")
         else:
             c = c.try_cast(field.dataType)
         cols.append(c.alias(field.name))
@@ -130,6 +128,10 @@ class Sources:
             self._tables[name] = read_raw_table(self._spark, self._data_dir, name)
         return self._tables[name]
 
+    def stored_table(self, name: str) -> DataFrame:
+        """The table with the columns and types its files have."""
+        return self._spark.read.parquet(table_path(self._data_dir, name))
+
     @property
     def shop_orders(self) -> DataFrame:
         return self.table("shop_orders")

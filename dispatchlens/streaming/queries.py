@@ -34,7 +34,9 @@ def read_table_stream(
     the files are stored with (raw text or typed timestamps), or the
     declared raw schema while no file exists yet.
     """
-    pattern = table_path.rstrip("/") + "*"
+    # A pattern makes the stream accept a single file; this one matches only the table's own name.
+    path = table_path.rstrip("/")
+    pattern = f"{path[:-1]}[{path[-1]}]"
     try:
         schema = spark.read.parquet(pattern).schema
     except AnalysisException:

@@ -26,7 +26,7 @@ def typed(spark):
 def test_typed_tables_read_as_declared(spark, typed):
     _, folder = typed
     orders = read_raw_table(spark, folder, "shop_orders")
-    assert dict(orders.dtypes)["order_purchase_timestamp"] == "string"
+    assert dict(orders.dtypes)["order_purchase_timestamp"] == "timestamp_ntz"
     assert orders.count() == orders.select("order_id").distinct().count()
 
 
