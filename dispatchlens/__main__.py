@@ -5,7 +5,9 @@
 
 ``--write`` stores the result as Parquet and refuses an existing path unless
 ``--overwrite`` is given; without it the first ``--show`` rows are printed.
-``--list`` prints the available reports.
+``--state``, ``--status``, ``--min-orders`` and ``--top`` narrow a report that
+takes such a selection, such as ``slice_report``.  ``--list`` prints the
+available reports.
 """
 
 from __future__ import annotations
@@ -44,6 +46,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--write", metavar="PATH", help="store the result as Parquet at PATH")
     parser.add_argument("--overwrite", action="store_true", help="replace PATH if it exists")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows to print when not writing")
+    parser.add_argument("--state", action="append", dest="states", metavar="CODE", help="only this customer state (repeatable)")
+    parser.add_argument("--status", action="append", dest="statuses", metavar="CLASS", help="only this delivery class (repeatable)")
+    parser.add_argument("--min-orders", type=int, metavar="N", help="leave out categories with fewer orders")
+    parser.add_argument("--top", type=int, dest="top_n", metavar="N", help="number of categories to rank")
     parser.add_argument("--list", action="store_true", help="list the reports and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -53,8 +59,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in reports or not args.data_dir:
         parser.error("give a report name from --list and a data folder")
+    chosen = {k: v for k in ("states", "statuses", "min_orders", "top_n") if (v := getattr(args, k)) is not None}
+    if unknown := set(chosen) - set(inspect.signature(reports[args.report]).parameters):
+        parser.error(f"{args.report} has no selection by {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"dispatchlens-{args.report}").getOrCreate()
-    result = reports[args.report](spark, args.data_dir)
+    result = reports[args.report](spark, args.data_dir, **chosen)
     if args.write:
         result.write.mode("overwrite" if args.overwrite else "errorifexists").parquet(args.write)
     else:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,44 +44,3 @@ def translate_categories(products: DataFrame, category_names: DataFrame) -> Data
 def state_geo_join(state_stats: DataFrame, features: DataFrame) -> DataFrame:
     """Match state metrics to map features on the feature's state key."""
     return state_stats.join(features, state_stats["customer_state"] == features["state_key"], "inner")
-
-
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    salt_columns: Sequence[str],
-    how: str = "left",
-    max_hot_keys: int = 64,
-    buckets: int = 32,
-) -> DataFrame:
-    """Equi-join where ``right`` has at most one row per key and ``left`` may be skewed.
-
-    The ``max_hot_keys`` most frequent left keys (a bounded top-k of a
-    partially aggregated key count) are spread over ``buckets`` salt values
-    taken from a hash of ``salt_columns``, so no single task receives all
-    rows of a hot key; the right rows of those keys (at most
-    ``max_hot_keys``) are replicated once per salt value.  Every other key
-    keeps salt 0.  The salt is a deterministic function of each row, so a
-    retried task reproduces the same shuffle output.  One shuffle join, and
-    the result is exactly the plain join.
-    """
-    if how not in ("left", "inner"):
-        raise ValueError("salted_join supports 'left' and 'inner' joins")
-    freq = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = (
-        freq.orderBy(F.desc("_n"), F.asc(key))
-        .limit(max_hot_keys)
-        .select(key, F.lit(True).alias("_hot"))
-    )
-    salted_left = left.join(F.broadcast(hot), key, "left").select(
-        *[F.col(c) for c in left.columns],
-        F.when(F.col("_hot"), F.pmod(F.hash(*salt_columns), F.lit(buckets))).otherwise(F.lit(0)).alias("_salt"),
-    )
-    salted_right = right.join(F.broadcast(hot), key, "left").select(
-        *[F.col(c) for c in right.columns],
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ).alias("_salt"),
-    )
-    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")

@@ -17,8 +17,8 @@ the first-line category is attached on the same partitioning, and the buyer
 join on ``customer_id`` comes last.  Every raw table that may hold repeated
 rows passes a map-side partial aggregate before its first shuffle, so a
 large group of identical copies is collapsed where it is read.  Buyers and
-products grow with the orders and are joined with shuffle joins; products,
-where one key can hold a large share of the lines, through a salted join.
+products grow with the orders and are joined with shuffle joins; adaptive
+execution splits a product that a large share of the orders has.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dispatchlens.functions.delivery import SECONDS_PER_DAY, is_late
 from dispatchlens.functions.numeric import percentage
 from dispatchlens.functions.timestamps import elapsed_seconds, parse_timestamp
-from dispatchlens.operators.joins import complete_statuses, salted_join
+from dispatchlens.operators.joins import complete_statuses
 from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED
 from dispatchlens.plans.master import sql_seconds, sql_timestamp
 from dispatchlens.plans.states import sql_pct
@@ -165,9 +165,8 @@ def repeat_buyer_late_exposure(delivered: DataFrame, buyers: DataFrame) -> DataF
     ``avg_score_after`` are the mean scores of the orders purchased before,
     at and after that time, over all repeat buyers with a late delivery.
 
-    Per-person figures are aggregates (partial before the shuffle); they are
-    joined back to the orders with a salted join, so a person with a very
-    large number of orders is spread over several tasks.
+    Persons are counted from the per-person figures; only the orders of those
+    who had a late delivery are read again for the scores.
     """
     persons = buyers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
     orders = delivered.select(
@@ -182,16 +181,18 @@ def repeat_buyer_late_exposure(delivered: DataFrame, buyers: DataFrame) -> DataF
         )
         .where(F.col("_n") >= 2)
     )
-    repeat = salted_join(orders, per_person, "customer_unique_id", ["order_id"], "inner")
+    counts = per_person.agg(
+        F.count(F.lit(1)).alias("repeat_buyers"), F.count("_first_late").alias("let_down_buyers")
+    )
     ts, first = F.col("order_purchase_timestamp"), F.col("_first_late")
     score = F.col("review_score")
-    return repeat.agg(
-        F.count_distinct("customer_unique_id").alias("repeat_buyers"),
-        F.count_distinct(F.when(first.isNotNull(), F.col("customer_unique_id"))).alias("let_down_buyers"),
+    scores = orders.join(per_person.where(first.isNotNull()), "customer_unique_id").agg(
         F.avg(F.when(ts < first, score)).alias("avg_score_before"),
         F.avg(F.when(ts == first, score)).alias("avg_score_at"),
         F.avg(F.when(ts > first, score)).alias("avg_score_after"),
     )
+    both = counts.unionByName(scores, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in both.columns])
 
 
 # --- Reference SQL (DuckDB) ------------------------------------------------------

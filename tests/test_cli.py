@@ -26,3 +26,14 @@ def test_runs_a_report(spark, capsys, tmp_path):
     with pytest.raises(Exception):
         main(["state_late_ranking", table_dir("sf0.001"), "--write", out])
     assert main(["state_late_ranking", table_dir("sf0.001"), "--write", out, "--overwrite"]) == 0
+
+
+def test_selection_reaches_the_report(spark, tmp_path):
+    out = f"{tmp_path}/slice"
+    selection = ["--state", "SP", "--status", "Late", "--min-orders", "1", "--top", "2"]
+    assert main(["slice_report", table_dir("sf0.001"), "--write", out, *selection]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert {r["key"] for r in rows if r["section"] == "states"} == {"SP"}
+    assert len({r["key"] for r in rows if r["section"] == "top_categories"}) == 2
+    with pytest.raises(SystemExit):
+        main(["order_status_counts", table_dir("sf0.001"), "--top", "2"])

@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from dispatchlens.operators.checks import GrainError, check_one_row_per_key
 from dispatchlens.operators.dedup import earliest_review, first_line
 from dispatchlens.operators.filters import delivered_filter, excluded_filter, slice_orders
-from dispatchlens.operators.joins import salted_join
 from dispatchlens.operators.lowess import lowess_trend, lowess_values
 from dispatchlens.operators.shaping import parse_timestamps, preview_rows, project_columns, rename_columns
 from dispatchlens.operators.stats import box_stats, describe_column, pearson
 from dispatchlens.plans import phases, reviews, states
-from tests.compare import assert_frames_match
 
 REVIEW_DDL = "review_id string, order_id string, review_score int, review_creation_date string"
 
@@ -212,22 +210,6 @@ def test_lowess_trend_per_group(spark):
     assert all(abs(r.trend - r.y) < 1e-9 for r in out)
 
 
-def test_salted_join_matches_plain_join(spark):
-    # One key holds most rows; another key has no match; one row has a null key.
-    left = spark.createDataFrame(
-        [(i, "hot") for i in range(300)] + [(1000 + i, f"k{i % 7}") for i in range(50)]
-        + [(2000, "missing"), (2001, None)],
-        "id long, key string",
-    )
-    right = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"V{i}") for i in range(7)], "key string, v string")
-    for how in ("left", "inner"):
-        got = salted_join(left, right, "key", ["id"], how, max_hot_keys=2, buckets=5).select("id", "key", "v")
-        want = left.join(right, "key", how).select("id", "key", "v")
-        assert_frames_match(got.toPandas(), want.toPandas())
-    salted = salted_join(left, right, "key", ["id"], "left", max_hot_keys=2, buckets=5)
-    assert salted.columns == ["key", "id", "v"]
-
-
 def test_projection_renaming_and_preview(spark):
     df = spark.createDataFrame([(3, "c", 1.0), (1, "a", 2.0), (1, "b", 0.5), (2, "d", 9.0)], "k long, s string, v double")
     assert project_columns(df, ["v", "k"]).columns == ["v", "k"]
