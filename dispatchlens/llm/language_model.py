@@ -55,6 +55,11 @@ class Vocabulary:
     def end(self) -> int:
         return int(self.classes[np.searchsorted(self.hashes, END)])
 
+    @property
+    def texts(self) -> int:
+        """Training texts: each has one end."""
+        return int(self.counts[np.searchsorted(self.hashes, END)])
+
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Class and count of each token, and whether its class is its own; the count of a rarer word is 0."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -136,12 +141,12 @@ def train_network(
 ) -> np.ndarray:
     """Weights fitted to ``docs`` (``doc_id``, ``text``).
 
-    ``start_rows`` texts give every partition the same start; each partition
+    About ``start_rows`` texts give every partition the same start; each partition
     then trains on ``share`` of its texts, so the work grows with the
     corpus, and Spark averages the weights by the tokens seen.
     """
-    drawn = docs.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)))
-    sample = drawn.orderBy("draw", "doc_id").limit(start_rows).select("text").toPandas()["text"]
+    drawn = docs.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 53)) / float(1 << 53))
+    sample = drawn.filter(F.col("draw") * max(vocabulary.texts, 1) < start_rows).select("text").toPandas()["text"]
     net = GatedNetwork(classes, hidden)
     texts = list(_class_sequences(pa.array(sample, type=pa.large_string()), vocabulary))
     for step in (4 * rate, 2 * rate):
@@ -160,7 +165,7 @@ def train_network(
             )
 
     trained = (
-        drawn.filter(F.col("draw") < int(share * 1_000_000)).select("text").mapInArrow(run, "seen long, weights array<double>")
+        drawn.filter(F.col("draw") < share).select("text").mapInArrow(run, "seen long, weights array<double>")
         .select("seen", F.posexplode("weights").alias("place", "weight"))
         .groupBy("place").agg((F.sum(F.col("seen") * F.col("weight")) / F.sum("seen")).alias("weight"))
         .toPandas().sort_values("place")
