@@ -9,37 +9,53 @@ return a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlens.operators.checks import check_one_row_per_key
 from dispatchlens.operators.shaping import preview_rows as first_rows
 from dispatchlens.operators.filters import excluded_filter
 from dispatchlens.plans import categories as cat
+from dispatchlens.plans import comments as cm
 from dispatchlens.plans import ingest as ing
 from dispatchlens.plans import marts as mt
 from dispatchlens.plans import master as m
 from dispatchlens.plans import phases as ph
 from dispatchlens.plans import profiling as pr
+from dispatchlens.plans import promises as pm
 from dispatchlens.plans import report as rp
 from dispatchlens.plans import reviews as rv
+from dispatchlens.plans import risk
 from dispatchlens.plans import sellers as se
 from dispatchlens.plans import states as st
 from dispatchlens.session import output_root
-from dispatchlens.sources.geo import explode_features
-from dispatchlens.sources.raw import Sources
+from dispatchlens.sources.geo import explode_features, outline_extents, read_geojson
+from dispatchlens.sources.raw import Sources, bind_declared, read_csv_text
 from dispatchlens.sources.schemas import RAW_SCHEMAS
 from dispatchlens import refresh
 from dispatchlens import streaming as sm
 from dispatchlens.operators.dedup import earliest_review
-from dispatchlens.sources.sinks import path_exists, table_complete, write_table
+from dispatchlens.sources.sinks import new_version, path_exists, publish, table_complete, write_table
 from dispatchlens.streaming.queries import current_earliest_reviews
 
 
-def _store(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Overwrite a named table under the job output folder and read it back."""
+def _store(
+    spark: SparkSession, df: DataFrame, data_dir: str, name: str, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Publish a named table under the job output folder and read it back.
+
+    A table that fails its ``check`` is not published: the last good one stays.
+    """
     path = f"{output_root(spark, data_dir)}/tables/{name}"
-    write_table(df, path)
-    return spark.read.parquet(path)
+    version = new_version(path)
+    write_table(df, version)
+    stored = spark.read.parquet(version)
+    if check:
+        check(stored)
+    publish(spark, path, version)
+    return stored
 
 
 # --- lazy building blocks shared by the reports ------------------------------
@@ -88,14 +104,15 @@ def state_stats_of(src: Sources) -> DataFrame:
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order master and check it has one row per distinct order."""
     src = Sources.load(spark, data_dir)
-    stored = _store(spark, master_of(src), data_dir, "master")
-    check_one_row_per_key("order master", stored, src.shop_orders, "order_id")
-    return stored
+    return _store(
+        spark, master_of(src), data_dir, "master",
+        lambda stored: check_one_row_per_key("order master", stored, src.shop_orders, "order_id"),
+    )
 
 
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five orders of the order master, with all columns."""
-    return first_rows(master_of(Sources.load(spark, data_dir)), ["order_id"], 5)
+def preview_rows(spark: SparkSession, data_dir: str, n: int = 5, order_by: str = "order_id") -> DataFrame:
+    """The first ``n`` orders of the order master by one column, with all columns; nulls come last."""
+    return first_rows(master_of(Sources.load(spark, data_dir)), [order_by], n)
 
 
 def build_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +128,11 @@ def build_delivered_cat(spark: SparkSession, data_dir: str) -> DataFrame:
     the orders (the optimizer drops the joins whose columns it does not use).
     """
     src = Sources.load(spark, data_dir)
-    stored = _store(spark, delivered_cat_of(src), data_dir, "delivered_cat")
-    check_one_row_per_key("delivered orders with category", stored, delivered_of(src, located=False), "order_id")
-    return stored
+    delivered = delivered_of(src, located=False)
+    return _store(
+        spark, delivered_cat_of(src), data_dir, "delivered_cat",
+        lambda stored: check_one_row_per_key("delivered orders with category", stored, delivered, "order_id"),
+    )
 
 
 def build_phases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,10 +193,14 @@ def delivery_kpis_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.delivery_kpis_by_state(delivered_of(Sources.load(spark, data_dir)))
 
 
-def state_map_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """State late percentages matched to outline features, with a severity band."""
+def state_map_data(spark: SparkSession, data_dir: str, outlines: str | None = None) -> DataFrame:
+    """State late percentages matched to outline features, with a severity band.
+
+    ``outlines`` names a GeoJSON file to use instead of the ``state_shapes`` table.
+    """
     src = Sources.load(spark, data_dir)
-    return st.state_map_data(state_stats_of(src), explode_features(src.state_shapes))
+    shapes = read_geojson(spark, outlines) if outlines else src.state_shapes
+    return st.state_map_data(state_stats_of(src), explode_features(shapes))
 
 
 def state_status_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,6 +481,39 @@ def repeat_buyer_late_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return se.repeat_buyer_late_exposure(delivered_of(src, located=False), src.buyers)
 
 
+def promise_by_state(spark: SparkSession, data_dir: str, target: float = 95) -> DataFrame:
+    """The shortest promise that ``target`` percent of each state's orders would have met."""
+    return pm.promise_by_state(delivered_of(Sources.load(spark, data_dir)), target)
+
+
+def fulfilment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, orders waiting for approval, in the warehouse and in transit, and those overdue."""
+    return pm.fulfilment_backlog(m.distinct_orders(Sources.load(spark, data_dir).shop_orders))
+
+
+def late_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words used more often in reviews of late orders than of punctual ones."""
+    src = Sources.load(spark, data_dir)
+    counts = cm.comment_word_counts(src.shop_orders, src.order_reviews)
+    return cm.late_review_words(_store(spark, counts, data_dir, "comment_words"))
+
+
+def late_risk_scores(spark: SparkSession, data_dir: str, cutoff: str = "2018-06-01 00:00:00") -> DataFrame:
+    """Each later order's estimated chance of arriving late, learned from deliveries before ``cutoff``.
+
+    The fitted model is stored under ``models/late_risk`` in the job output folder.
+    """
+    src = Sources.load(spark, data_dir)
+    orders = m.with_buyer_location(m.distinct_orders(src.shop_orders), src.buyers)
+    features = _store(spark, risk.order_features(orders, src.order_lines, src.products), data_dir, "order_features")
+    path = f"{output_root(spark, data_dir)}/models/late_risk"
+    version = new_version(path)
+    model = risk.fit_late_risk(features, cutoff)
+    model.save(version)
+    publish(spark, path, version)
+    return risk.score_late_risk(model, features, cutoff)
+
+
 # --- ingestion, marts and the dashboard report ----------------------------------------
 
 
@@ -469,17 +525,45 @@ def ingest_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     read (see :func:`typed_dir`).
     """
     src = Sources.load(spark, data_dir)
-    root = f"{output_root(spark, data_dir)}/ingest"
-    summary = None
+    parts = []
     for name in RAW_SCHEMAS:
         raw = src.table(name)
-        typed_path = f"{root}/typed/{name}.parquet"
-        bad_path = f"{root}/quarantine/{name}"
-        write_table(ing.typed_table(name, raw), typed_path)
-        write_table(ing.quarantine_rows(name, raw), bad_path)
-        part = ing.ingest_summary(name, raw, spark.read.parquet(typed_path), spark.read.parquet(bad_path))
-        summary = part if summary is None else summary.unionByName(part)
-    return summary
+        typed, bad = _ingest(spark, data_dir, name, ing.typed_table(name, raw), src.stored_table(name))
+        parts.append(ing.ingest_summary(name, raw, typed, bad))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _ingest(
+    spark: SparkSession, data_dir: str, name: str, typed: DataFrame, raw: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Write a typed table and the raw rows with invalid values; return both as stored."""
+    typed_path = f"{typed_dir(spark, data_dir)}/{name}.parquet"
+    bad_path = f"{output_root(spark, data_dir)}/ingest/quarantine/{name}"
+    write_table(typed, typed_path)
+    write_table(ing.quarantine_rows(name, raw), bad_path)
+    return spark.read.parquet(typed_path), spark.read.parquet(bad_path)
+
+
+def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``<table>.csv`` exports into the typed tables; report what each column holds.
+
+    Afterwards every report but the map runs on :func:`typed_dir`; the map
+    takes its outlines from a GeoJSON file.
+    """
+    parts = []
+    for name, schema in RAW_SCHEMAS.items():
+        if name == "state_shapes":
+            continue
+        text = ing.distinct_rows(read_csv_text(spark, f"{data_dir.rstrip('/')}/{name}.csv", schema))
+        typed, _ = _ingest(spark, data_dir, name, ing.typed(name, bind_declared(text, name)), text)
+        parts.append(ing.column_report(name, typed))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_state_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the outlines of a GeoJSON file, or a folder of them, with their extents."""
+    features = explode_features(read_geojson(spark, data_dir))
+    return _store(spark, outline_extents(features), data_dir, "state_outlines")
 
 
 def typed_dir(spark: SparkSession, data_dir: str) -> str:

@@ -9,17 +9,19 @@ on ``order_id``, ready for the join with the orders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.timestamps import parse_timestamp
 
 
-def earliest_review(reviews: DataFrame) -> DataFrame:
+def earliest_review(reviews: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One review per order: earliest creation date, undated last, then smallest id.
 
-    Returns ``order_id, review_id, review_score, review_creation_date`` with
-    the date parsed to ``timestamp_ntz``.  Repeated identical rows do not
+    Returns ``order_id, review_id, review_score, review_creation_date`` and the
+    columns named in ``also``, with the date parsed to ``timestamp_ntz``.  Repeated identical rows do not
     matter, and the winner does not depend on row order.
     """
     created = parse_timestamp("review_creation_date")
@@ -28,6 +30,7 @@ def earliest_review(reviews: DataFrame) -> DataFrame:
         created.alias("review_creation_date"),
         F.col("review_id"),
         F.col("review_score"),
+        *[F.col(c) for c in also],
     )
     return (
         reviews.groupBy("order_id")
@@ -37,6 +40,7 @@ def earliest_review(reviews: DataFrame) -> DataFrame:
             F.col("r.review_id").alias("review_id"),
             F.col("r.review_score").alias("review_score"),
             F.col("r.review_creation_date").alias("review_creation_date"),
+            *[F.col(f"r.{c}").alias(c) for c in also],
         )
     )
 

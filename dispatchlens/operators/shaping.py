@@ -24,13 +24,13 @@ def rename_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> D
 
 
 def preview_rows(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order, ties broken by the remaining columns.
+    """The first ``n`` rows in ``order_by`` order, nulls last, ties broken by the remaining columns.
 
     Planned as a top-k (each task keeps its best ``n`` rows), so the preview
     never sorts or collects the whole table.
     """
     rest = [c for c in df.columns if c not in order_by]
-    return df.orderBy(*order_by, *rest).limit(n)
+    return df.orderBy(*[F.asc_nulls_last(c) for c in [*order_by, *rest]]).limit(n)
 
 
 def parse_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -56,53 +56,63 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return bind_declared(spark.read.parquet(table_path(data_dir, name)), name)
 
 
-def read_csv_table(
+# Texts that stand for a missing value in the CSV exports; the empty text always does.
+NULL_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+    "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
+def record_separator(spark: SparkSession, path: str) -> str:
+    """CR LF when the header line of a CSV export ends in it, else LF."""
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    return "\r\n" if header and header[0].endswith("\r") else "\n"
+
+
+def read_csv_text(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    null_tokens: Iterable[str] = (),
+    null_tokens: Iterable[str] = NULL_TOKENS,
     line_sep: str | None = None,
 ) -> DataFrame:
-    """Read a headed CSV export and bind it to ``schema`` by column name.
-
-    Every field is read as text with ``multiLine`` (quoted line breaks stay
-    inside one record) and ``"`` as both quote and escape (doubled quotes).
-    A UTF-8 byte-order mark before the header is dropped by the reader.
-    Columns are then selected by header name and cast, so a file with extra
-    or reordered columns still binds correctly; a declared column missing
-    from the header reads as null.  Text equal to one of ``null_tokens``
-    (for example ``NA``) becomes null; numbers that do not parse become null.
-    Pass ``line_sep='\r\n'`` for exports whose records end in CR LF: line
-    breaks inside quoted text are then kept exactly, where the default
-    separator detection would turn an embedded CR LF into LF.  ``multiLine``
-    files are not splittable, so large exports should be converted to
-    Parquet once.
+    """The columns of ``schema`` from a headed CSV export, all as text.
+
+    Columns are found by header name, so extra or reordered columns do not
+    matter and one missing from the header reads as null.  Fields that are
+    empty or equal to one of ``null_tokens`` are null, quoted or not; all
+    other text is kept as it is, line breaks inside quotes included.  A
+    byte-order mark before the header is dropped.  The record separator is
+    taken from the header line unless ``line_sep`` names it.
+
+    A file with quoted line breaks cannot be split, so each file is read by
+    one task: export large tables as many files in one folder.
     """
-    reader = spark.read
-    if line_sep is not None:
-        reader = reader.option("lineSep", line_sep)
-    raw = (
-        reader.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    raw = spark.read.csv(
+        path, header=True, multiLine=True, quote='"', escape='"', inferSchema=False,
+        lineSep=line_sep or record_separator(spark, path),
     )
-    tokens = list(null_tokens)
-    cols = []
-    present = set(raw.columns)
-    for field in schema.fields:
-        if field.name in present:
-            c = F.col(f"`{field.name}`")
-            if tokens:
-                c = F.when(c.isin(*tokens), F.lit(None)).otherwise(c)
-            c = c.try_cast(field.dataType) if not isinstance(field.dataType, T.StringType) else c
-        else:
-            c = F.lit(None).cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return raw.select(*cols)
+    tokens = ["", *null_tokens]
+    fields = [
+        F.when(~F.col(f"`{f.name}`").isin(tokens), F.col(f"`{f.name}`")) if f.name in raw.columns else F.lit(None).cast("string")
+        for f in schema.fields
+    ]
+    return raw.select(*[c.alias(f.name) for c, f in zip(fields, schema.fields)])
+
+
+def read_csv_table(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_tokens: Iterable[str] = NULL_TOKENS,
+    line_sep: str | None = None,
+) -> DataFrame:
+    """A headed CSV export with the types of ``schema``; text that does not convert becomes null.
+
+    See :func:`read_csv_text` for how fields are read.
+    """
+    text = read_csv_text(spark, path, schema, null_tokens, line_sep)
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Sources:

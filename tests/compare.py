@@ -30,8 +30,10 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, (dt.datetime, dt.date)):
+    if isinstance(v, dt.datetime):
         return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, bool):
