@@ -441,13 +441,13 @@ QUARANTINED_TABLES = ("shop_orders", "order_reviews", "order_lines")
 def invalid_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List invalid timestamp texts and copy the offending raw rows to quarantine."""
     src = Sources.load(spark, data_dir)
-    root = output_root(spark, data_dir)
+    quarantined = {}
     for name in QUARANTINED_TABLES:
-        write_table(
-            pr.rows_with_invalid_timestamps(name, src.table(name)).distinct(),
-            f"{root}/quarantine/timestamps/{name}",
-        )
-    return pr.invalid_timestamps({name: src.table(name) for name in QUARANTINED_TABLES})
+        bad = pr.rows_with_invalid_timestamps(name, src.table(name)).distinct()
+        path = f"{output_root(spark, data_dir)}/quarantine/timestamps/{name}"
+        write_table(bad, path)
+        quarantined[name] = spark.read.parquet(path)
+    return pr.invalid_timestamps(quarantined)
 
 
 def approx_distinct_buyers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

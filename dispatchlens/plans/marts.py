@@ -22,7 +22,7 @@ from dispatchlens.plans.master import PHASES_CTES as _PHASES_CTES
 from dispatchlens.plans.states import _STATE_AGG as _STATE_TAIL
 from dispatchlens.plans.states import state_scorecard
 from dispatchlens.sources.raw import Sources
-from dispatchlens.sources.sinks import table_complete, write_table
+from dispatchlens.sources.sinks import new_version, publish, published, table_complete, write_table
 
 MART_ORDER_COLUMNS = (
     "order_id",
@@ -62,14 +62,11 @@ SELECTION_ORDER = ("customer_state", "delivery_status")
 
 def marts_from_delivered(delivered: DataFrame, src: Sources) -> dict[str, DataFrame]:
     """The four marts, derived from one delivered-orders table."""
+    labelled = m.build_delivered_cat(delivered, src.order_lines, src.products, src.category_names)
     return {
-        "mart_orders": delivered.select(*MART_ORDER_COLUMNS).sortWithinPartitions(*SELECTION_ORDER),
-        "mart_orders_cat": m.build_delivered_cat(
-            delivered, src.order_lines, src.products, src.category_names
-        ).select(*MART_CAT_COLUMNS).sortWithinPartitions(*SELECTION_ORDER),
-        "mart_phases": m.build_phases(delivered).select(*MART_PHASE_COLUMNS).sortWithinPartitions(
-            *SELECTION_ORDER
-        ),
+        "mart_orders": delivered.select(*MART_ORDER_COLUMNS),
+        "mart_orders_cat": labelled.select(*MART_CAT_COLUMNS),
+        "mart_phases": m.build_phases(delivered).select(*MART_PHASE_COLUMNS),
         "mart_states": state_scorecard(delivered),
     }
 
@@ -77,28 +74,31 @@ def marts_from_delivered(delivered: DataFrame, src: Sources) -> dict[str, DataFr
 def export_marts(spark: SparkSession, src: Sources, out_dir: str) -> DataFrame:
     """Write the four marts under ``out_dir`` and return their row counts.
 
-    Every write replaces the previous folder, so a rerun after a stop leaves
-    four complete tables and never a doubled one; counts are taken from the
-    tables as read back.
+    The marts are published together once all are written, so readers never
+    get tables of two different exports, also not after a stop half way.
+    Counts are taken from the tables as read back.
     """
-    base = f"{out_dir}/_delivered"
+    version = new_version(out_dir)
+    base = f"{version}/delivered"
     write_table(m.build_delivered(m.build_master(src.shop_orders, src.order_reviews, src.buyers)), base)
     delivered = spark.read.parquet(base)
     manifest = None
     for name, df in marts_from_delivered(delivered, src).items():
-        path = f"{out_dir}/{name}"
-        write_table(df, path)
+        path = f"{version}/{name}"
+        write_table(df if name == "mart_states" else df.sortWithinPartitions(*SELECTION_ORDER), path)
         part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("mart_name"), "row_count"
         )
         manifest = part if manifest is None else manifest.unionByName(part)
+    publish(spark, out_dir, version)
     return manifest
 
 
 def load_marts(spark: SparkSession, mart_dir: str, src: Sources) -> Marts:
-    """Stored marts when all three exist and are complete, else a lazy rebuild."""
-    paths = {name: f"{mart_dir}/{name}" for name in DASHBOARD_MARTS}
-    if all(table_complete(spark, p) for p in paths.values()):
+    """The marts last published when all three are complete, else a lazy rebuild."""
+    version = published(spark, mart_dir)
+    paths = {name: f"{version}/{name}" for name in DASHBOARD_MARTS}
+    if version and all(table_complete(spark, p) for p in paths.values()):
         return Marts(
             orders_cat=spark.read.parquet(paths["mart_orders_cat"]),
             states=spark.read.parquet(paths["mart_states"]),

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pyspark.sql.functions as F
 import pytest
 
+from dispatchlens.operators.filters import slice_orders
+from dispatchlens.plans import categories as cat
 from dispatchlens.plans import ingest as ing
 from dispatchlens.plans import marts as mt
 from dispatchlens.plans import master as m
+from dispatchlens.plans import phases as ph
+from dispatchlens.plans import reviews as rv
+from dispatchlens.plans import states as st
 from dispatchlens.plans.report import REPORT_COLUMNS, slice_report
 from dispatchlens.sources.geo import explode_features, read_geojson
 from dispatchlens.sources.raw import Sources, read_csv_table
 from dispatchlens.sources.schemas import ORDER_REVIEWS
-from dispatchlens.sources.sinks import table_complete
+from dispatchlens.sources.sinks import path_exists, published, table_complete, write_table
 from tests.compare import assert_frames_match
 from tests.conftest import table_dir
 
@@ -90,7 +96,7 @@ def test_marts_round_trip_and_rebuild(spark, tmp_path):
     out = str(tmp_path / "marts")
     # Nothing stored yet: rebuilt lazily, and nothing is written.
     rebuilt = mt.load_marts(spark, out, src)
-    assert rebuilt.rebuilt and not table_complete(spark, f"{out}/mart_orders_cat")
+    assert rebuilt.rebuilt and published(spark, out) is None and not path_exists(spark, out)
     manifest = {r.mart_name: r.row_count for r in mt.export_marts(spark, src, out).collect()}
     assert set(manifest) == set(mt.MART_NAMES)
     stored = mt.load_marts(spark, out, src)
@@ -143,8 +149,52 @@ def test_interrupted_mart_write_counts_as_missing(spark, tmp_path):
     spark.range(1).write.parquet(str(partial))
     (partial / "_SUCCESS").unlink()
     assert not table_complete(spark, str(partial))
-    (tmp_path / "marts" / "mart_phases" / "_SUCCESS").unlink()
+    Path(published(spark, out), "mart_phases", "_SUCCESS").unlink()
     assert mt.load_marts(spark, out, src).rebuilt
     again = {r.mart_name: r.row_count for r in mt.export_marts(spark, src, out).collect()}
     assert again == manifest
     assert not mt.load_marts(spark, out, src).rebuilt
+
+
+def test_a_stop_between_two_marts_leaves_the_previous_set(spark, tmp_path, monkeypatch):
+    src, out = Sources(spark, table_dir("sf0.001")), str(tmp_path / "marts")
+    mt.export_marts(spark, src, out)
+    before = published(spark, out)
+
+    def stop_at_phases(df, path):
+        if path.endswith("mart_phases"):
+            raise KeyboardInterrupt
+        write_table(df, path)
+
+    monkeypatch.setattr(mt, "write_table", stop_at_phases)
+    with pytest.raises(KeyboardInterrupt):
+        mt.export_marts(spark, src, out)
+    assert published(spark, out) == before and not mt.load_marts(spark, out, src).rebuilt
+
+
+@pytest.mark.parametrize("states, statuses", [(None, None), (["SP", "MA"], ["Late", "Super Late"])])
+def test_slice_report_agrees_with_the_single_reports(spark, states, statuses):
+    src = Sources(spark, table_dir("odd"))
+    delivered = m.delivered_cat_from_sources(
+        src.shop_orders, src.order_reviews, src.buyers, src.order_lines, src.products, src.category_names
+    )
+    chosen = slice_orders(delivered, states, statuses)
+    report = slice_report(spark, delivered, m.build_phases(delivered), states, statuses, min_orders=5, top_n=4)
+    found = {(r.section, r.key, r.metric): r.value for r in report.collect()}
+
+    def expect(section, key, df):
+        rows = df.collect()
+        assert len(rows) == len({k[1] for k in found if k[0] == section})
+        for row in rows:
+            for metric in {k[2] for k in found if k[0] == section}:
+                value = found[section, key(row), metric]
+                assert value == (None if row[metric] is None else pytest.approx(row[metric], rel=1e-9)), (section, row)
+
+    expect("kpis", lambda r: "selection", st.delivery_kpis(chosen))
+    expect("states", lambda r: r.customer_state, st.state_scorecard(chosen))
+    expect("review_by_status", lambda r: r.delivery_status, rv.review_by_status(spark, chosen))
+    expect("score_distribution", lambda r: f"{r.delivery_status}|{r.score_label}", rv.score_distribution(chosen))
+    expect("delay_bins", lambda r: str(r.delay_bin), rv.review_trend(chosen, rv.THREE_DAY_BINS))
+    expect("top_categories", lambda r: r.product_category_name_english, cat.top_categories(cat.category_scorecard(chosen), 4, 5))
+    means = ph.phase_means(spark, m.build_phases(chosen, keep_seconds=True), 1)
+    expect("phases", lambda r: f"{r.delivery_status}|{r.phase}", ph.phase_long(means))
