@@ -1,8 +1,8 @@
 """Picking one row per key.
 
-Both pickers are aggregations (``min`` of an ordered struct) rather than a
+The picker is an aggregation (``min`` of an ordered struct) rather than a
 ``row_number`` window: the aggregate combines map-side before the shuffle,
-so an order with very many reviews or lines costs one partial row per task
+so an order with very many reviews costs one partial row per task
 instead of one sorted partition, and the result comes out hash-partitioned
 on ``order_id``, ready for the join with the orders.
 """
@@ -43,15 +43,3 @@ def earliest_review(reviews: DataFrame, also: Sequence[str] = ()) -> DataFrame:
             *[F.col(f"r.{c}").alias(c) for c in also],
         )
     )
-
-
-def first_line(lines: DataFrame) -> DataFrame:
-    """The line with the smallest ``order_item_id`` of each order.
-
-    Returns ``order_id, order_item_id, product_id``.
-    """
-    return (
-        lines.groupBy("order_id")
-        .agg(F.min(F.struct("order_item_id", "product_id")).alias("l"))
-        .select("order_id", "l.order_item_id", "l.product_id")
-    )

@@ -1,26 +1,11 @@
-"""Column selection, renaming, timestamp typing and deterministic previews."""
+"""Deterministic previews."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from dispatchlens.functions.timestamps import parse_timestamp
-
-
-def project_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*[F.col(f"`{c}`") for c in cols])
-
-
-def rename_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:
-    """Rename columns by a mapping (old -> new) or give every column a new name by position."""
-    if isinstance(names, Mapping):
-        return df.withColumnsRenamed(dict(names))
-    return df.toDF(*names)
 
 
 def preview_rows(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
@@ -31,23 +16,3 @@ def preview_rows(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
     """
     rest = [c for c in df.columns if c not in order_by]
     return df.orderBy(*[F.asc_nulls_last(c) for c in [*order_by, *rest]]).limit(n)
-
-
-def parse_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Make ``cols`` ``timestamp_ntz`` columns, whatever they are stored as.
-
-    Text goes through :func:`parse_timestamp` (invalid text becomes null);
-    ``timestamp_ntz`` is kept as it is; a zoned ``timestamp`` becomes its
-    wall-clock time in the session zone.
-    """
-    kinds = {f.name: f.dataType for f in df.schema.fields}
-    out = {}
-    for c in cols:
-        kind = kinds[c]
-        if isinstance(kind, T.TimestampNTZType):
-            continue
-        if isinstance(kind, T.TimestampType):
-            out[c] = F.col(f"`{c}`").cast("timestamp_ntz")
-        else:
-            out[c] = parse_timestamp(F.col(f"`{c}`").cast("string"))
-    return df.withColumns(out) if out else df

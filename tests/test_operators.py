@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dispatchlens.functions.timestamps import parse_timestamp
 from dispatchlens.operators.checks import GrainError, check_one_row_per_key
-from dispatchlens.operators.dedup import earliest_review, first_line
+from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_filter, excluded_filter, slice_orders
 from dispatchlens.operators.lowess import lowess_trend, lowess_values
-from dispatchlens.operators.shaping import parse_timestamps, preview_rows, project_columns, rename_columns
+from dispatchlens.operators.shaping import preview_rows
+from dispatchlens.plans.master import first_products
 from dispatchlens.operators.stats import box_stats, describe_column, pearson
 from dispatchlens.plans import phases, reviews, states
 
@@ -38,7 +40,7 @@ def test_first_line_is_smallest_item(spark):
         [("o1", 2, "p2"), ("o1", 1, "p1"), ("o1", 1, "p1"), ("o2", 3, "p9")],
         "order_id string, order_item_id long, product_id string",
     )
-    assert {r.order_id: r.product_id for r in first_line(df).collect()} == {"o1": "p1", "o2": "p9"}
+    assert {r.order_id: r.product_id for r in first_products(df).collect()} == {"o1": "p1", "o2": "p9"}
 
 
 def test_delivered_and_excluded_partition_the_orders(spark):
@@ -210,12 +212,11 @@ def test_lowess_trend_per_group(spark):
     assert all(abs(r.trend - r.y) < 1e-9 for r in out)
 
 
-def test_projection_renaming_and_preview(spark):
+def test_preview_is_a_top_k_with_nulls_last(spark):
     df = spark.createDataFrame([(3, "c", 1.0), (1, "a", 2.0), (1, "b", 0.5), (2, "d", 9.0)], "k long, s string, v double")
-    assert project_columns(df, ["v", "k"]).columns == ["v", "k"]
-    assert rename_columns(df, {"s": "label"}).columns == ["k", "label", "v"]
-    assert rename_columns(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
     assert [tuple(r) for r in preview_rows(df, ["k"], 2).collect()] == [(1, "a", 2.0), (1, "b", 0.5)]
+    gaps = spark.createDataFrame([(None, 1), (2, 2)], "k int, v int")
+    assert [r.k for r in preview_rows(gaps, ["k"], 2).collect()] == [2, None]
     plan = preview_rows(df, ["k"], 2)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
 
@@ -224,6 +225,7 @@ def test_parse_timestamps_accepts_text_and_timestamps(spark):
     df = spark.sql(
         "SELECT '2017-10-15 00:00:00' AS a, timestamp_ntz'2018-01-10 23:59:59' AS b, 'N/A' AS c"
     )
-    row = parse_timestamps(df, ["a", "b", "c"]).first()
+    parsed = df.select(*[parse_timestamp(c).alias(c) for c in df.columns])
+    row = parsed.first()
     assert (row.a, row.b, row.c) == (dt.datetime(2017, 10, 15), dt.datetime(2018, 1, 10, 23, 59, 59), None)
-    assert dict(parse_timestamps(df, ["a", "b"]).dtypes)["a"] == "timestamp_ntz"
+    assert dict(parsed.dtypes)["a"] == "timestamp_ntz"
