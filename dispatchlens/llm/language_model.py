@@ -7,8 +7,8 @@ are grouped by how they end, which also places words never seen before.
 
 Counts cover every training text and stay distributed: frequent words are
 looked up where the text is read, the others by a join.  The network starts
-from a small sample and is then trained on every partition's texts, and the
-weights are averaged.
+from a small sample and is then trained on all texts of every partition, and
+the weights are averaged.
 """
 
 from __future__ import annotations
@@ -137,16 +137,16 @@ def _class_sequences(column: pa.Array, vocabulary: Vocabulary) -> Iterator[np.nd
 
 
 def train_network(
-    docs: DataFrame, vocabulary: Vocabulary, classes: int, hidden: int, start_rows: int, share: float, rate: float
+    docs: DataFrame, vocabulary: Vocabulary, classes: int, hidden: int, start_rows: int, rate: float
 ) -> np.ndarray:
     """Weights fitted to ``docs`` (``doc_id``, ``text``).
 
     About ``start_rows`` texts give every partition the same start; each partition
-    then trains on ``share`` of its texts, so the work grows with the
-    corpus, and Spark averages the weights by the tokens seen.
+    then trains on all of its texts, and Spark averages the weights by the
+    tokens seen.
     """
-    drawn = docs.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 53)) / float(1 << 53))
-    sample = drawn.filter(F.col("draw") * max(vocabulary.texts, 1) < start_rows).select("text").toPandas()["text"]
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 53)) / float(1 << 53)
+    sample = docs.filter(draw * max(vocabulary.texts, 1) < start_rows).select("text").toPandas()["text"]
     net = GatedNetwork(classes, hidden)
     texts = list(_class_sequences(pa.array(sample, type=pa.large_string()), vocabulary))
     for step in (4 * rate, 2 * rate):
@@ -165,7 +165,7 @@ def train_network(
             )
 
     trained = (
-        drawn.filter(F.col("draw") < share).select("text").mapInArrow(run, "seen long, weights array<double>")
+        docs.select("text").mapInArrow(run, "seen long, weights array<double>")
         .select("seen", F.posexplode("weights").alias("place", "weight"))
         .groupBy("place").agg((F.sum(F.col("seen") * F.col("weight")) / F.sum("seen")).alias("weight"))
         .toPandas().sort_values("place")
@@ -218,7 +218,6 @@ def score_likelihood(
     classes: int = 128,
     hidden: int = 24,
     start_rows: int = 400,
-    share: float = 0.125,
     rate: float = 0.002,
 ) -> DataFrame:
     """Log probability of every whole text of ``docs``, learning from the rows where ``learns`` holds.
@@ -233,7 +232,7 @@ def score_likelihood(
     training = docs.filter("learns")
     counts = stored(count_words(training), "word-counts")
     vocabulary = read_vocabulary(counts, frequent, own_classes, classes)
-    weights = train_network(training, vocabulary, classes, hidden, start_rows, share, rate)
+    weights = train_network(training, vocabulary, classes, hidden, start_rows, rate)
 
     scored = score_texts(docs, vocabulary, weights, classes, hidden)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")

@@ -99,6 +99,15 @@ def test_likelihoods_count_every_token_and_beat_counts_on_unseen_texts(make_docs
     assert score_likelihood(make_docs([]), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("only", [1, 2, 3])
+def test_the_network_learns_from_every_training_text(make_docs, only):
+    docs = make_docs({k: made_up_text(random.Random(15), 200, 20) for k in (1, 2, 3)})
+    trained, untrained = (
+        score_likelihood(docs, F.col("doc_id") == only, start_rows=0, rate=rate).agg(F.sum("score")).first()[0] for rate in (0.002, 0.0)
+    )
+    assert trained > untrained + 1
+
+
 def test_pages_lose_everything_around_the_article(spark):
     body = "<h2>Head &amp; line</h2><p>First <b>bo</b>ld<br>text</p><ul><li>one<li>two</ul>"
     page = (
