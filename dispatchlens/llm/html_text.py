@@ -1,7 +1,7 @@
 """Main-text extraction by host consensus.
 
 Pages of one host share a layout.  Each page names the container that holds
-most of its running text by a generalised path of tags and classes; the
+its whole article by a generalised path of tags and classes; the
 host's pages vote, weighted by their text, and every page is then read again
 through its host's winning path.  A page without that container falls back
 on its own best one.
@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,6 +36,10 @@ BLOCKS = CONTAINERS | frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre "
     "summary tbody tfoot th thead tr ul".split()
 )
+#: Containers that a page itself marks as its article.
+ARTICLES = frozenset(["article", "main"])
+#: Elements that belong to the article even where its longest part has a container of its own.
+PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 #: An open element of the first kind ends where one of the second kind begins.
 IMPLIED_END = {
     "p": frozenset("address article aside blockquote div dl footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
@@ -58,21 +63,31 @@ class Page:
     paths: list[str] = field(default_factory=lambda: [""])
     parents: list[int] = field(default_factory=lambda: [-1])
     pieces: list[tuple[int, str]] = field(default_factory=list)
+    articles: set[int] = field(default_factory=set)
+    prose: set[int] = field(default_factory=set)  # containers with headings or paragraphs of their own
 
     def best_path(self) -> tuple[str, int]:
-        """Path of the smallest container that holds nine tenths of what its parent holds, and its text length."""
-        held = [0] * len(self.paths)
+        """Path of the container that holds the whole article, and its text length.
+
+        The search steps down to a child that holds nine tenths of its
+        parent's text.  It ends at the element marked as the article; without
+        one, where the next step would leave a heading or paragraph behind.
+        """
+        held, prose = [0] * len(self.paths), [int(k in self.prose) for k in range(len(self.paths))]
         for container, text in self.pieces:
             held[container] += len(text)
         for k in range(len(held) - 1, 0, -1):
             held[self.parents[k]] += held[k]
-        at = 0
+            prose[self.parents[k]] += prose[k]
+        steps = [0]
         while True:
-            inside = [k for k in range(at + 1, len(held)) if self.parents[k] == at]
+            inside = [k for k in range(steps[-1] + 1, len(held)) if self.parents[k] == steps[-1]]
             largest = max(inside, key=held.__getitem__, default=None)
-            if largest is None or not held[largest] or 10 * held[largest] < 9 * held[at]:
-                return self.paths[at], held[at]
-            at = largest
+            if largest is None or not held[largest] or 10 * held[largest] < 9 * held[steps[-1]]:
+                break
+            steps.append(largest)
+        whole = [k for k in steps if k in self.articles] or [k for k, below in pairwise(steps) if prose[k] > prose[below]] or steps[-1:]
+        return self.paths[whole[0]], held[whole[0]]
 
     def text(self, path: str) -> str | None:
         """Text of all containers at ``path``, or None where the page has none."""
@@ -106,12 +121,20 @@ def parse_page(html: str) -> Page:
         if depth <= skip_from:
             skip_from = 0
 
+    def add(text: str) -> None:
+        container = stack[-1][1]
+        page.pieces.append((container, text))
+        if container not in page.prose and text.strip():
+            kind = next((tag for tag, _ in reversed(stack) if tag in PROSE or tag in CONTAINERS), "")
+            if kind in PROSE:
+                page.prose.add(container)
+
     def open_depth(tag: str) -> int:
         return next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
 
     while match := _MARKUP.search(html, at):
         if match.start() > at and not skip_from:
-            page.pieces.append((stack[-1][1], unescape(html[at:match.start()])))
+            add(unescape(html[at:match.start()]))
         at = match.end()
         if match[2] is None:
             continue
@@ -143,6 +166,8 @@ def parse_page(html: str) -> Page:
                 page.paths.append("/".join([page.paths[container], ".".join([tag, *classes])]))
                 page.parents.append(container)
                 container = len(page.paths) - 1
+                if tag in ARTICLES:
+                    page.articles.add(container)
         stack.append((tag, container))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
@@ -151,7 +176,7 @@ def parse_page(html: str) -> Page:
             at = end.end() if end else len(html)
             close(len(stack) - 1)
     if not skip_from:
-        page.pieces.append((stack[-1][1], unescape(html[at:])))
+        add(unescape(html[at:]))
     return page
 
 

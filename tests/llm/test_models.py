@@ -121,6 +121,19 @@ def test_pages_lose_everything_around_the_article(spark):
     assert found == {k: f"Head & line First bold text one two Number {k}" for k in range(5)} | {10: "", 11: "", 12: "plain < text <b>", 13: "a b"}
 
 
+def test_an_article_keeps_what_stands_outside_its_longest_part(spark):
+    long = "long text " * 200
+    bodies = {
+        "article": f"<article><h1>Title</h1><p>Lead</p><div>By us</div><div class=body>{long}</div></article>",
+        "main": f"<div id=top>Start</div><main><h1>Title</h1><p>Lead</p><div>By us</div><article><p>{long}</article></main>",
+        "plain": f"<div id=top>Start</div><div class=text><h1>Title</h1><p>Lead</p><div>By us</div><div class=body><p>{long}</div></div>",
+        "table": f"<div><div><h2>Title</h2><p>Lead</p>By us<table><tr><td>{long}</table></div></div>",
+    }
+    pages = [(k, f"http://{host}.org/{k}", f"<html><body>{body}</body></html>") for host, body in bodies.items() for k in range(3)]
+    found = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == len(pages) and {r["text"] for r in found} == {f"Title Lead By us {long.strip()}"}
+
+
 def test_pipeline_keeps_clean_documents_and_one_of_each_copy(spark, make_docs, odd_texts, tmp_path):
     rng = random.Random(14)
     texts = {k: made_up_text(rng, 120) for k in range(100, 140)}
