@@ -3,7 +3,8 @@
 A line that many documents of one host carry (navigation, notices, slogans)
 says nothing about any of them.  Lines are normalised and hashed, counted
 over the distinct documents of each host, and removed where the count passes
-the limit; a document with too little left is rejected.  Exact copies of a
+the limit.  Lines of one or two words also recur by chance, so these must be
+in a share of the host's documents too.  A document with too little left is rejected.  Exact copies of a
 document count once, and the first document that carries a line keeps it, so
 a much copied document loses its copies but never all of its text.
 """
@@ -79,28 +80,44 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
-def common_lines(docs: DataFrame, host: str, min_docs: int, min_share: float) -> DataFrame:
-    """Per host, the lines carried by at least ``min_docs`` documents and ``min_share`` of them.
+def text_lines(docs: DataFrame) -> DataFrame:
+    """``host``, ``doc_id``, ``copy`` (hash of the text), ``place``, ``key`` and ``words`` (count) of every line with a word."""
+    lines = docs.select("host", "doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.filter(_has_word(F.col("line"))).select(
+        "host", "doc_id", "copy", "place", line_key(F.col("line")).alias("key"),
+        F.regexp_count("line", F.lit(f"[^{SEPARATORS}]+")).alias("words"),
+    )
+
 
-    One row per host: ``host`` and ``lines``, an array of (key, first
-    document).  The share bounds the array: a host has at most
-    1 / ``min_share`` times as many common lines as a document has lines.
+def common_lines(docs: DataFrame, min_docs: int, min_share: float) -> DataFrame:
+    """``host``, ``key`` and ``first`` (document) of the lines that at least ``min_docs`` documents of the host carry.
+
+    Lines of one or two words must be in ``min_share`` of its documents too.
     """
-    rows = docs.select(
-        F.col(host).alias("host"), F.col("doc_id"), F.xxhash64("text").alias("copy"),
-        F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_word), line_key)).alias("keys"),
-    )
-    per_host = rows.select("host", "copy").distinct().groupBy("host").agg(F.count("*").alias("docs"))
+    per_host = docs.select("host", F.xxhash64("text").alias("copy")).distinct().groupBy("host").agg(F.count("*").alias("docs"))
     per_line = (
-        rows.select("host", "copy", "doc_id", F.explode("keys").alias("key"))
-        .groupBy("host", "key", "copy").agg(F.min("doc_id").alias("first"))
-        .groupBy("host", "key").agg(F.count("*").alias("n"), F.min("first").alias("first"))
+        text_lines(docs).groupBy("host", "key", "words", "copy").agg(F.min("doc_id").alias("first"))
+        .groupBy("host", "key", "words").agg(F.count("*").alias("n"), F.min("first").alias("first"))
         .filter(F.col("n") >= min_docs)
     )
     return (
         per_line.join(per_host.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
-        .filter(F.col("n") >= min_share * F.col("docs"))
-        .groupBy("host").agg(F.collect_list(F.struct("key", "first")).alias("lines"))
+        .filter((F.col("words") > 2) | (F.col("n") >= min_share * F.col("docs")))
+        .select("host", "key", "first")
+    )
+
+
+def lines_to_remove(docs: DataFrame, common: DataFrame) -> DataFrame:
+    """``common``: place and words of the common lines in each text that has some, but for those it is the first to carry.
+
+    A text is known by ``of_host``, ``of_doc`` and ``of_copy``; identical rows share one.
+    """
+    lines, common = text_lines(docs), common.withColumnsRenamed({"host": "of", "key": "common_key"})
+    return (
+        lines.join(common, (F.col("key") == F.col("common_key")) & F.col("host").eqNullSafe(F.col("of")))
+        .filter(~F.col("first").eqNullSafe(F.col("doc_id")))
+        .groupBy(F.col("host").alias("of_host"), F.col("doc_id").alias("of_doc"), F.col("copy").alias("of_copy"))
+        .agg(F.collect_set(F.struct("place", "words")).alias("common"))
     )
 
 
@@ -126,24 +143,21 @@ def apply_quality_rules(
     """
     carried = [F.struct(*carry).alias("row")] if carry else []
     docs = docs.select("doc_id", "text", F.col(host).alias("host"), *carried)
-    common = stored(common_lines(docs, "host", min_docs, min_share), "common-lines")
-    common = common.select(F.col("host").alias("of"), "lines")
-    text = F.coalesce("text", F.lit(""))
+    common = stored(common_lines(docs, min_docs, min_share), "common-lines")
+    found = stored(lines_to_remove(docs, common), "lines-to-remove")
+    same = (
+        (F.col("copy") == F.col("of_copy")) & F.col("doc_id").eqNullSafe(F.col("of_doc")) & F.col("host").eqNullSafe(F.col("of_host"))
+    )
 
-    def without_common(keys: Column) -> Column:
-        return F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(keys, line_key(x))), "\n")
+    def without(places: Column) -> Column:
+        return F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains(places, place)), "\n")
 
-    foreign = F.transform(
-        F.filter("lines", lambda x: ~x["first"].eqNullSafe(F.col("doc_id"))), lambda x: x["key"]
-    )
-    here = F.array_intersect(F.transform(F.split(text, "\n"), line_key), foreign)
-    judged = with_text_statistics(
-        docs.join(common, F.col("host").eqNullSafe(F.col("of")), "left")
-        .select("doc_id", "text", F.when(F.col("lines").isNotNull(), here).alias("common"), *(["row"] if carry else []))
-    ).withColumn("has_common", F.size("common") > 0).withColumn(
-        "clean_text", F.when(F.col("has_common"), let(F.col("common"), without_common)).otherwise(text)
+    # The words left follow from the lines removed, so the join moves texts only where the caller reads clean_text.
+    judged = with_text_statistics(docs.withColumn("copy", F.xxhash64("text"))).join(found, same, "left").withColumn(
+        "clean_text", F.when(F.col("common").isNotNull(), let(F.col("common")["place"], without)).otherwise(F.coalesce("text", F.lit("")))
     )
-    left = F.when(F.col("has_common"), F.size(split_words(F.col("clean_text"), SEPARATORS))).otherwise(F.col("n_words"))
+    gone = F.aggregate(F.col("common")["words"], F.lit(0), lambda total, n: total + n)
+    left = F.col("n_words") - F.coalesce(gone, F.lit(0))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
         judged.select("doc_id", *COUNTS, failed.alias("base_failed"), "clean_text", left.cast("long").alias("n_left"), *(["row"] if carry else []))

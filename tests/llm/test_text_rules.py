@@ -48,6 +48,17 @@ def test_lines_common_to_a_host_go_and_depleted_documents_fail(make_docs):
     assert all(found[k]["kept"] for k in range(60, 90))
 
 
+def test_a_notice_is_common_however_large_its_host_is(make_docs):
+    rng = random.Random(16)
+    texts = {k: made_up_text(rng, 30) for k in range(1600)}
+    carriers = range(0, 1200, 100)
+    plain = {k: texts[k] for k in carriers}
+    texts |= {k: f"all rights reserved by us\nread more\n{plain[k]}" for k in carriers}
+    found = {r["doc_id"]: (r["clean_text"], r["n_left"]) for r in apply_quality_rules(make_docs(texts), min_docs=10).collect()}
+    clean = texts | {k: f"read more\n{plain[k]}" for k in carriers if k}
+    assert found == {k: (t, len(t.split())) for k, t in clean.items()}
+
+
 def test_quality_rules_take_odd_and_no_rows(make_docs, odd_texts):
     assert apply_quality_rules(make_docs(odd_texts)).count() == len(odd_texts)
     assert apply_quality_rules(make_docs([])).count() == 0
