@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.common import read_table
 from dispatchlens.llm.contamination import find_contamination
+from dispatchlens.llm.conversations import repair_conversations
 from dispatchlens.llm.html_text import extract_text
 from dispatchlens.llm.language_model import score_likelihood
 from dispatchlens.llm.licenses import Template, scan_licenses
+from dispatchlens.llm.lines import drop_common_lines
 from dispatchlens.llm.packing import pack_documents
+from dispatchlens.llm.periods import collapse_runs
 from dispatchlens.llm.quality import apply_quality_rules
 from dispatchlens.llm.repeats import remove_repeats
 from dispatchlens.llm.similarity_join import join_similar
@@ -109,3 +112,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which group of near-duplicates every document belongs to."""
     return join_similar(read_table(spark, data_dir, "documents"), percent=80)
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the lines that ten documents or more share."""
+    cut = drop_common_lines(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation and its cheapest repair; turns marked ``lost`` are missing."""
+    return repair_conversations(turns, lost=F.col("lost"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Every document's back-to-back repetitions: how many, the one repeated most often, and digests."""
+    repeats = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("rank"), r["start"], r["period"], r["length"]))
+    top = F.array_min(repeats)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), top["start"].alias("start"), top["length"].alias("length"),
+        top["period"].alias("period"), F.floor(1000 * top["length"] / top["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
