@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from dispatchlens.llm.common import WHITE_SPACE, let, lower_ascii, stored
 
+#: Tasks that share the places of one line.
+PARTS = 16
+
 
 def split_lines(text: Column) -> Column:
     """All lines of a text, empty ones included; null is one empty line."""
@@ -55,7 +58,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
         places.select("high", "low", "document").distinct()
         .groupBy("high", "low").agg(F.count("*").alias("documents")).filter(F.col("documents") >= min_documents)
     )
-    dropped = places.join(common, ["high", "low"], "left_semi").groupBy("row").agg(F.collect_set("place").alias("dropped"))
+    # A line that very many documents hold is met in several tasks.
+    common = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    placed = places.withColumn("part", F.pmod("row", F.lit(PARTS)).cast("int"))
+    dropped = placed.join(common, ["high", "low", "part"], "left_semi").groupBy("row").agg(F.collect_set("place").alias("dropped"))
     found = F.col("dropped").isNotNull()
     # The places grow with the corpus, so the texts are shuffled to them at every size.
     return docs.join(dropped.hint("merge"), "row", "left").select(
