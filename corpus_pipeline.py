@@ -46,11 +46,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur twice or more; documents without a word left go."""
-    cut = remove_repeats(docs, length=400, carry=_unchanged(docs))
-    whole = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(whole, F.lit("�"), F.lit(""))).otherwise(whole)
-    return _with_text(cut, docs, text).filter(F.col("text").rlike(r"[^ \t-\r]"))
+    """Leave passages of about 40 words or more in one place only; documents without a word left go."""
+    cut = remove_repeats(docs, length=240, anchor=64, carry=_unchanged(docs), keep_first=True, whole_words=True)
+    return _with_text(cut, docs, F.col("kept").cast("string")).filter(F.col("text").rlike(r"[^ \t-\r]"))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

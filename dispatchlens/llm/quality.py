@@ -153,7 +153,8 @@ def apply_quality_rules(
         return F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains(places, place)), "\n")
 
     # The words left follow from the lines removed, so the join moves texts only where the caller reads clean_text.
-    judged = with_text_statistics(docs.withColumn("copy", F.xxhash64("text"))).join(found, same, "left").withColumn(
+    # What is found grows with the corpus, so it is never sent to every task.
+    judged = with_text_statistics(docs.withColumn("copy", F.xxhash64("text"))).join(found.hint("merge"), same, "left").withColumn(
         "clean_text", F.when(F.col("common").isNotNull(), let(F.col("common")["place"], without)).otherwise(F.coalesce("text", F.lit("")))
     )
     gone = F.aggregate(F.col("common")["words"], F.lit(0), lambda total, n: total + n)

@@ -11,6 +11,7 @@ contents' shards are merged, and suffixes whose common prefix reaches
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -77,27 +78,31 @@ def find_runs(docs: DataFrame, length: int, anchor: int) -> DataFrame:
 def cut_contents(docs: DataFrame, contested: DataFrame, length: int) -> DataFrame:
     """The bytes of contested runs, read from one text that holds each."""
     wanted = contested.groupBy("text_key").agg(F.collect_list(F.struct("start", "starts", "anchor", "content")).alias("runs"))
-    kinds = "anchor long, content long, starts int, bytes binary"
+    kinds = "anchor long, content long, starts int, text_key long, start long, bytes binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
+            for key, text, runs in zip(*batch.columns, strict=True):
                 text, runs = text.as_py().encode(), runs.as_py()
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([r["anchor"] for r in runs], pa.int64()), pa.array([r["content"] for r in runs], pa.int64()),
                         pa.array([r["starts"] for r in runs], pa.int32()),
+                        pa.array([key.as_py()] * len(runs), pa.int64()), pa.array([r["start"] for r in runs], pa.int64()),
                         pa.array([text[r["start"]:r["start"] + r["starts"] + length - 1] for r in runs], pa.binary()),
                     ],
-                    names=["anchor", "content", "starts", "bytes"],
+                    names=["anchor", "content", "starts", "text_key", "start", "bytes"],
                 )
 
     texts = docs.select("text_key", "text").join(wanted, "text_key")
-    return texts.select("text", "runs").mapInArrow(run, kinds)
+    return texts.select("text_key", "text", "runs").mapInArrow(run, kinds)
 
 
-def repeated_in_order(contents: DataFrame, length: int) -> DataFrame:
-    """Which starts of the contents of each anchor occur in another content too, from merged suffix order."""
+def repeated_in_order(contents: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Which starts of the contents of each anchor occur in another content too, from merged suffix order.
+
+    With ``keep_first`` only those that another content has earlier in the corpus.
+    """
 
     def decide(rows: pa.Table) -> pa.RecordBatch:
         strings = rows.column("bytes").to_pylist()
@@ -108,6 +113,12 @@ def repeated_in_order(contents: DataFrame, length: int) -> DataFrame:
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(starts) - starts, starts)
         place = groups[offsets[owner] + nth]
         again = np.bincount(place)[place] > 1
+        if keep_first:
+            rank = np.empty(len(strings), dtype=np.int64)
+            rank[np.lexsort((rows.column("start").to_numpy(), rows.column("text_key").to_numpy()))] = np.arange(len(strings))
+            earliest = np.full(len(groups) + 1, len(strings))
+            np.minimum.at(earliest, place, rank[owner])
+            again &= rank[owner] > earliest[place]
         return _spans(rows.column("content").to_numpy(), owner[again], nth[again])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,26 +151,35 @@ def _spans(contents: np.ndarray, owner: np.ndarray, nth: np.ndarray) -> pa.Recor
     )
 
 
-def repeated_by_string(contents: DataFrame, length: int) -> DataFrame:
+def repeated_by_string(contents: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """The same decision string by string, for anchors with too many contents to order in one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, text in zip(batch.column("content"), batch.column("bytes"), strict=True):
+            for content, text, key, start in zip(*batch.columns, strict=True):
                 data = np.frombuffer(text.as_py(), dtype=np.uint8)
                 first = np.arange(len(data) - length + 1)
                 hashes = span_hashes(prefix_hashes(data), first, first + length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), content.as_py())), pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    names=["content", "first", "string"],
+                    [
+                        pa.array(np.full(len(first), content.as_py())), pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)),
+                        pa.array(np.full(len(first), key.as_py())), pa.array(np.full(len(first), start.as_py())),
+                    ],
+                    names=["content", "first", "string", "text_key", "start"],
                 )
 
-    strings = contents.select("content", "bytes").mapInArrow(run, "content long, first int, string long")
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    return strings.join(again, "string").select("content", "first", F.lit(1).alias("count"))
+    kinds = "content long, first int, string long, text_key long, start long"
+    strings = contents.select("content", "bytes", "text_key", "start").mapInArrow(run, kinds)
+    place = F.struct("text_key", F.col("start") + F.col("first"))
+    again = strings.groupBy("string").agg(F.count("*").alias("n"), F.min(place).alias("earliest")).filter("n > 1")
+    found = strings.join(again, "string").filter(place != F.col("earliest")) if keep_first else strings.join(again, "string")
+    return found.select("content", "first", F.lit(1).alias("count"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_contents: int = 5000, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 400, anchor: int = 128, max_contents: int = 5000, carry: Sequence[str] = (),
+    keep_first: bool = False, whole_words: bool = False,
+) -> DataFrame:
     """Remove every byte that a repeated ``length``-byte string covers.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A
@@ -169,6 +189,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_co
     ``n_spans`` (maximal removed runs) and ``kept``, the bytes that remain.
     A null text is empty.  Repeated rows are copies of each other.
     ``carry`` names input columns to return unchanged, in the struct ``row``.
+
+    With ``keep_first`` a string stays where it occurs first, by a fixed order
+    of the texts, so that no content leaves the corpus; repeated rows all keep
+    it.  With ``whole_words`` a word that a removed range would cut stays
+    whole (a character, where the range has no white space).  ``length`` is a
+    multiple of 4, longer than ``anchor``.
     """
     carried = [F.struct(*carry).alias("row")] if carry else []
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carried).withColumn("text_key", F.xxhash64("doc_id", "text"))
@@ -183,14 +209,18 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_co
     )
     contested = stored(contested, "contested-runs")
     few = F.col("contents") <= max_contents
-    decided = repeated_in_order(cut_contents(docs, contested.filter(few), length), length).unionByName(
-        repeated_by_string(cut_contents(docs, contested.filter(~few), length), length)
+    decided = repeated_in_order(cut_contents(docs, contested.filter(few), length), length, keep_first).unionByName(
+        repeated_by_string(cut_contents(docs, contested.filter(~few), length), length, keep_first)
     )
-    copied = contents.filter("copies > 1").select("content", F.lit(0).alias("first"), F.col("at.starts").alias("count"))
-    once = contested.filter("copies = 1").select("content")
-    repeated = stored(copied.unionByName(decided.join(once, "content", "left_semi")), "repeated-runs")
+    # The first copy of a content stays, but for strings that came earlier in another content.
+    stays = F.struct("at.text_key", "at.start") if keep_first else F.lit(None).cast("struct<text_key: long, start: long>")
+    copied = contents.filter("copies > 1").select("content", F.lit(0).alias("first"), F.col("at.starts").alias("count"), stays.alias("stays"))
+    if not keep_first:
+        decided = decided.join(contested.filter("copies = 1").select("content"), "content", "left_semi")
+    repeated = stored(copied.unionByName(decided, allowMissingColumns=True), "repeated-runs")
     spans = (
         runs.select("text_key", "start", "content").join(repeated, "content")
+        .filter(F.col("stays").isNull() | (F.struct("text_key", "start") != F.col("stays")))
         .groupBy("text_key")
         .agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), "count")).alias("spans"))
     )
@@ -202,6 +232,10 @@ def remove_repeats(docs: DataFrame, length: int = 400, anchor: int = 128, max_co
                 text = text.as_py().encode()
                 gone, kept, at = 0, [], 0
                 for first, end in _union(found.as_py() or [], length):
+                    if whole_words:
+                        first, end = _between_words(text, first, end)
+                    if first == end:
+                        continue
                     kept.append(text[at:first])
                     gone, at = gone + 1, end
                 kept = b"".join([*kept, text[at:]])
@@ -234,3 +268,17 @@ def _union(spans: list[dict], length: int) -> Iterator[tuple[int, int]]:
         first, end = span["first"], span["first"] + span["count"] + length - 1
     if end is not None:
         yield first, end
+
+
+def _between_words(text: bytes, first: int, end: int) -> tuple[int, int]:
+    """The part of a range that cuts no word, or no character if it has no white space."""
+    spaces = [m.end() for m in re.finditer(rb"[ \t-\r]+", text[first:end])]
+    if not spaces:
+        while first < end and text[first] & 0xC0 == 0x80:
+            first += 1
+        while first < end < len(text) and text[end] & 0xC0 == 0x80:
+            end -= 1
+        return first, end
+    starts_word = first == 0 or text[first - 1:first].isspace()
+    ends_word = end == len(text) or text[end:end + 1].isspace()
+    return first if starts_word else first + spaces[0], end if ends_word else first + spaces[-1]

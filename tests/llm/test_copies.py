@@ -115,3 +115,39 @@ def test_repeated_passages_match_brute_force(make_docs, odd_texts, monkeypatch,
             len(data), len(data) - len(kept), spans, kept
         )
     assert remove_repeats(make_docs([])).count() == 0
+
+
+@pytest.mark.parametrize("max_contents", [1, 5000])
+def test_first_occurrences_stay(spark, make_docs, max_contents):
+    """Brute force over the order of texts that the operator uses."""
+    rng = random.Random(11)
+    passage = made_up_text(rng, 150)
+    texts = {k: made_up_text(rng, 20) + passage[(a := rng.randrange(300)):a + rng.randrange(250, 500)] for k in range(15)}
+    texts |= {20: texts[3], 21: texts[3] + " " + texts[3], 22: "é" * 300}
+    keyed = make_docs(texts).selectExpr("doc_id", "xxhash64(doc_id, text) AS text_key").collect()
+    order = [r["doc_id"] for r in sorted(keyed, key=lambda r: r["text_key"])]
+    seen, expected = set(), {}
+    for k in order:
+        data = texts[k].encode()
+        gone = np.zeros(len(data), dtype=bool)
+        for i in range(len(data) - 199):
+            if data[i:i + 200] in seen:
+                gone[i:i + 200] = True
+            seen.add(data[i:i + 200])
+        expected[k] = bytes(b for b, g in zip(data, gone, strict=True) if not g)
+    found = remove_repeats(make_docs(texts), length=200, anchor=64, max_contents=max_contents, keep_first=True).collect()
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == expected
+
+
+def test_one_of_two_documents_keeps_a_shared_passage_and_words_stay_whole(make_docs):
+    rng = random.Random(12)
+    shared, own = made_up_text(rng, 46), [made_up_text(rng, 40) for _ in range(4)]
+    texts = {1: f"{own[0]} pre{shared}fix {own[1]}", 2: f"{own[2]} {shared} {own[3]}", 3: "漢字" * 100, 4: "字漢" * 100}
+    assert 280 < len(shared) < 310
+    found = remove_repeats(make_docs(texts), length=240, anchor=64, keep_first=True, whole_words=True).collect()
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in found}
+    inner = " ".join(shared.split()[1:-1])
+    assert sum(inner in " ".join(kept[k].split()) for k in (1, 2)) == 1
+    for k in (1, 2):
+        assert set(kept[k].split()) <= set(texts[k].split()) and all(part in kept[k] for part in own[2 * k - 2:2 * k])
+    assert set(kept[3] + kept[4]) == {"漢", "字"} and len(kept[3] + kept[4]) < 400
