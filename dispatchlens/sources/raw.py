@@ -8,10 +8,13 @@ quotes intact and bound to the declared schema by column name.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dispatchlens.sources.csv_records import csv_records
 from dispatchlens.sources.schemas import RAW_SCHEMAS, timestamp_columns
 
 
@@ -85,13 +88,22 @@ def read_csv_text(
     byte-order mark before the header is dropped.  The record separator is
     taken from the header line unless ``line_sep`` names it.
 
-    A file with quoted line breaks cannot be split, so each file is read by
-    one task: export large tables as many files in one folder.
+    A large file is read by many tasks, also where quoted fields hold line
+    breaks.  All files of a folder must have the same header; reading fails
+    where a declared column stands elsewhere.
     """
-    raw = spark.read.csv(
-        path, header=True, multiLine=True, quote='"', escape='"', inferSchema=False,
-        lineSep=line_sep or record_separator(spark, path),
-    )
+    line_sep = line_sep or record_separator(spark, path)
+    syntax = {"quote": '"', "escape": '"', "lineSep": "\n"}
+    names = spark.read.csv(path, header=True, multiLine=True, **(syntax | {"lineSep": line_sep})).columns
+    columns = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+    records = csv_records(spark, path)
+    if line_sep == "\r\n":
+        records = records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+    raw = records.filter("record != ''").select("header", F.from_csv("record", columns, syntax).alias("fields"))
+    titles = [F.ltrim(F.col("fields")[f.name], F.lit("\ufeff")) == f.name for f in schema.fields if f.name in names]
+    expected = reduce(Column.__and__, titles, F.lit(True))
+    wrong = F.raise_error(F.lit(f"a file in {path} has another header than the first")).cast("boolean")
+    raw = raw.filter(~F.col("header") | F.when(expected, False).otherwise(wrong)).select("fields.*")
     tokens = ["", *null_tokens]
     fields = [
         F.when(~F.col(f"`{f.name}`").isin(tokens), F.col(f"`{f.name}`")) if f.name in raw.columns else F.lit(None).cast("string")
