@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispatchlens.operators.checks import check_one_row_per_key
+from dispatchlens.operators.checks import RowCounts, check_one_row_per_key
 from dispatchlens.operators.shaping import preview_rows as first_rows
 from dispatchlens.operators.filters import excluded_filter
 from dispatchlens.plans import categories as cat
@@ -103,10 +103,11 @@ def state_stats_of(src: Sources) -> DataFrame:
 
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order master and check it has one row per distinct order."""
-    src = Sources.load(spark, data_dir)
+    src, rows = Sources.load(spark, data_dir), RowCounts()
+    master = m.build_master(src.shop_orders, src.order_reviews, src.buyers, counted=rows.before)
     return _store(
-        spark, master_of(src), data_dir, "master",
-        lambda stored: check_one_row_per_key("order master", stored, src.shop_orders, "order_id"),
+        spark, rows.after(master), data_dir, "master",
+        lambda stored: rows.check(lambda: check_one_row_per_key("order master", stored, src.shop_orders, "order_id")),
     )
 
 
@@ -123,15 +124,17 @@ def build_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_delivered_cat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write delivered orders with category labels; check one row per delivered order.
 
-    The check compares the stored table's rows and distinct orders with the
-    number of delivered orders counted independently; that count reads only
-    the orders (the optimizer drops the joins whose columns it does not use).
+    Delivered orders are counted before they get their category and place, and
+    again as they are written.
     """
-    src = Sources.load(spark, data_dir)
+    src, rows = Sources.load(spark, data_dir), RowCounts()
     delivered = delivered_of(src, located=False)
+    labelled = m.delivered_cat_from_sources(
+        src.shop_orders, src.order_reviews, src.buyers, src.order_lines, src.products, src.category_names, counted=rows.before
+    )
     return _store(
-        spark, delivered_cat_of(src), data_dir, "delivered_cat",
-        lambda stored: check_one_row_per_key("delivered orders with category", stored, delivered, "order_id"),
+        spark, rows.after(labelled), data_dir, "delivered_cat",
+        lambda stored: rows.check(lambda: check_one_row_per_key("delivered orders with category", stored, delivered, "order_id")),
     )
 
 

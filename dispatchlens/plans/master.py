@@ -23,6 +23,8 @@ execution splits a product that a large share of the orders has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,15 +101,22 @@ def distinct_buyers(buyers: DataFrame) -> DataFrame:
     )
 
 
-def orders_with_review(shop_orders: DataFrame, order_reviews: DataFrame) -> DataFrame:
+def as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def orders_with_review(
+    shop_orders: DataFrame, order_reviews: DataFrame, counted: Callable[[DataFrame], DataFrame] = as_is
+) -> DataFrame:
     """Distinct orders with the score of their earliest review (null when none).
 
     Both inputs are reduced per ``order_id`` before the join, so the result
     stays hash-partitioned on ``order_id``: further order-level joins (such
-    as the order's category) add no exchange on this side.
+    as the order's category) add no exchange on this side.  ``counted`` may
+    observe the distinct orders on their way.
     """
     reviews = earliest_review(order_reviews).select("order_id", "review_score")
-    return distinct_orders(shop_orders).join(reviews, "order_id", "left")
+    return counted(distinct_orders(shop_orders)).join(reviews, "order_id", "left")
 
 
 def with_buyer_location(orders: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -115,9 +124,11 @@ def with_buyer_location(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     return orders.join(distinct_buyers(buyers), "customer_id", "left")
 
 
-def build_master(shop_orders: DataFrame, order_reviews: DataFrame, buyers: DataFrame) -> DataFrame:
+def build_master(
+    shop_orders: DataFrame, order_reviews: DataFrame, buyers: DataFrame, counted: Callable[[DataFrame], DataFrame] = as_is
+) -> DataFrame:
     """One row per distinct order with its first review's score and buyer location."""
-    return with_buyer_location(orders_with_review(shop_orders, order_reviews), buyers).select(
+    return with_buyer_location(orders_with_review(shop_orders, order_reviews, counted), buyers).select(
         *MASTER_COLUMNS
     )
 
@@ -198,6 +209,7 @@ def delivered_cat_from_sources(
     order_lines: DataFrame,
     products: DataFrame,
     category_names: DataFrame,
+    counted: Callable[[DataFrame], DataFrame] = as_is,
 ) -> DataFrame:
     """``build_delivered_cat`` straight from the raw tables, with one shuffle fewer.
 
@@ -207,7 +219,7 @@ def delivered_cat_from_sources(
     optimizer, so the order is chosen here.  Same rows as
     ``build_delivered_cat(build_delivered(build_master(...)), ...)``.
     """
-    delivered = build_delivered(orders_with_review(shop_orders, order_reviews))
+    delivered = counted(build_delivered(orders_with_review(shop_orders, order_reviews)))
     with_cat = attach_categories(delivered, order_lines, products, category_names)
     return with_buyer_location(with_cat, buyers).select(*DELIVERED_CAT_COLUMNS)
 

@@ -8,7 +8,6 @@ import json
 import pytest
 
 from dispatchlens import jobs
-from dispatchlens.operators.checks import GrainError
 from dispatchlens.plans import updates
 from dispatchlens.plans.comments import comment_word_counts, late_review_words
 from dispatchlens.plans.master import add_delay, distinct_orders
@@ -100,14 +99,14 @@ def test_refresh_replaces_and_adds_orders_or_leaves_the_master(spark, tmp_path,
     update = orders(spark, ("a", "delivered", *[at(2)] * 5), ("a", "delivered", *[at(2)] * 5), ("n", None, at(3), None, None, None, None))
 
     def master():
-        return sorted(map(tuple, spark.read.parquet(f"{published(spark, path)}/master").collect()))
+        return sorted(map(tuple, updates.stored_master(spark, path).collect()))
 
     before = master()
     with monkeypatch.context() as patched:
         def fail(*_):
-            raise GrainError("made to fail")
-        patched.setattr(updates, "check_one_row_per_key", fail)
-        with pytest.raises(GrainError):
+            raise RuntimeError("stopped before the new master took effect")
+        patched.setattr(updates, "_publish_months", fail)
+        with pytest.raises(RuntimeError):
             updates.refresh_master(spark, path, update, none, buyers)
     assert master() == before
     changes = updates.refresh_master(spark, path, update, none, buyers).collect()
@@ -119,6 +118,28 @@ def test_refresh_replaces_and_adds_orders_or_leaves_the_master(spark, tmp_path,
     assert master() == after and len(after) == 3
 
 
+def test_refresh_writes_only_the_months_it_touches(spark, tmp_path):
+    path = str(tmp_path / "master")
+    none, buyers = spark.createDataFrame([], ORDER_REVIEWS), spark.createDataFrame([], BUYERS)
+    bought = {"a": "2018-01-05 10:00:00", "b": "2018-02-05 10:00:00", "c": "2018-03-05 10:00:00", "d": None}
+
+    def export(**purchases):
+        return orders(spark, *((k, "created", when, None, None, None, None) for k, when in purchases.items()))
+
+    updates.store_master(spark, path, export(**bought), none, buyers)
+    before = updates.master_months(spark, path)
+    assert set(before) == {"2018-01", "2018-02", "2018-03", "none"}
+    moved = {"b": "2018-04-01 00:00:00", "e": "2018-01-31 00:00:00"}  # b leaves February, which is then empty
+    changes = {r.order_id: r.change for r in updates.refresh_master(spark, path, export(**moved), none, buyers).collect()}
+    assert changes == {"a": "unchanged", "b": "updated", "c": "unchanged", "d": "unchanged", "e": "added"}
+    after = updates.master_months(spark, path)
+    assert set(after) == {"2018-01", "2018-03", "2018-04", "none"}
+    assert {k for k in after if after[k] == before.get(k)} == {"2018-03", "none"}
+    assert {r.order_id for r in updates.stored_master(spark, path).collect()} == {"a", "b", "c", "d", "e"}
+    updates.refresh_master(spark, path, export(), none, buyers)
+    assert updates.master_months(spark, path) == after
+
+
 def test_the_last_published_version_is_in_force(spark, tmp_path):
     path = str(tmp_path / "table")
     assert published(spark, path) is None

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.timestamps import parse_timestamp
-from dispatchlens.operators.checks import GrainError, check_one_row_per_key
+from dispatchlens.operators.checks import GrainError, RowCounts, check_one_row_per_key
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_filter, excluded_filter, slice_orders
 from dispatchlens.operators.lowess import lowess_trend, lowess_values
@@ -149,6 +149,17 @@ def test_grain_check_fails_on_duplicated_keys(spark):
     check_one_row_per_key("test table", stored.distinct(), source, "order_id")
 
 
+def test_rows_counted_during_a_write_show_a_join_that_multiplies(spark, tmp_path):
+    orders = spark.createDataFrame([("a",), ("b",)], "order_id string")
+    failed = []
+    for copies in (1, 2):
+        notes = spark.createDataFrame([("a", "x")] * copies, "order_id string, note string")
+        rows = RowCounts()
+        rows.after(rows.before(orders).join(notes, "order_id", "left")).write.parquet(f"{tmp_path}/{copies}")
+        rows.check(lambda found=copies: failed.append(found))
+    assert failed == [2]
+
+
 def brute_force_lowess(x, y, frac=2.0 / 3.0, iters=3):
     """Direct transcription of the LOWESS definition, one point at a time."""
     n = len(x)
