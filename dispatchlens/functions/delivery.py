@@ -22,7 +22,7 @@ def delay_days(delivered: Column | str, estimated: Column | str) -> Column:
     when either timestamp is null.
     """
     seconds = elapsed_seconds(estimated, delivered)
-    return F.floor(seconds / F.lit(SECONDS_PER_DAY)).cast("bigint")
+    return F.floor(seconds.cast("double") / F.lit(SECONDS_PER_DAY)).cast("bigint")
 
 
 def classify_delay(days: Column | str, on_time: int = 0, late: int = 5) -> Column:
@@ -44,5 +44,5 @@ def is_late(status: Column | str) -> Column:
 
 
 def seconds_to_days(seconds: Column | str) -> Column:
-    """Fractional days from whole seconds, as a double."""
+    """Fractional days from seconds, as a double."""
     return _col(seconds).cast("double") / F.lit(float(SECONDS_PER_DAY))

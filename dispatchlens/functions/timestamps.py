@@ -44,9 +44,9 @@ def is_invalid_timestamp(text: Column | str) -> Column:
 
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when ``end`` is earlier).
+    """Seconds from ``start`` to ``end``, exact to the microsecond (negative when ``end`` is earlier).
 
     The difference of two ``timestamp_ntz`` values is a day-time interval,
     which casts exactly to its number of seconds whatever the session zone.
     """
-    return (_col(end) - _col(start)).cast("bigint")
+    return (_col(end) - _col(start)).cast("decimal(18,6)")

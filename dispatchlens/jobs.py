@@ -18,6 +18,7 @@ from dispatchlens.operators.checks import RowCounts, check_one_row_per_key
 from dispatchlens.operators.shaping import preview_rows as first_rows
 from dispatchlens.operators.filters import excluded_filter
 from dispatchlens.plans import categories as cat
+from dispatchlens.plans import causes as ca
 from dispatchlens.plans import comments as cm
 from dispatchlens.plans import ingest as ing
 from dispatchlens.plans import marts as mt
@@ -29,6 +30,7 @@ from dispatchlens.plans import report as rp
 from dispatchlens.plans import reviews as rv
 from dispatchlens.plans import risk
 from dispatchlens.plans import sellers as se
+from dispatchlens.plans import spans as sp
 from dispatchlens.plans import states as st
 from dispatchlens.session import output_root
 from dispatchlens.sources.geo import explode_features, outline_extents, read_geojson
@@ -489,6 +491,28 @@ def promise_by_state(spark: SparkSession, data_dir: str, target: float = 95) ->
     return pm.promise_by_state(delivered_of(Sources.load(spark, data_dir)), target)
 
 
+def late_order_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every late order, the phase that held it up, or a promise that was too short."""
+    return ca.late_order_causes(phases_of(Sources.load(spark, data_dir), keep_seconds=True))
+
+
+def late_review_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score points late orders lose, plainly and against comparable punctual orders."""
+    return ca.late_review_effect(delivered_cat_of(Sources.load(spark, data_dir)))
+
+
+def late_hotspots(spark: SparkSession, data_dir: str, min_orders: int = 50, z: float = 3) -> DataFrame:
+    """Combinations of state, category, month and weekday where late orders pile up."""
+    return ca.late_hotspots(delivered_cat_of(Sources.load(spark, data_dir)), min_orders, z)
+
+
+def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery figures for every span of purchase months, from one stored summary per month."""
+    src = Sources.load(spark, data_dir)
+    summaries = sp.monthly_summaries(delivered_of(src, located=False), src.buyers)
+    return sp.period_report(_store(spark, summaries, data_dir, "monthly_summaries"))
+
+
 def fulfilment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, orders waiting for approval, in the warehouse and in transit, and those overdue."""
     return pm.fulfilment_backlog(m.distinct_orders(Sources.load(spark, data_dir).shop_orders))
@@ -597,9 +621,16 @@ def slice_report(
     min_orders: int = 50,
     top_n: int = 20,
 ) -> DataFrame:
-    """Every dashboard section for one selection, as (section, key, metric, value)."""
+    """Every dashboard section for one selection, as (section, key, metric, value).
+
+    Reads the counts stored with the marts, or stores them first when there are no marts.
+    """
     marts = mt.load_marts(spark, _mart_dir(spark, data_dir), Sources.load(spark, data_dir))
-    return rp.slice_report(spark, marts.orders_cat, marts.phases, states, statuses, min_orders, top_n)
+    orders, phases = marts.report_tables or (
+        _store(spark, rp.order_counts(marts.orders_cat), data_dir, "report_orders"),
+        _store(spark, rp.phase_sums(marts.phases), data_dir, "report_phases"),
+    )
+    return rp.slice_report(spark, orders, phases, states, statuses, min_orders, top_n)
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

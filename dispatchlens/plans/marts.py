@@ -19,6 +19,7 @@ from dispatchlens.plans import master as m
 from dispatchlens.plans.master import DELIVERED_CAT_CTES as _DELIVERED_CAT_CTES
 from dispatchlens.plans.master import DELIVERED_CTES as _DELIVERED_CTES
 from dispatchlens.plans.master import PHASES_CTES as _PHASES_CTES
+from dispatchlens.plans.report import order_counts, phase_sums
 from dispatchlens.plans.states import _STATE_AGG as _STATE_TAIL
 from dispatchlens.plans.states import state_scorecard
 from dispatchlens.sources.raw import Sources
@@ -39,6 +40,7 @@ MART_CAT_COLUMNS = (*MART_ORDER_COLUMNS, "product_category_name_english")
 MART_PHASE_COLUMNS = (*MART_ORDER_COLUMNS, *PHASE_COLUMNS)
 
 MART_NAMES = ("mart_orders", "mart_orders_cat", "mart_phases", "mart_states")
+REPORT_TABLES = ("report_orders", "report_phases")
 # The marts the dashboard reads.
 DASHBOARD_MARTS = ("mart_orders_cat", "mart_states", "mart_phases")
 
@@ -51,6 +53,8 @@ class Marts:
     states: DataFrame
     phases: DataFrame
     rebuilt: bool
+    #: Counts of the order mart and sums of the phase mart that the reports read, when they are stored.
+    report_tables: tuple[DataFrame, DataFrame] | None = None
 
 
 # Order-level marts are sorted by the dashboard's selection columns within
@@ -90,6 +94,8 @@ def export_marts(spark: SparkSession, src: Sources, out_dir: str) -> DataFrame:
             F.lit(name).alias("mart_name"), "row_count"
         )
         manifest = part if manifest is None else manifest.unionByName(part)
+    write_table(order_counts(spark.read.parquet(f"{version}/mart_orders_cat")), f"{version}/{REPORT_TABLES[0]}")
+    write_table(phase_sums(spark.read.parquet(f"{version}/mart_phases")), f"{version}/{REPORT_TABLES[1]}")
     publish(spark, out_dir, version)
     return manifest
 
@@ -98,12 +104,14 @@ def load_marts(spark: SparkSession, mart_dir: str, src: Sources) -> Marts:
     """The marts last published when all three are complete, else a lazy rebuild."""
     version = published(spark, mart_dir)
     paths = {name: f"{version}/{name}" for name in DASHBOARD_MARTS}
+    reports = [f"{version}/{name}" for name in REPORT_TABLES]
     if version and all(table_complete(spark, p) for p in paths.values()):
         return Marts(
             orders_cat=spark.read.parquet(paths["mart_orders_cat"]),
             states=spark.read.parquet(paths["mart_states"]),
             phases=spark.read.parquet(paths["mart_phases"]),
             rebuilt=False,
+            report_tables=tuple(map(spark.read.parquet, reports)) if all(table_complete(spark, p) for p in reports) else None,
         )
     delivered = m.build_delivered(m.build_master(src.shop_orders, src.order_reviews, src.buyers))
     built = marts_from_delivered(delivered, src)

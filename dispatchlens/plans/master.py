@@ -237,7 +237,7 @@ def phase_seconds(delivered: DataFrame) -> DataFrame:
     )
 
 
-# Whole-second phase lengths, in phase order.
+# Phase lengths in seconds, in phase order.
 SECONDS_COLUMNS = ("processing_seconds", "warehouse_seconds", "transit_seconds")
 
 
@@ -254,7 +254,7 @@ def build_phases(delivered: DataFrame, keep_seconds: bool = False) -> DataFrame:
 
     Orders missing any stage timestamp are dropped, and so is the whole order
     when any phase is negative; a phase of exactly 0 is kept.  With
-    ``keep_seconds`` the exact whole-second lengths are kept as well, for
+    ``keep_seconds`` the exact lengths in seconds are kept as well, for
     aggregates that must not depend on summation order.
     """
     valid = valid_phase_filter(phase_seconds(delivered), SECONDS_COLUMNS)

@@ -4,8 +4,7 @@ The order mart is first counted by state, class, category label, review score
 and days late, and the phase mart summed by state and class.  How large these
 two tables get depends on the number of labels and days, not of orders, and
 every figure of the dashboard follows from them.  They do not depend on the
-selection and are cached, so the marts are read once however many sections and
-selections are asked for.
+selection: stored once, they serve all sections of all selections.
 
 The result has ``(section, key, metric, value)`` rows: the KPIs, state table,
 review tables, delay bins with their trend line, top categories, phase means
@@ -112,7 +111,7 @@ def phase_means(spark: SparkSession, sums: DataFrame) -> DataFrame:
 
 def slice_report(
     spark: SparkSession,
-    orders_cat: DataFrame,
+    orders: DataFrame,
     phases: DataFrame,
     states: Sequence[str] | None = None,
     statuses: Sequence[str] | None = DELIVERY_STATUSES,
@@ -121,19 +120,18 @@ def slice_report(
 ) -> DataFrame:
     """The dashboard's sections for one selection of states and classes.
 
-    ``orders_cat`` is the order mart with category labels and ``phases`` the
-    phase mart.  ``states=None`` means every state (null states included);
-    an empty list selects nothing.  The counts stay cached in the session: call
-    ``spark.catalog.clearCache()`` after replacing input files in place by
-    other means than this session.
+    ``orders`` holds the :func:`order_counts` of the order mart and ``phases``
+    the :func:`phase_sums` of the phase mart, best as stored tables, for every
+    section reads them.  ``states=None`` means every state (null states
+    included); an empty list selects nothing.
     """
-    counts = slice_orders(order_counts(orders_cat).cache(), states, statuses)
+    counts = slice_orders(orders, states, statuses)
     reviewed = counts.where("review_score is not null")
     by_status = reviewed.groupBy("delivery_status").agg(_mean("review_score").alias("avg_score"), _orders().alias("n_orders"))
     by_score = reviewed.groupBy("delivery_status", "review_score").agg(_orders().alias("n_orders"))
     by_state = late_figures(counts.where("customer_state is not null"), "customer_state")
     by_label = late_figures(known_category_filter(counts), "product_category_name_english")
-    means = phase_means(spark, slice_orders(phase_sums(phases).cache(), states, statuses))
+    means = phase_means(spark, slice_orders(phases, states, statuses))
     labelled = ", ".join(f"'{PHASE_LABELS[c]}', `{c}`" for c in PHASE_COLUMNS)
     long = means.select("delivery_status", F.expr(f"stack({len(PHASE_COLUMNS)}, {labelled}) AS (phase, days)"))
     headline = kpis(counts)

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispatchlens.functions.delivery import is_late
+from dispatchlens.functions.delivery import is_late, seconds_to_days
 from dispatchlens.functions.timestamps import elapsed_seconds
 from dispatchlens.operators.filters import delivered_predicate
 from dispatchlens.plans.master import add_delay
@@ -45,7 +45,7 @@ def order_features(located_orders: DataFrame, order_lines: DataFrame, products:
         F.sum("freight_value").alias("freight"),
         F.sum("product_weight_g").alias("weight"),
     )
-    promise = elapsed_seconds("order_purchase_timestamp", "order_estimated_delivery_date") / 86400
+    promise = seconds_to_days(elapsed_seconds("order_purchase_timestamp", "order_estimated_delivery_date"))
 
     def log(c: str):
         return F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)))

@@ -10,7 +10,7 @@ import pytest
 from dispatchlens import jobs
 from dispatchlens.plans import master as m
 from dispatchlens.plans import states as st
-from dispatchlens.plans.report import slice_report
+from dispatchlens.plans.report import order_counts, phase_sums, slice_report
 from dispatchlens.sources.raw import Sources
 from tests.compare import assert_frames_match, duck
 from tests.conftest import table_dir
@@ -56,7 +56,7 @@ def test_slice_report_agrees_with_the_reports(spark):
     cat = m.build_delivered_cat(delivered, src.order_lines, src.products, src.category_names)
     phases = m.build_phases(delivered)
     chosen, classes = ["SP", "MG", "BA"], ["On Time", "Late", "Super Late"]
-    report = slice_report(spark, cat, phases, states=chosen, statuses=classes).cache()
+    report = slice_report(spark, order_counts(cat), phase_sums(phases), states=chosen, statuses=classes).cache()
 
     kpis = st.delivery_kpis(delivered, chosen, classes).first().asDict()
     got = {r.metric: r.value for r in report.where("section = 'kpis'").collect()}

@@ -21,6 +21,7 @@ from dispatchlens.functions import (
     score_label,
     severity_band,
 )
+from dispatchlens.plans.master import PHASE_TIMESTAMPS, build_phases
 
 
 def one_column(spark, values, ddl):
@@ -127,3 +128,14 @@ def test_score_phase_and_action_labels(spark):
         ("5", "Carrier → Customer (Transit)", "review_carrier_terms"),
         (None, None, None),
     ]
+
+
+def test_half_a_second_backwards_is_a_negative_phase(spark):
+    stages = [("a", "10:00:00.5", "10:00:00"), ("b", "10:00:00", "10:00:00.5"), ("c", "10:00:00", "10:00:00")]
+    day = "2018-01-01 "
+    rows = [(k, day + bought, day + approved, day + "11:00:00", day + "12:00:00") for k, bought, approved in stages]
+    delivered = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("order_id", *PHASE_TIMESTAMPS))).selectExpr(
+        "order_id", *[f"CAST({c} AS timestamp_ntz) AS {c}" for c in PHASE_TIMESTAMPS]
+    )
+    found = {r.order_id: r.processing_days for r in build_phases(delivered).collect()}
+    assert found == {"b": 0.5 / 86400, "c": 0.0}

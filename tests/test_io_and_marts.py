@@ -16,7 +16,7 @@ from dispatchlens.plans import master as m
 from dispatchlens.plans import phases as ph
 from dispatchlens.plans import reviews as rv
 from dispatchlens.plans import states as st
-from dispatchlens.plans.report import REPORT_COLUMNS, slice_report
+from dispatchlens.plans.report import REPORT_COLUMNS, order_counts, phase_sums, slice_report
 from dispatchlens.sources.geo import explode_features, read_geojson
 from dispatchlens.sources.raw import Sources, read_csv_table
 from dispatchlens.sources.schemas import ORDER_REVIEWS
@@ -113,7 +113,7 @@ def test_slice_report_sections(spark):
     delivered = m.build_delivered(m.build_master(src.shop_orders, src.order_reviews, src.buyers))
     cat = m.build_delivered_cat(delivered, src.order_lines, src.products, src.category_names)
     phases = m.build_phases(delivered)
-    report = slice_report(spark, cat, phases, states=["SP", "RJ"], statuses=["On Time", "Super Late"], min_orders=10)
+    report = slice_report(spark, order_counts(cat), phase_sums(phases), states=["SP", "RJ"], statuses=["On Time", "Super Late"], min_orders=10)
     assert tuple(report.columns) == REPORT_COLUMNS
     sections = {r.section for r in report.select("section").distinct().collect()}
     assert sections == {
@@ -125,7 +125,7 @@ def test_slice_report_sections(spark):
     assert total == expected
     states_seen = {r.key for r in report.where("section = 'states'").select("key").distinct().collect()}
     assert states_seen <= {"SP", "RJ"}
-    empty = slice_report(spark, cat, phases, states=[], statuses=None)
+    empty = slice_report(spark, order_counts(cat), phase_sums(phases), states=[], statuses=None)
     assert empty.where("section = 'kpis' AND metric = 'total_orders'").first().value == 0.0
 
 
@@ -179,7 +179,7 @@ def test_slice_report_agrees_with_the_single_reports(spark, states, statuses):
         src.shop_orders, src.order_reviews, src.buyers, src.order_lines, src.products, src.category_names
     )
     chosen = slice_orders(delivered, states, statuses)
-    report = slice_report(spark, delivered, m.build_phases(delivered), states, statuses, min_orders=5, top_n=4)
+    report = slice_report(spark, order_counts(delivered), phase_sums(m.build_phases(delivered)), states, statuses, min_orders=5, top_n=4)
     found = {(r.section, r.key, r.metric): r.value for r in report.collect()}
 
     def expect(section, key, df):
