@@ -5,6 +5,10 @@ its whole article by a generalised path of tags and classes; the
 host's pages vote, weighted by their text, and every page is then read again
 through its host's winning path.  A page without that container falls back
 on its own best one.
+
+What stands around an article is told by what it holds.  Names of tags and
+classes only raise a suspicion: a form around the whole page, the header of
+an article or a section on search algorithms stay.
 """
 
 from __future__ import annotations
@@ -46,14 +50,45 @@ IMPLIED_END = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"]),
     "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "tr": frozenset(["tr"]),
 }
-#: Elements that never hold running text, and the words that mark such elements in class, id and role.
-ASIDE_TAGS = frozenset("head nav header footer aside form script style noscript template iframe button select textarea svg menu dialog".split())
+#: Elements that never hold running text of the article.
+ASIDE_TAGS = frozenset("head nav aside script style noscript template iframe button select textarea svg menu dialog".split())
+#: Elements, and words in class, id and role, that often stand around an article.
+SUSPECT_TAGS = frozenset(["header", "footer", "form"])
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice popup "
     "promo promotion recommended related replies reply respond search share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+#: Words that say where or how an element is laid out, not what it is about.
+LAYOUT_WORDS = frozenset(
+    "area bar block body bottom box button buttons center col column container content count fixed form group inner item "
+    "items left level link links list main message middle module outer overlay page panel policy posts region right row "
+    "section signup site slot small thread title top unit wrap wrapper".split()
+)
+#: Words for the article itself; its header belongs to it.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+@dataclass
+class Suspect:
+    """An element that may stand around the article, and what it was found to hold."""
+
+    parent: int
+    reason: str  # "form", "header" of an article, "named" after an aside, or "hinted" at by a part of its name
+    chars: int = 0
+    linked: int = 0  # characters in links
+    headed: bool = False
+    titled: bool = False  # holds the page's main heading
+
+    def stays(self, all_chars: int) -> bool:
+        most = 2 * self.chars > all_chars
+        if self.reason == "form":
+            return most
+        if self.reason == "header":
+            return self.headed
+        return most and self.titled or self.reason == "hinted" and 2 * self.linked < self.chars
 
 
 @dataclass
@@ -99,19 +134,34 @@ class Page:
         return " ".join("".join(t for container, t in self.pieces if inside[container]).split())
 
 
-def _marks_aside(tag: str, labels: list[str]) -> bool:
-    if tag in ASIDE_TAGS:
-        return True
-    if tag in ("html", "body"):
-        return False
-    words = [w.lower() for label in labels for w in _TOKENS.findall(label)]
-    return not ASIDE_WORDS.isdisjoint(words[:1] if tag in ("main", "article") else words)
+def _suspicion(tag: str, labels: list[str], in_article: bool) -> str:
+    """Why an element may stand around the article: a reason of :class:`Suspect`, or nothing."""
+    if tag in ("html", "body", "p", "pre") or tag in HEADINGS:
+        return ""
+    if tag == "form":
+        return "form"
+    if tag in SUSPECT_TAGS:
+        return "header" if tag == "header" and in_article else "named"
+    found = ""
+    for label in " ".join(labels).split():
+        words = {w.lower() for w in _TOKENS.findall(label)[:1 if tag in ARTICLES else None]}
+        others = words - ASIDE_WORDS
+        if len(others) == len(words):
+            continue
+        if "header" in words and others & ARTICLE_WORDS:
+            return "header"
+        if others <= LAYOUT_WORDS:
+            return "named"
+        found = "hinted"
+    return found
 
 
 def parse_page(html: str) -> Page:
-    """Read markup, well-formed or not, into the text pieces of everything that is not set aside."""
+    """Read markup, well-formed or not, into the text pieces of everything that belongs to the article or may do so."""
     page = Page()
-    stack: list[tuple[str, int]] = [("", 0)]
+    suspects: list[Suspect] = []
+    pieces: list[tuple[int, str, int, bool]] = []  # container, text, suspect or -1, whether a heading or paragraph holds it
+    stack: list[tuple[str, int, int]] = [("", 0, -1)]
     skip_from = 0  # depth of the element set aside, or 0
     at = 0
 
@@ -122,12 +172,17 @@ def parse_page(html: str) -> Page:
             skip_from = 0
 
     def add(text: str) -> None:
-        container = stack[-1][1]
-        page.pieces.append((container, text))
-        if container not in page.prose and text.strip():
-            kind = next((tag for tag, _ in reversed(stack) if tag in PROSE or tag in CONTAINERS), "")
-            if kind in PROSE:
-                page.prose.add(container)
+        _, container, suspect = stack[-1]
+        prose = False
+        if text.strip():
+            prose = next((tag for tag, *_ in reversed(stack) if tag in PROSE or tag in CONTAINERS), "") in PROSE
+            if suspect >= 0:
+                tags = {tag for tag, *_ in stack}
+                held = suspects[suspect]
+                held.linked += len(text) * ("a" in tags)
+                held.headed |= not HEADINGS.isdisjoint(tags)
+                held.titled |= "h1" in tags or "main" in tags
+        pieces.append((container, text, suspect, prose))
 
     def open_depth(tag: str) -> int:
         return next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
@@ -140,7 +195,7 @@ def parse_page(html: str) -> Page:
             continue
         tag = match[2].lower()
         if tag in BLOCKS and not skip_from:
-            page.pieces.append((stack[-1][1], " "))
+            pieces.append((stack[-1][1], " ", stack[-1][2], False))
         if match[1]:
             if depth := open_depth(tag):
                 close(depth)
@@ -153,33 +208,61 @@ def parse_page(html: str) -> Page:
                 break
         if tag in VOID:
             continue
-        container = stack[-1][1]
+        _, container, suspect = stack[-1]
         if not skip_from:
             labels = {}
             if match[3]:
                 for name, *values in _LABELS.findall(match[3]):
                     labels.setdefault(name.lower(), "".join(values))
-            if _marks_aside(tag, list(labels.values())):
+            if tag in ASIDE_TAGS:
                 skip_from = len(stack)
-            elif tag in CONTAINERS:
+            elif tag in SUSPECT_TAGS or labels:
+                if reason := _suspicion(tag, list(labels.values()), container in page.articles or any(t in ARTICLES for t, *_ in stack)):
+                    suspects.append(Suspect(suspect, reason))
+                    suspect = len(suspects) - 1
+            if tag in CONTAINERS:
                 classes = sorted({re.sub(r"\d+", "", c) for c in labels.get("class", "").split()})
                 page.paths.append("/".join([page.paths[container], ".".join([tag, *classes])]))
                 page.parents.append(container)
                 container = len(page.paths) - 1
                 if tag in ARTICLES:
                     page.articles.add(container)
-        stack.append((tag, container))
+        stack.append((tag, container, suspect))
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
             if not skip_from:
-                page.pieces.append((container, html[at:end.start() if end else len(html)]))
+                pieces.append((container, html[at:end.start() if end else len(html)], suspect, False))
             at = end.end() if end else len(html)
             close(len(stack) - 1)
     if not skip_from:
         add(unescape(html[at:]))
+    _settle(page, pieces, suspects)
     return page
 
 
+def _settle(page: Page, pieces: list[tuple[int, str, int, bool]], suspects: list[Suspect]) -> None:
+    """Give the page the pieces that stay once every suspect is judged by all it holds."""
+    total = 0
+    for _, text, suspect, _ in pieces:
+        chars = len(text.strip())
+        total += chars
+        if suspect >= 0:
+            suspects[suspect].chars += chars
+    for held in reversed(suspects):  # inner elements come after those around them
+        if held.parent >= 0:
+            outer = suspects[held.parent]
+            outer.chars, outer.linked = outer.chars + held.chars, outer.linked + held.linked
+            outer.headed, outer.titled = outer.headed or held.headed, outer.titled or held.titled
+    stays: list[bool] = []
+    for held in suspects:
+        stays.append(held.stays(total) and (held.parent < 0 or stays[held.parent]))
+    for container, text, suspect, prose in pieces:
+        if suspect < 0 or stays[suspect]:
+            page.pieces.append((container, text))
+            if prose:
+                page.prose.add(container)
+
+
 def host_paths(pages: DataFrame) -> DataFrame:
     """The winning path of each ``host``, over all its pages (``host``, ``html``)."""
 
