@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, and one that
-also holds the passages by which toxic text differs.  The more bytes
+Two zstandard dictionaries are trained, on ordinary text and on the passages by
+which toxic text differs; ordinary strings, which toxic text uses as well, help
+to compress windows in both cases.  The more bytes
 the second dictionary saves in a window of a text, the more toxic it sounds;
 how much windows beyond each threshold weigh is calibrated on labelled rows
 that took no part in making the dictionaries.
@@ -96,19 +97,23 @@ def distinctive_passages(toxic: Sequence[bytes], ordinary: Sequence[bytes], evid
     return passages
 
 
+def _trained(samples: Sequence[bytes], size: int) -> bytes:
+    """What zstandard finds worth having in a dictionary for texts like ``samples``."""
+    try:
+        return zstandard.train_dictionary(size, list(samples)).as_bytes()[-size:]
+    except zstandard.ZstdError:  # too little text to train on
+        return b"".join(samples)[-size:]
+
+
 def train_dictionaries(
     toxic: Sequence[bytes], ordinary: Sequence[bytes], window: int = 32, size: int = 4096, evidence: float = 30.0
 ) -> ToxicityModel:
-    """Dictionaries of ``size`` bytes of ordinary text, and as many of toxic passages for the second one."""
+    """Dictionaries of ``size`` bytes trained on ordinary text and on the passages of toxic text."""
     toxic, ordinary = without_copies(toxic), without_copies(ordinary)
-    pieces = [t[k:k + 256] for t in ordinary for k in range(0, len(t), 256)]
-    try:
-        common = zstandard.train_dictionary(size, pieces).as_bytes()[-size:]
-    except zstandard.ZstdError:  # too little text to train on
-        common = b"".join(pieces)[-size:]
+    common = _trained([t[k:k + 256] for t in ordinary for k in range(0, len(t), 256)], size)
     passages = distinctive_passages(toxic, ordinary, evidence)
-    ranked = sorted(passages, key=lambda p: (passages[p], p))
-    return ToxicityModel(common, common + b"".join(ranked)[-size:], window)
+    samples = [p for p in sorted(passages, key=lambda p: (passages[p], p)) if len(p) >= 8 for _ in range(passages[p])]
+    return ToxicityModel(common, common + _trained(samples, size), window)
 
 
 class WindowScorer:
