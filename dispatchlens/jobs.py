@@ -525,6 +525,12 @@ def late_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.late_review_words(_store(spark, counts, data_dir, "comment_words"))
 
 
+def disputed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders whose buyer wrote afterwards that nothing came."""
+    src = Sources.load(spark, data_dir)
+    return cm.disputed_deliveries(delivered_of(src), src.order_reviews)
+
+
 def late_risk_scores(spark: SparkSession, data_dir: str, cutoff: str = "2018-06-01 00:00:00") -> DataFrame:
     """Each later order's estimated chance of arriving late, learned from deliveries before ``cutoff``.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlens.functions.delivery import is_late
+from dispatchlens.functions.timestamps import parse_timestamp
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.plans.master import DELIVERED_CTES, build_delivered, distinct_orders, sql_timestamp
 
@@ -53,6 +56,49 @@ def late_review_words(counts: DataFrame) -> DataFrame:
     return shares.withColumn("lift", F.try_divide("pct_of_late", "pct_of_punctual"))
 
 
+# What buyers write when a parcel that was recorded as delivered never came.
+NOTHING_CAME = ("não recebi", "não chegou", "não foi entregue")
+
+
+def _as_words(text: Column) -> Column:
+    """Words and single other signs, each between spaces, compared without case and accents."""
+    apart = F.regexp_replace(text, r"([^\p{L}\p{N}\p{M}\s])", " $1 ")
+    return F.collate(F.concat(F.lit(" "), F.regexp_replace(apart, r"(?U)\s+", " "), F.lit(" ")), "UNICODE_CI_AI")
+
+
+def disputed_deliveries(delivered: DataFrame, order_reviews: DataFrame, phrases: Sequence[str] = NOTHING_CAME) -> DataFrame:
+    """Reviews written after a recorded delivery that say, in one of ``phrases``, that nothing came.
+
+    All reviews of an order count, not only its first.  A phrase is found as
+    whole words with only white space between them, in the title or in the
+    message; ``phrases_found`` lists those found in the order given.
+    """
+    written = (
+        order_reviews.dropDuplicates(["order_id", "review_id"])
+        .withColumn("review_answer_timestamp", parse_timestamp("review_answer_timestamp"))
+        .withColumns({c: _as_words(F.col(c)) for c in ("review_comment_title", "review_comment_message")})
+    )
+    held = [
+        F.when(
+            F.coalesce(F.contains("review_comment_title", _as_words(F.lit(p))), F.lit(False))
+            | F.coalesce(F.contains("review_comment_message", _as_words(F.lit(p))), F.lit(False)),
+            F.lit(p),
+        )
+        for p in phrases
+    ]
+    found = written.withColumn("phrases_found", F.array_compact(F.array(*held))).where(F.size("phrases_found") > 0)
+    orders = delivered.select("order_id", "customer_state", "order_delivered_customer_date")
+    return (
+        found.select("order_id", "review_id", "review_answer_timestamp", "review_score", "phrases_found")
+        .join(orders, "order_id")
+        .where(F.col("review_answer_timestamp") >= F.col("order_delivered_customer_date"))
+        .select(
+            "order_id", "review_id", "customer_state", "order_delivered_customer_date", "review_answer_timestamp",
+            "review_score", "phrases_found",
+        )
+    )
+
+
 # --- Reference SQL (DuckDB) ------------------------------------------------------
 
 LATE_REVIEW_WORDS_SQL = f"""WITH {DELIVERED_CTES},
@@ -76,3 +122,18 @@ shares AS (
          punctual_orders / nullif(all_punctual, 0) * 100 AS pct_of_punctual
   FROM per_word, totals)
 SELECT *, pct_of_late / nullif(pct_of_punctual, 0) AS lift FROM shares"""
+
+_PLAIN = "strip_accents(lower(coalesce({}, '')))"
+_HELD = " ".join(
+    "CASE WHEN " + " OR ".join(
+        f"regexp_matches({_PLAIN.format(c)}, '(^|[^\\p{{L}}\\p{{N}}])' || replace(strip_accents('{p}'), ' ', '\\s+') || '($|[^\\p{{L}}\\p{{N}}])')"
+        for c in ("review_comment_title", "review_comment_message")
+    ) + f" THEN '{p}' END," for p in NOTHING_CAME
+).rstrip(",")
+DISPUTED_DELIVERIES_SQL = f"""WITH {DELIVERED_CTES},
+written AS (SELECT DISTINCT order_id, review_id, review_score, {sql_timestamp('review_answer_timestamp')} AS review_answer_timestamp,
+                   list_filter([{_HELD}], lambda p: p IS NOT NULL) AS phrases_found FROM order_reviews)
+SELECT order_id, review_id, customer_state, order_delivered_customer_date, review_answer_timestamp,
+       CAST(w.review_score AS INTEGER) AS review_score, phrases_found
+FROM written w JOIN delivered d USING (order_id)
+WHERE len(phrases_found) > 0 AND review_answer_timestamp >= order_delivered_customer_date"""

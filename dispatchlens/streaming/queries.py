@@ -12,7 +12,7 @@ from dispatchlens.functions.numeric import percentage, round_half_even
 from dispatchlens.functions.timestamps import parse_timestamp
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.operators.filters import delivered_predicate
-from dispatchlens.plans.master import ORDER_TIMESTAMPS, add_delay, distinct_buyers, sql_timestamp
+from dispatchlens.plans.master import ORDER_TIMESTAMPS, add_delay, sql_timestamp
 from dispatchlens.plans.states import STATE_SCORECARD_SQL
 from dispatchlens.sources.raw import bind_declared
 from dispatchlens.sources.schemas import RAW_SCHEMAS
@@ -92,8 +92,8 @@ def state_scorecard_stream(
     """State scorecard kept current as order rows arrive.
 
     ``first_reviews`` (order_id, review_score: the earliest review of each
-    order) and ``buyers`` are static reference tables joined to each
-    micro-batch.  The stream keeps exact sums and counts per state; every
+    order) and ``buyers`` (one row per customer_id) are static reference
+    tables joined to each micro-batch.  The stream keeps exact sums and counts per state; every
     batch writes the rounded scorecard computed from them.
     """
     parsed = orders.dropDuplicates(["order_id"]).select(
@@ -102,7 +102,7 @@ def state_scorecard_stream(
     )
     enriched = (
         parsed.join(first_reviews.select("order_id", "review_score"), "order_id", "left")
-        .join(distinct_buyers(buyers), "customer_id", "left")
+        .join(buyers.select("customer_id", "customer_state"), "customer_id", "left")
         .where(delivered_predicate())
     )
     sums = (

@@ -49,7 +49,7 @@ def test_state_scorecard_stream_equals_batch(spark, tmp_path):
     data = table_dir("odd")
     orders = read_raw_table(spark, data, "shop_orders")
     reviews = read_raw_table(spark, data, "order_reviews")
-    buyers = read_raw_table(spark, data, "buyers")
+    buyers = m.distinct_buyers(read_raw_table(spark, data, "buyers"))
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     first = earliest_review(reviews).select("order_id", "review_score")
     # The first run sees the early half of the rows; after a stop the rest
