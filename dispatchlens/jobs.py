@@ -40,6 +40,7 @@ from dispatchlens import refresh
 from dispatchlens import streaming as sm
 from dispatchlens.operators.dedup import earliest_review
 from dispatchlens.sources.sinks import new_version, path_exists, publish, table_complete, write_table
+from dispatchlens.streaming.alerts import EVENT_SCHEMA, overdue_alerts_stream, read_alerts
 from dispatchlens.streaming.queries import current_earliest_reviews
 
 
@@ -650,7 +651,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
 # Version of each stream's stateful plan.  A checkpoint can only be resumed by
 # the plan that wrote it, so a changed query gets a new folder instead of
 # failing on incompatible state.
-STREAM_VERSIONS = {"status_counts": 1, "state_scorecard": 1, "earliest_review": 1}
+STREAM_VERSIONS = {"status_counts": 1, "state_scorecard": 1, "earliest_review": 1, "overdue_alerts": 1}
 
 
 def _stream_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -709,3 +710,14 @@ def streaming_earliest_review(spark: SparkSession, data_dir: str) -> DataFrame:
             [], "order_id string, review_id string, review_score int, review_creation_date timestamp_ntz"
         )
     return current_earliest_reviews(spark, f"{root}/changes")
+
+
+def overdue_alerts(spark: SparkSession, events_dir: str) -> DataFrame:
+    """Read the order events that arrived since the last run; return every alert raised so far.
+
+    ``events_dir`` holds Parquet files of order events (``streaming.alerts.EVENT_SCHEMA``).
+    """
+    root = _stream_dir(spark, events_dir, "overdue_alerts")
+    events = spark.readStream.schema(EVENT_SCHEMA).parquet(events_dir)
+    overdue_alerts_stream(events, f"{root}/checkpoint", f"{root}/alerts").awaitTermination()
+    return read_alerts(spark, f"{root}/alerts")
