@@ -32,13 +32,12 @@ from dispatchlens.llm.common import stored
 from dispatchlens.llm.components import connected_components
 
 SHINGLE = 5
-BUCKETS = 1024
+#: Signatures that meet in one bucket, on average; the number of buckets follows from it.
+BUCKET_SIGNATURES = 250_000
 #: A signature of more sets than this gives no pairs.
 ROOM = 32
 #: Shingles in one side of a block.
 BLOCK_SHINGLES = 2_000_000
-#: Bytes kept of each shingle hash when sets are compared.
-KEPT = 5
 
 
 def pack(values: np.ndarray, width: int) -> bytes:
@@ -123,8 +122,18 @@ def summarize(docs: DataFrame, threshold: Threshold) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set long, filled int")
 
 
-def find_candidates(docs: DataFrame, threshold: Threshold) -> DataFrame:
-    """Sets that share signatures: pairs ``a``, ``b`` with how many, and ``a`` alone where many sets share one."""
+def bucket_bits(summary: DataFrame) -> int:
+    """Leading bits of a signature that name its bucket, from the number of filled partitions of all sets."""
+    filled = summary.agg(F.sum(F.col("filled").cast("long"))).first()[0] or 0
+    return max(10, (2 * filled // BUCKET_SIGNATURES).bit_length())
+
+
+def find_candidates(docs: DataFrame, threshold: Threshold, bits: int) -> DataFrame:
+    """Sets that share signatures: pairs ``a``, ``b`` with how many, and ``a`` alone where many sets share one.
+
+    Signatures meet in ``2 ** bits`` buckets.  How often a set appears alone
+    may be counted too high, which only lets more candidates through.
+    """
 
     def crowded(prints: np.ndarray) -> pa.RecordBatch:
         sets, times = np.unique(prints, return_counts=True)
@@ -136,41 +145,42 @@ def find_candidates(docs: DataFrame, threshold: Threshold) -> DataFrame:
             names=["a", "b", "shared"],
         )
 
+    def thin_out(signs: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct rows in order, of a crowded signature just enough to show that it is; and all sets of those."""
+        order = np.lexsort((prints, signs))
+        signs, prints = signs[order], prints[order]
+        new = np.ones(len(signs), dtype=bool)
+        new[1:] = (signs[1:] != signs[:-1]) | (prints[1:] != prints[:-1])
+        signs, prints = signs[new], prints[new]
+        first, size = _groups(signs)
+        nth = np.arange(len(signs)) - np.repeat(first, size)
+        return signs[nth <= ROOM], prints[nth <= ROOM], prints[np.repeat(size > ROOM, size)]
+
+    def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of each run of equal values."""
+        first = np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
+        return first, np.diff(np.append(first, len(values)))
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Signatures by bucket; of one that many sets of a batch share, just enough to show that it is crowded."""
+        """Signatures by bucket; sets of crowded signatures go to buckets below zero."""
         for number, batch in enumerate(batches):
             sets = {int(fingerprint(s)): s for s in _sets(batch.column(0)) if len(s)}
             signed = [signatures(s, threshold) for s in sets.values()]
             if not signed:
                 continue
-            signs = np.concatenate(signed)
             prints = np.repeat(np.array(list(sets), dtype=np.uint64), [len(s) for s in signed])
-            order = np.argsort(signs)
-            signs, prints = signs[order], prints[order]
-            first = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]]))
-            size = np.diff(np.append(first, len(signs)))
-            nth = np.arange(len(signs)) - np.repeat(first, size)
-            many = np.repeat(size > ROOM, size)
-            buckets, blobs = [-1 - number % BUCKETS], [prints[many].tobytes()]
-            signs, prints = signs[nth <= ROOM], prints[nth <= ROOM]
-            cuts = np.searchsorted(signs >> np.uint64(54), np.arange(BUCKETS + 1, dtype=np.uint64))
-            for k in np.flatnonzero(np.diff(cuts)):
-                part = slice(cuts[k], cuts[k + 1])
-                buckets.append(int(k))
-                blobs.append(pack(signs[part] << np.uint64(10), 6) + prints[part].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(blobs, pa.binary())], names=["bucket", "signed"])
-
-    def meet(blobs: Sequence[bytes]) -> Iterator[pa.RecordBatch]:
-        cuts = [len(b) // 14 * 6 for b in blobs]
-        signs = unpack(b"".join(b[:c] for b, c in zip(blobs, cuts, strict=True)), 6)
-        prints = np.frombuffer(b"".join(b[c:] for b, c in zip(blobs, cuts, strict=True)), dtype=np.uint64)
-        order = np.lexsort((prints, signs))
-        signs, prints = signs[order], prints[order]
-        new = np.concatenate([[True], (signs[1:] != signs[:-1]) | (prints[1:] != prints[:-1])])
-        signs, prints = signs[new], prints[new]
-        first = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]]))
-        size = np.diff(np.append(first, len(signs)))
-        yield crowded(prints[np.repeat(size > ROOM, size)])
+            signs, prints, many = thin_out(np.concatenate(signed), prints)
+            buckets, blobs = [-1 - number % (1 << bits)], [many.tobytes()]
+            places = signs >> np.uint64(64 - bits)
+            for start, size in zip(*_groups(places), strict=True):
+                part = slice(start, start + size)
+                buckets.append(int(places[start]))
+                blobs.append(pack(signs[part] << np.uint64(bits), 6) + prints[part].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(blobs, pa.binary())], names=["bucket", "signed"])
+
+    def meet(signs: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
+        """Pairs of sets that share a signature which is not crowded."""
+        first, size = _groups(signs)
         pairs = [np.zeros((2, 0), dtype=np.uint64)]
         for k in range(2, ROOM + 1):
             room = prints[first[size == k][:, None] + np.arange(k)]
@@ -180,24 +190,38 @@ def find_candidates(docs: DataFrame, threshold: Threshold) -> DataFrame:
         order = np.lexsort((b, a))
         a, b = a[order], b[order]
         first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])])) if len(a) else order
-        yield _rows(a[first], b[first], np.diff(np.append(first, len(a))), alone=False)
+        return _rows(a[first], b[first], np.diff(np.append(first, len(a))), alone=False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, waiting = None, []
+        """Each bucket in turn; one that fills up is thinned out before more is read."""
+        none = np.zeros(0, dtype=np.uint64)
+        bucket, held, waiting, size = None, (none, none), [], 0
+
+        def gather() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            cuts = [len(b) // 14 * 6 for b in waiting]
+            signs = unpack(b"".join(b[:c] for b, c in zip(waiting, cuts, strict=True)), 6)
+            prints = np.frombuffer(b"".join(b[c:] for b, c in zip(waiting, cuts, strict=True)), dtype=np.uint64)
+            return thin_out(np.concatenate([held[0], signs]), np.concatenate([held[1], prints]))
+
         for batch in batches:
             for k, blob in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if k != bucket and waiting:
-                    yield from meet(waiting)
-                    waiting = []
-                bucket = k
+                if waiting and (k != bucket or size > 14 * max(4 * BUCKET_SIGNATURES, len(held[0]))):
+                    *held, many = gather()
+                    yield crowded(many)
+                    waiting, size = [], 0
+                if k != bucket:
+                    yield meet(*held)
+                    bucket, held = k, (none, none)
                 if k < 0:
                     yield crowded(np.frombuffer(blob.as_py(), dtype=np.uint64))
                 else:
                     waiting.append(blob.as_py())
-        if waiting:
-            yield from meet(waiting)
+                    size += len(waiting[-1])
+        *held, many = gather()
+        yield crowded(many)
+        yield meet(*held)
 
-    signed = docs.select("text").mapInArrow(sign, "bucket int, signed binary")
+    signed = docs.select("text").mapInArrow(sign, "bucket long, signed binary")
     found = signed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, "a long, b long, shared int")
     return found.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
@@ -212,7 +236,7 @@ def read_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(prints), batch.column("set"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([pack(s, KEPT) for s in sets], pa.binary()),
+                    pa.array([s.tobytes() for s in sets], pa.binary()),
                 ],
                 names=["found", "set", "n", "shingles"],
             )
@@ -229,7 +253,7 @@ def verify_pairs(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> Dat
         for batch in batches:
             linked = []
             for x, y in zip(batch.column("in_a"), batch.column("in_b"), strict=True):
-                x, y = unpack(x.as_py(), KEPT), unpack(y.as_py(), KEPT)
+                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
                 linked.append(bool(threshold.links(len(np.intersect1d(x, y)), len(x), len(y))))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
@@ -312,7 +336,7 @@ def compare_crowd(crowd: DataFrame, threshold: Threshold) -> DataFrame:
     def run(block: pa.Table) -> pa.Table:
         sides: dict[bool, list] = {True: [], False: []}
         for name, shingles, is_left in zip(*(block.column(c).to_pylist() for c in ("set", "shingles", "is_left")), strict=True):
-            sides[is_left].append((name, unpack(shingles, KEPT)))
+            sides[is_left].append((name, np.frombuffer(shingles, np.uint64)))
         links = sorted(compare_block(sides[True], sides[False], threshold))
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
@@ -332,7 +356,7 @@ def join_similar(docs: DataFrame, percent: int = 80) -> DataFrame:
     threshold = Threshold(percent)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     summary = stored(summarize(docs, threshold), "shingle-sets")
-    found = stored(find_candidates(docs, threshold), "candidates")
+    found = stored(find_candidates(docs, threshold, bucket_bits(summary)), "candidates")
     classes = summary.filter("n_shingles > 0").groupBy("set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("filled").alias("filled")
     )

@@ -10,7 +10,7 @@ import pytest
 from dispatchlens.llm import repeats, similarity_join
 from dispatchlens.llm.components import connected_components
 from dispatchlens.llm.repeats import remove_repeats
-from dispatchlens.llm.similarity_join import join_similar
+from dispatchlens.llm.similarity_join import bucket_bits, join_similar
 from dispatchlens.llm.transform_merge import repeat_groups
 from tests.llm.conftest import made_up_text
 
@@ -49,9 +49,14 @@ def near_copies(rng: random.Random) -> dict[int, str | None]:
     return texts
 
 
-@pytest.mark.parametrize("room", [1, 32])
-def test_similar_documents_match_brute_force(make_docs, odd_texts, monkeypatch, room):
-    """With room 1 every shared signature counts as crowded, so the blocks find all links."""
+@pytest.mark.parametrize("room,bits", [(1, 10), (32, 10), (3, 1)])
+def test_similar_documents_match_brute_force(make_docs, odd_texts, monkeypatch, room, bits):
+    """With room 1 every shared signature counts as crowded, so the blocks find all links.
+
+    With two buckets of few signatures, these are thinned out again and again.
+    """
+    monkeypatch.setattr(similarity_join, "bucket_bits", lambda summary: bits)
+    monkeypatch.setattr(similarity_join, "BUCKET_SIGNATURES", 250_000 if bits > 1 else 20)
     monkeypatch.setattr(similarity_join, "ROOM", room)
     monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 2_000_000 if room > 1 else 500)
     rows = [*((k + 1000, t) for k, t in near_copies(random.Random(6)).items()), *odd_texts]
@@ -68,6 +73,14 @@ def test_similar_documents_match_brute_force(make_docs, odd_texts, monkeypatch,
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {k: (len(s), expected[k]) for k, s in sets.items()}
 
 
+def test_buckets_grow_with_the_signatures(spark):
+    sizes = spark.range(40).selectExpr("100000000 AS filled")
+    assert bucket_bits(sizes.limit(0)) == 10
+    few, many = bucket_bits(sizes.limit(4)), bucket_bits(sizes)
+    assert 800_000_000 >> few <= similarity_join.BUCKET_SIGNATURES
+    assert 8_000_000_000 >> many <= similarity_join.BUCKET_SIGNATURES
+
+
 def test_no_documents_have_no_groups(make_docs):
     assert join_similar(make_docs([])).count() == 0
 
