@@ -19,6 +19,8 @@ from dispatchlens.functions.delivery import is_late, seconds_to_days
 from dispatchlens.functions.timestamps import elapsed_seconds
 from dispatchlens.operators.filters import delivered_predicate
 from dispatchlens.plans.master import add_delay
+from dispatchlens.session import shared_dir
+from dispatchlens.sources.sinks import new_version
 
 NUMERIC_FEATURES = ("no_promise", "promise", "promise_log", "no_lines", "items", "price_log", "freight_log", "weight_log")
 
@@ -70,11 +72,16 @@ def order_features(located_orders: DataFrame, order_lines: DataFrame, products:
     )
 
 
-def fit_late_risk(features: DataFrame, cutoff: str) -> PipelineModel:
-    """Fit the model to the orders bought and delivered before ``cutoff``.
+def fit_late_risk(features: DataFrame, cutoff: str, path: str | None = None) -> PipelineModel:
+    """Fit the model to the orders bought and delivered before ``cutoff`` and store it.
 
     One late and one punctual order without any features are added, so that
     there is a model however few orders there are to learn from.
+
+    The model is written to ``path``, by default a new folder in the session's
+    shared folder, and returned as read from there: a freshly fitted one keeps
+    a training summary tied to the session, with which it cannot be sent to
+    tasks once the session has observed a metric.
     """
     known = features.where(
         F.col("is_late").isNotNull()
@@ -85,12 +92,15 @@ def fit_late_risk(features: DataFrame, cutoff: str) -> PipelineModel:
         F.col("id").cast("double").alias("label"), F.lit(NO_STATE).alias("customer_state"),
         *[F.lit(0.0).alias(c) for c in NUMERIC_FEATURES],
     )
-    return Pipeline(stages=[
+    fitted = Pipeline(stages=[
         StringIndexer(inputCol="customer_state", outputCol="state_index", handleInvalid="keep"),
         OneHotEncoder(inputCol="state_index", outputCol="state", handleInvalid="keep"),
         VectorAssembler(inputCols=["state", *NUMERIC_FEATURES], outputCol="features"),
         LogisticRegression(regParam=REGULARISATION),
     ]).fit(known.unionByName(empty))
+    path = path or new_version(f"{shared_dir(features.sparkSession)}/dispatchlens/models/late_risk")
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def score_late_risk(model: PipelineModel, features: DataFrame, cutoff: str) -> DataFrame:

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from dispatchlens import jobs
 from dispatchlens.plans import updates
@@ -92,6 +94,15 @@ def test_risk_depends_only_on_what_is_known_at_purchase(spark):
     assert scores("shipped", at(1, month=2))["short"][0] == first["short"][0]
 
 
+def test_risk_is_scored_after_the_session_observed_a_metric(spark):
+    spark.range(1).observe(Observation(), F.count("*").alias("rows")).collect()
+    rows = orders(spark, ("old", "delivered", at(1), None, None, at(8), at(4)), ("new", None, at(1, month=7), None, None, None, at(4, month=7)))
+    located = distinct_orders(rows).selectExpr("*", "'SP' AS customer_state")
+    features = order_features(located, spark.createDataFrame([], ORDER_LINES), spark.createDataFrame([], PRODUCTS))
+    scored = score_late_risk(fit_late_risk(features, at(1, month=6)), features, at(1, month=6)).collect()
+    assert [(r.order_id, 0 < r.late_probability < 1) for r in scored] == [("new", True)]
+
+
 def test_refresh_replaces_and_adds_orders_or_leaves_the_master(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "master")
     none, buyers = spark.createDataFrame([], ORDER_REVIEWS), spark.createDataFrame([("c-a", "u", "1", "x", "SP")], BUYERS)
