@@ -51,3 +51,21 @@ def test_late_handover_in_the_same_batch_does_not_count(spark, tmp_path):
 
 def test_no_events(spark, tmp_path):
     assert feed(spark, tmp_path, []) == []
+
+
+def test_many_open_orders_share_few_states(spark, tmp_path):
+    # Made-up orders: every third is delivered in time, the others never.
+    source, out = str(tmp_path / "events"), str(tmp_path / "alerts")
+    bought = [(f"o{k}", "purchased", at(1), f"b{k}", at(5)) for k in range(3000)]
+    spark.createDataFrame(bought + [(f"o{k}", "delivered", at(2), None, None) for k in range(0, 3000, 3)], EVENT_SCHEMA).write.parquet(source)
+
+    def run():
+        stream = overdue_alerts_stream(spark.readStream.schema(EVENT_SCHEMA).parquet(source), str(tmp_path / "checkpoint"), out)
+        stream.awaitTermination()
+        return stream.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert 0 < run() <= 1024
+    spark.createDataFrame([("last", "delivered", at(6), None, None)], EVENT_SCHEMA).write.mode("append").parquet(source)
+    assert run() == 1
+    found = sorted((r.order_id, r.customer_id, r.overdue_since, r.phase) for r in read_alerts(spark, out).collect())
+    assert found == sorted((f"o{k}", f"b{k}", at(6), "awaiting_approval") for k in range(3000) if k % 3)
