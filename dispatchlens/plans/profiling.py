orphan_order_lines: shuffle the first line of each order once

Symptom: Finding order lines without an order shuffled 58 MB for 0.04 GB of input.
Evidence: All lines moved twice, 24 MB each time: by order and line number to collapse copies, then by order to meet the orders.
Fix: Lines numbered 1 are collapsed by order alone, so one shuffle serves both steps; only the other lines move twice. Nothing is broadcast that was not before.
Effect: at 1 GB of input CPU 213 -> 165 s, shuffle 0.59 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.28 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 126 -> 168 MB; at 6 GB of input CPU 447 -> 439 s, shuffle 3.54 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.68 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 218 -> 302 MB; with hot keys, at 1 GB of input CPU 178 -> 182 s, shuffle 0.56 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.27 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 126 -> 168 MB.

@@ -187,12 +187,24 @@ def orphan_reviews(order_reviews: DataFrame, shop_orders: DataFrame) -> DataFram
 
 
 def orphan_order_lines(order_lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """Distinct order lines whose order is not in the orders table."""
-    # Copies are collapsed (map-side) before the anti join shuffles the lines.
+    """Distinct order lines whose order is not in the orders table.
+
+    Lines are numbered from 1 within their order.  An order has one line 1, so
+    its copies are collapsed by order_id alone and that shuffle also serves the
+    join with the orders.  Only the other lines are shuffled once more.
+    """
+    lines = order_lines.select("order_id", "order_item_id", "product_id", "price")
+    is_first = F.col("order_item_id").eqNullSafe(1)
+    # Copies are collapsed (map-side) before any shuffle.
+    first = lines.where(is_first).dropDuplicates(["order_id"]).withColumn("order_item_id", F.lit(1).cast("bigint"))
+    others = lines.where(~is_first).dropDuplicates(["order_id", "order_item_id"]).repartition("order_id")
+    # An anti join would be pushed into both parts of the union and read the orders twice.
+    orders = shop_orders.select(F.col("order_id").alias("known_order")).distinct()
     return (
-        order_lines.select("order_id", "order_item_id", "product_id", "price")
-        .dropDuplicates(["order_id", "order_item_id"])
-        .join(shop_orders.select("order_id").distinct(), "order_id", "left_anti")
+        first.unionByName(others)
+        .join(orders, F.col("order_id") == F.col("known_order"), "left")
+        .where(F.col("known_order").isNull())
+        .drop("known_order")
     )
 
 

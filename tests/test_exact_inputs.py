@@ -10,6 +10,7 @@ from dispatchlens import jobs
 from dispatchlens.functions.timestamps import is_invalid_timestamp, parse_timestamp
 from dispatchlens.plans.master import attach_categories
 from dispatchlens.plans.phases import dominant_phase_two
+from dispatchlens.plans.profiling import orphan_order_lines
 from dispatchlens.plans.states import city_scorecard, monthly_late_trend
 from dispatchlens.sources.raw import bind_declared
 from dispatchlens.streaming.queries import read_table_stream
@@ -85,3 +86,30 @@ def test_preview_shows_the_first_orders_once(spark, tmp_path):
     ids = [f"o{k}" for k in (7, 3, 3, 9, 1, 5, 8)]
     spark.createDataFrame([(i, "c") for i in ids], "order_id string, customer_id string").write.parquet(f"{tmp_path}/shop_orders.parquet")
     assert [r["order_id"] for r in jobs.preview_rows(spark, str(tmp_path)).collect()] == ["o1", "o3", "o5", "o7", "o8"]
+
+
+ORPHANS = [("gone", 1), ("gone", 2), ("gone", None), ("gone too", 3), (None, 1), (None, 2), (None, None)]
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("orders,lines,expected", [
+    (["a", "a", "b", None], [("a", 1), ("a", 2), ("b", 2), ("b", None), *ORPHANS], ORPHANS),
+    (["a"], [("a", 1), ("gone", 1)], [("gone", 1)]),
+    (["a"], [("a", 2), ("gone", 2)], [("gone", 2)]),
+    ([], ORPHANS, ORPHANS),
+    (["a"], [], []),
+])
+def test_orphan_lines_with_missing_and_repeated_keys(spark, threshold, orders, lines, expected):
+    """Each line is given three times; a line without an order_id belongs to no order."""
+    shop_orders = spark.createDataFrame([(o,) for o in orders], "order_id string")
+    order_lines = spark.createDataFrame(
+        [(o, i, f"p{i}", 1.5) for o, i in lines] * 3, "order_id string, order_item_id bigint, product_id string, price double"
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        found = orphan_order_lines(order_lines, shop_orders)
+        rows = [tuple(r) for r in found.collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found.columns == ["order_id", "order_item_id", "product_id", "price"]
+    assert sorted(rows, key=str) == sorted([(o, i, f"p{i}", 1.5) for o, i in expected], key=str)

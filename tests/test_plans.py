@@ -102,3 +102,21 @@ def test_repeated_rows_are_collapsed_before_any_shuffle(spark, job):
             if node.startswith(("HashAggregate", "SortAggregate", "ObjectHashAggregate", "BroadcastExchange")):
                 break
             assert not node.startswith("Exchange hashpartitioning"), lines[i]
+
+
+def test_first_lines_of_orders_are_shuffled_once(spark):
+    """They meet the orders in the shuffle that collapses their copies; the orders are shuffled once, too."""
+    df = jobs.orphan_order_lines(spark, table_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_of(df).split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffles = {
+        table: sorted(
+            sum(node.startswith("Exchange") for node in _ancestors(lines, i))
+            for i, line in enumerate(lines) if "FileScan parquet" in line and f"/{table}.parquet" in line
+        )
+        for table in ("order_lines", "shop_orders")
+    }
+    assert shuffles == {"order_lines": [1, 2], "shop_orders": [1]}
